@@ -16,4 +16,4 @@ def parse_ymd(c: str | Column) -> Column:
     m = F.regexp_extract(col, YMD_PATTERN, 2)
     d = F.regexp_extract(col, YMD_PATTERN, 3)
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(col.rlike(YMD_PATTERN), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(YMD_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
