@@ -197,10 +197,10 @@ def delete_outcomes(tasks: DataFrame, collaborations: DataFrame, log: DataFrame,
 def delete_tasks(tasks: DataFrame, collaborations: DataFrame, log: DataFrame) -> Change:
     """Two-stage delete. Returns next tasks, rejected requests and the outcomes."""
     out = delete_outcomes(tasks, collaborations, log)
-    return _apply_delete_outcomes(tasks, out)
+    return apply_delete_outcomes(tasks, out)
 
 
-def _apply_delete_outcomes(tasks: DataFrame, out: DataFrame) -> Change:
+def apply_delete_outcomes(tasks: DataFrame, out: DataFrame) -> Change:
     removed = out.where(F.col("outcome") == "removed").select(F.col("task_id").alias("id"))
     deactivated = out.where(F.col("outcome") == "deactivated").select(F.col("task_id").alias("id"))
     nxt = _flag_off(tasks.join(removed, "id", "left_anti"), deactivated)
@@ -241,3 +241,75 @@ def rate_history(task_types: DataFrame, log: DataFrame, first_id: int = 1) -> Ch
                               .otherwise(F.col("base_rate")).cast(MONEY))
                   .select(*task_types.columns))
     return Change({"task_types": next_types, "rate_history": history}, {}, history)
+
+
+class ModuleEvents:
+    """When each module and task was first switched off by module requests.
+
+    ``module_events``: (id, at); ``task_events``: (task_id, at), where ``at``
+    is the (requested_at, request_id) of the earliest request that hit it.
+    ``rejected``: retire requests with an invalid target.
+    """
+
+    def __init__(self, module_events: DataFrame, task_events: DataFrame, rejected: DataFrame):
+        self.module_events = module_events
+        self.task_events = task_events
+        self.rejected = rejected
+
+
+def module_flag_events(t: Tables, log: DataFrame, as_of: dt.date | None = None) -> ModuleEvents:
+    """Deactivations caused by delete_module and retire_module requests.
+
+    A delete hits the module and all its tasks. A retire hits the module
+    and its tasks that start or end after the UTC date of the request (or
+    after ``as_of`` when given). Because a later retirement of the same
+    module has a date at least as late, a task is hit by some retirement
+    exactly when it is hit by the module's earliest one, so requests are
+    reduced to one row per module before they meet the tasks.
+    """
+    deletes = (requests_for(log, "delete_module").where(F.col("target_id").isNotNull())
+               .groupBy(F.col("target_id").alias("module_id"))
+               .agg(F.min(_order_struct()).alias("del_at")))
+    valid, rejected = _valid_retirements(log)
+    retires = valid.groupBy(F.col("target_id").alias("module_id")).agg(
+        F.min(_order_struct()).alias("ret_at"))
+    per_module = deletes.join(retires, "module_id", "full_outer")
+    tasks = t["tasks"].select(F.col("id").alias("task_id"), "module_id", "start_date", "end_date")
+    j = tasks.join(per_module, "module_id")
+    cutoff = F.lit(as_of) if as_of is not None else F.to_date(F.col("ret_at.requested_at"))
+    later = (F.coalesce(F.col("start_date") > cutoff, F.lit(False))
+             | F.coalesce(F.col("end_date") > cutoff, F.lit(False)))
+    ret_hit = F.when(F.col("ret_at").isNotNull() & later, F.col("ret_at"))
+    at = F.least(F.col("del_at"), ret_hit)
+    task_events = j.select("task_id", at.alias("at")).where(F.col("at").isNotNull())
+    module_events = per_module.select(F.col("module_id").alias("id"),
+                                      F.least("del_at", "ret_at").alias("at"))
+    return ModuleEvents(module_events, task_events, rejected)
+
+
+def apply_module_events(t: Tables, events: ModuleEvents) -> dict[str, DataFrame]:
+    """Next modules and tasks with the flags switched off by module requests."""
+    return {"modules": _flag_off(t["modules"], events.module_events.select("id")),
+            "tasks": _flag_off(t["tasks"], events.task_events.select(F.col("task_id").alias("id")))}
+
+
+def request_outcomes(log: DataFrame, contacts: Change, events: ModuleEvents,
+                     deletes: DataFrame) -> DataFrame:
+    """One row per request: (request_id, action, target_id, outcome, reason)."""
+    known = ("set_contact", "set_rate", "retire_module", "delete_module", "delete_task")
+    base = log.select("request_id", "action", "target_id")
+    bad_contact = contacts.rejected["change_requests"].select(
+        "request_id", F.lit("rejected").alias("__o"), F.col("reason").alias("__r"))
+    bad_retire = events.rejected.select("request_id", F.lit("rejected").alias("__o"),
+                                        F.col("reason").alias("__r"))
+    task_out = deletes.select("request_id", F.col("outcome").alias("__o"),
+                              F.when(F.col("outcome") == "rejected",
+                                     F.lit("task still referenced by collaborations")).alias("__r"))
+    marks = bad_contact.unionByName(bad_retire).unionByName(task_out)
+    j = base.join(marks, "request_id", "left")
+    unknown = ~F.coalesce(F.col("action").isin(*known), F.lit(False))
+    outcome = (F.when(unknown, "rejected").when(F.col("__o").isNotNull(), F.col("__o"))
+               .otherwise("applied"))
+    reason = F.when(unknown, F.lit("unknown action")).otherwise(F.col("__r"))
+    return j.select("request_id", "action", "target_id", outcome.alias("outcome"),
+                    reason.alias("reason"))

@@ -21,6 +21,7 @@ from workledger.operators.changes import Change
 from workledger.operators.overlaps import overlaps_existing
 from workledger.operators.sequence import assign_identity, ordered_index
 from workledger.schema import MONEY, SMALLINT_MAX
+from workledger.session import materialize
 
 Tables = dict[str, DataFrame]
 
@@ -194,6 +195,7 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
         F.when(ok, F.col("priced_rate")).otherwise(F.col("hourly_rate")).cast(MONEY).alias("hourly_rate"),
         F.when(ok, F.coalesce(F.col("active"), F.lit(True))).otherwise(F.col("active")).alias("active"),
         ok.alias("accepted"), "reason")
+    result = materialize(result)
     accepted = result.where(F.col("accepted")).select(*existing.columns)
     rejected = result.where(~F.col("accepted"))
     return Change({"collaborations": existing.unionByName(accepted)},
@@ -286,8 +288,8 @@ def ingest_tasks(t: Tables, existing: DataFrame, new: DataFrame) -> Change:
     )
     j = j.withColumn("reason", reason).drop("__m", "__ty")
     ok = F.col("reason").isNull()
-    judged = j.withColumn("active", F.when(ok, F.coalesce(F.col("active"), F.lit(True)))
-                          .otherwise(F.col("active")))
+    judged = materialize(j.withColumn("active", F.when(ok, F.coalesce(F.col("active"), F.lit(True)))
+                                      .otherwise(F.col("active"))))
     accepted = judged.where(ok).select(*existing.columns)
     spawned = spawn_testing_tasks(t, accepted)
     deadlines = extend_module_deadlines(t["modules"], accepted)

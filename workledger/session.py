@@ -86,3 +86,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or os.path.join(shared_root(spark), "checkpoints", uuid.uuid4().hex)
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where several outputs derive from one expensive result; the
+    checkpoint goes to the shared checkpoint folder, so a lost executor
+    does not force recomputing the whole plan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
