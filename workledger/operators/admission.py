@@ -8,20 +8,20 @@ position within (collaborator, month). What remains sequential is the
 interplay of new rows with each other under the overlap rule (and the
 quota and duplicate-key rules alongside it).
 
-That part runs as a grouped fold, but never per collaborator: a
+That part runs as a streamed fold, but never per collaborator: a
 collaborator's rows are cut into independent islands first. Two rows can
 only affect each other when they share a calendar month (quota) or their
 date spans meet (overlap), so each row gets a footprint of calendar months
 and islands are the runs of months joined by footprints. Islands are
 found on a (collaborator, month) grid, which has at most one row per
-calendar month per collaborator, and each island is folded in its own
-task with numpy over a handful of narrow columns.
+calendar month per collaborator. Islands are then hash-partitioned,
+sorted in judging order and streamed through ``mapInPandas``, keeping only
+the running state of the current island.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,50 +59,73 @@ def islands(rows: DataFrame) -> DataFrame:
     return rows.join(grid.select(KEY, F.col("m").alias("lo_m"), "island"), [KEY, "lo_m"])
 
 
-FOLD_INPUT = ["task_id", KEY, "entered_at", "__t", "__s", "__e", "__month", "existing_count",
-              "over_existing"]
-
-
-def _fold_group(pdf: pd.DataFrame, limit: int, use_dup: bool, use_quota: bool,
-                use_overlap: bool) -> pd.DataFrame:
-    pdf = pdf.sort_values(["__t", "task_id", KEY], kind="mergesort").reset_index(drop=True)
-    n = len(pdf)
-    reasons = np.full(n, None, dtype=object)
-    task = pdf["task_id"].to_numpy()
-    s = pdf["__s"].to_numpy(dtype="float64", na_value=np.nan)
-    e = pdf["__e"].to_numpy(dtype="float64", na_value=np.nan)
-    month = pdf["__month"].to_numpy(dtype="float64", na_value=np.nan)
-    existing = pdf["existing_count"].to_numpy(dtype="float64", na_value=0.0)
-    over = pdf["over_existing"].to_numpy(dtype=bool, na_value=False)
-    acc_s = np.empty(n)
-    acc_e = np.empty(n)
-    n_acc = 0
-    taken = set()
-    counts: dict[float, float] = {}
-    for i in range(n):
-        if use_dup and task[i] in taken:
-            reasons[i] = "duplicate key"
-            continue
-        m = month[i]
-        if use_quota and not np.isnan(m):
-            if counts.get(m, existing[i]) >= limit:
-                reasons[i] = "monthly quota"
-                continue
-        has_interval = not (np.isnan(s[i]) or np.isnan(e[i]))
-        if use_overlap and has_interval:
-            if over[i] or (n_acc and np.any((acc_s[:n_acc] <= e[i]) & (s[i] <= acc_e[:n_acc]))):
-                reasons[i] = "overlap"
-                continue
-        taken.add(task[i])
-        if not np.isnan(m):
-            counts[m] = counts.get(m, existing[i]) + 1
+class _Judge:
+    """Running state of one island: accepted keys, month counts, accepted intervals."""
+
+    def __init__(self, limit: int, use_dup: bool, use_quota: bool, use_overlap: bool):
+        self.limit, self.use_dup, self.use_quota, self.use_overlap = limit, use_dup, use_quota, use_overlap
+        self.reset()
+
+    def reset(self) -> None:
+        self.taken: set = set()
+        self.counts: dict = {}
+        self.acc_s = np.empty(64)
+        self.acc_e = np.empty(64)
+        self.n_acc = 0
+
+    def _hold(self, s: float, e: float) -> None:
+        if self.n_acc == len(self.acc_s):
+            self.acc_s = np.resize(self.acc_s, 2 * self.n_acc)
+            self.acc_e = np.resize(self.acc_e, 2 * self.n_acc)
+        self.acc_s[self.n_acc] = s
+        self.acc_e[self.n_acc] = e
+        self.n_acc += 1
+
+    def judge(self, task, s, e, month, existing, over) -> str | None:
+        if self.use_dup and task in self.taken:
+            return "duplicate key"
+        has_month = not np.isnan(month)
+        if self.use_quota and has_month and self.counts.get(month, existing) >= self.limit:
+            return "monthly quota"
+        has_interval = not (np.isnan(s) or np.isnan(e))
+        if self.use_overlap and has_interval:
+            if over:
+                return "overlap"
+            n = self.n_acc
+            if n and np.any((self.acc_s[:n] <= e) & (s <= self.acc_e[:n])):
+                return "overlap"
+        self.taken.add(task)
+        if has_month:
+            self.counts[month] = self.counts.get(month, existing) + 1
         if has_interval:
-            acc_s[n_acc] = s[i]
-            acc_e[n_acc] = e[i]
-            n_acc += 1
-    out = pdf.drop(columns=["__t", "__s", "__e", "__month", "existing_count", "over_existing"])
-    out["reason"] = reasons
-    return out
+            self._hold(s, e)
+        return None
+
+
+def _fold_batches(batches, judge: _Judge, out_cols: list[str]):
+    """Judge rows of partitions sorted by (collaborator, island, order), batch by batch."""
+    current = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = pdf[KEY].to_numpy()
+        isl = pdf["island"].to_numpy()
+        task = pdf["task_id"].to_numpy()
+        s = pdf["__s"].to_numpy(dtype="float64", na_value=np.nan)
+        e = pdf["__e"].to_numpy(dtype="float64", na_value=np.nan)
+        month = pdf["__month"].to_numpy(dtype="float64", na_value=np.nan)
+        existing = pdf["existing_count"].to_numpy(dtype="float64", na_value=0.0)
+        over = pdf["over_existing"].to_numpy(dtype=bool, na_value=False)
+        reasons = np.full(len(pdf), None, dtype=object)
+        for i in range(len(pdf)):
+            group = (keys[i], isl[i])
+            if group != current:
+                judge.reset()
+                current = group
+            reasons[i] = judge.judge(task[i], s[i], e[i], month[i], existing[i], over[i])
+        out = pdf[out_cols[:-1]].copy()
+        out["reason"] = reasons
+        yield out
 
 
 def fold(rows: DataFrame, limit: int, use_dup: bool, use_quota: bool, use_overlap: bool
@@ -112,6 +135,10 @@ def fold(rows: DataFrame, limit: int, use_dup: bool, use_quota: bool, use_overla
     ``rows`` needs task_id, collaborator_id, entered_at, start_date,
     end_date, existing_count (rows already in the task's month) and
     over_existing (overlaps an existing row); other columns pass through.
+    Rows are shuffled by (collaborator, island), sorted in judging order
+    within each partition, and streamed through ``mapInPandas``: a task
+    keeps only the running state of the island it is in (accepted keys,
+    month counts, accepted intervals), never a whole group in memory.
     """
     prepared = rows.select(
         "*",
@@ -125,13 +152,15 @@ def fold(rows: DataFrame, limit: int, use_dup: bool, use_quota: bool, use_overla
     prepared = prepared.withColumn("lo_m", F.year(lo) * 12 + F.month(lo) - 1).withColumn(
         "hi_m", F.year(hi) * 12 + F.month(hi) - 1)
     grouped = islands(prepared).drop("lo_m", "hi_m")
-    passthrough = [f for f in grouped.schema.fields if f.name not in ("island",)]
-    schema = T.StructType([f for f in passthrough if not f.name.startswith("__")
-                           and f.name not in ("existing_count", "over_existing")]
-                          + [T.StructField("reason", T.StringType(), True)])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = _fold_group(pdf.drop(columns=["island"]), limit, use_dup, use_quota, use_overlap)
-        return out[[f.name for f in schema.fields]]
-
-    return grouped.groupBy(KEY, "island").applyInPandas(run, schema)
+    out_fields = [f for f in grouped.schema.fields
+                  if not f.name.startswith("__") and f.name not in ("existing_count", "over_existing",
+                                                                    "island")]
+    schema = T.StructType(out_fields + [T.StructField("reason", T.StringType(), True)])
+    out_cols = [f.name for f in schema.fields]
+    ordered = (grouped.repartition(KEY, "island")
+               .sortWithinPartitions(KEY, "island", "__t", "task_id"))
+
+    def run(batches):
+        return _fold_batches(batches, _Judge(limit, use_dup, use_quota, use_overlap), out_cols)
+
+    return ordered.mapInPandas(run, schema)
