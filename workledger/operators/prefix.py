@@ -3,18 +3,17 @@
 ``prefix_lookup`` answers, for each query (key, day), the sum or maximum of
 the values of all points (key, day') with day' <= day. Spark has no as-of
 join, and a window over each key would put a hot key's rows into one task.
-Instead the points are pre-aggregated to one row per (key, day), then to
-one row per (key, month) holding a 31-slot array of running values; the
-running value carried in from earlier months comes from a window over a
-key's months, which holds at most one row per calendar month. A query is
-then an equi-join on (key, month) plus an array lookup, so no step holds
-more than one key-month and hot keys are split across months and, by
-adaptive skew handling, across tasks.
+Instead the points are grouped per (key, month) into that month's points,
+and the month totals per key into one list with an entry per calendar
+month. A query is then two equi-joins plus a fold over at most 31 day
+points and one entry per earlier month; the aggregations combine partial
+results map-side, and a hot key's queries are split across tasks by
+adaptive skew handling since the other side holds one row per key-month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,50 +21,43 @@ def _combine(op: str, a: Column, b: Column) -> Column:
     return a + b if op == "sum" else F.greatest(a, b)
 
 
-def month_table(points: DataFrame, query_months: DataFrame, key: str, op: str) -> DataFrame:
-    """(key, month, running) where running[d-1] is the prefix value at day d.
+def prefix_lookup(points: DataFrame, queries: DataFrame, key: str, day_col: str, op: str,
+                  out: str) -> DataFrame:
+    """Add ``out`` to ``queries``: op over points of the same key on or before ``day_col``.
 
-    ``points`` has columns key, day, v. ``query_months`` has key, month and
-    names the months that lookups will ask for.
+    ``points`` has columns key, day, v. For op "sum" the empty prefix is 0;
+    for "max" it is NULL. Queries whose day is NULL get NULL.
+
+    Points are reduced to one per (key, day), then grouped per
+    (key, month) into that month's list of (day of month, value) and its
+    total; the totals are grouped once more
+    per key into a list with one entry per calendar month. A query joins
+    its own key-month and its key, then folds at most 31 day points and one
+    entry per earlier month, so no step holds more than a key's months.
     """
     if op not in ("sum", "max"):
         raise ValueError(op)
     agg = F.sum if op == "sum" else F.max
+    # One row per (key, day) first, so a month never lists more than 31 points.
     per_day = points.groupBy(key, "day").agg(agg("v").alias("v"))
-    per_month = per_day.groupBy(key, F.trunc("day", "month").alias("month")).agg(
-        F.collect_list(F.struct(F.dayofmonth("day").alias("d"), F.col("v").alias("v"))).alias("pts"),
-        agg("v").alias("total"),
-    )
-    months = per_month.select(key, "month").unionByName(query_months.select(key, "month")).distinct()
-    grid = months.join(per_month, [key, "month"], "left")
-    earlier = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    carry = agg("total").over(earlier)
-    if op == "sum":
-        carry = F.coalesce(carry, F.lit(0)).cast("bigint")
-    grid = grid.withColumn("carry", carry)
-    pts = F.coalesce(F.col("pts"), F.array().cast(per_month.schema["pts"].dataType))
-    running = F.transform(
-        F.sequence(F.lit(1), F.lit(31)),
-        lambda d: F.aggregate(F.filter(pts, lambda p: p["d"] <= d), F.col("carry"),
-                              lambda acc, p: _combine(op, acc, p["v"])),
+    month = F.trunc(F.col("day"), "month")
+    per_month = per_day.groupBy(key, month.alias("__month")).agg(
+        F.collect_list(F.struct(F.dayofmonth("day").alias("d"), F.col("v").alias("v"))).alias("__pts"),
+        agg("v").alias("__total"),
     )
-    return grid.select(key, "month", running.alias("running"))
-
-
-def prefix_lookup(points: DataFrame, queries: DataFrame, key: str, day_col: str, op: str,
-                  out: str) -> DataFrame:
-    """Add ``out`` to ``queries``: op over points of the same key on or before ``day_col``.
-
-    For op "sum" the empty prefix is 0; for "max" it is NULL. Queries whose
-    day is NULL get NULL.
-    """
-    q_month = F.trunc(F.col(day_col), "month")
-    q = queries.withColumn("__month", q_month)
-    table = month_table(points, q.where(F.col("__month").isNotNull())
-                        .select(key, F.col("__month").alias("month")).distinct(), key, op)
-    table = table.withColumnRenamed("month", "__month").withColumnRenamed("running", "__running")
-    joined = q.join(table, [key, "__month"], "left")
-    value = F.element_at(F.col("__running"), F.dayofmonth(F.col(day_col)))
-    if op == "sum":
-        value = F.when(F.col(day_col).isNotNull(), F.coalesce(value, F.lit(0)))
-    return joined.withColumn(out, value).drop("__month", "__running")
+    per_key = per_month.groupBy(key).agg(
+        F.collect_list(F.struct(F.col("__month").alias("m"), F.col("__total").alias("t")))
+        .alias("__months"))
+    q = queries.withColumn("__month", F.trunc(F.col(day_col), "month"))
+    joined = (q.join(per_month.select(key, "__month", "__pts"), [key, "__month"], "left")
+              .join(per_key, key, "left"))
+    qd = F.dayofmonth(F.col(day_col))
+    zero = F.lit(0).cast("bigint") if op == "sum" else F.lit(None).cast(
+        points.schema["v"].dataType)
+    earlier = F.aggregate(
+        F.filter(F.coalesce(F.col("__months"), F.array()), lambda x: x["m"] < F.col("__month")),
+        zero, lambda acc, x: _combine(op, acc, x["t"]))
+    value = F.aggregate(F.filter(F.coalesce(F.col("__pts"), F.array()), lambda p: p["d"] <= qd),
+                        earlier, lambda acc, p: _combine(op, acc, p["v"]))
+    value = F.when(F.col(day_col).isNotNull(), value)
+    return joined.withColumn(out, value).drop("__month", "__pts", "__months")
