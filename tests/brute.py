@@ -35,7 +35,15 @@ def _overlap(a, b) -> bool:
 
 
 def _order(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(["entered_at", "task_id", "collaborator_id"], kind="mergesort")
+    """Judging order; rows equal in it are taken with NULLs first on hours, rate, active."""
+    keyed = rows.assign(
+        __h=rows.hours.isna(), __hv=rows.hours.fillna(0),
+        __r=rows.hourly_rate.isna(), __rv=rows.hourly_rate.map(lambda v: float(v) if v is not None and not pd.isna(v) else 0.0),
+        __a=rows.active.isna(), __av=rows.active.map(lambda v: bool(v) if v is not None and not pd.isna(v) else False))
+    keyed = keyed.sort_values(
+        ["entered_at", "task_id", "collaborator_id", "__h", "__hv", "__r", "__rv", "__a", "__av"],
+        ascending=[True, True, True, False, True, False, True, False, True], kind="mergesort")
+    return keyed
 
 
 def _tasks(root):

@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 
 KEY = "collaborator_id"
 ORDER = ["entered_at", "task_id", "collaborator_id"]
+# Columns that settle rows equal in ORDER (ascending, NULLs first).
+TIE_BREAK = ["hours", "hourly_rate", "active"]
 
 
 def day_number(c: str) -> F.Column:
@@ -157,8 +159,11 @@ def fold(rows: DataFrame, limit: int, use_dup: bool, use_quota: bool, use_overla
                                                                     "island")]
     schema = T.StructType(out_fields + [T.StructField("reason", T.StringType(), True)])
     out_cols = [f.name for f in schema.fields]
+    # Rows equal in judging order are taken with NULLs first on the remaining
+    # columns, so the verdicts do not depend on file or partition order.
+    ties = [c for c in TIE_BREAK if c in grouped.columns]
     ordered = (grouped.repartition(KEY, "island")
-               .sortWithinPartitions(KEY, "island", "__t", "task_id"))
+               .sortWithinPartitions(KEY, "island", "__t", "task_id", *ties))
 
     def run(batches):
         return _fold_batches(batches, _Judge(limit, use_dup, use_quota, use_overlap), out_cols)

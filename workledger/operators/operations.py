@@ -107,9 +107,8 @@ def retire_modules(t: Tables, log: DataFrame, as_of: dt.date, literal: bool = Fa
         return F.coalesce(F.col(c) > F.lit(as_of), F.lit(False))
 
     if literal:
-        any_valid = F.broadcast(ids.agg((F.count(F.lit(1)) > 0).alias("__any")))
-        in_module = in_module.crossJoin(any_valid)
-        hit = F.col("__any") & ((in_mod & after("start_date")) | after("end_date"))
+        any_valid = ids.exists()
+        hit = any_valid & ((in_mod & after("start_date")) | after("end_date"))
     else:
         hit = in_mod & (after("start_date") | after("end_date"))
     task_hit = in_module.where(hit).select(*tasks.columns)

@@ -178,3 +178,29 @@ def price_audit(t: Tables, markup: Decimal = Decimal("1.2")) -> DataFrame:
            | (F.col("hourly_rate") != F.col("expected_rate")))
     return priced.where(off).select("task_id", "collaborator_id", "entered_at", "hourly_rate",
                                     "expected_rate")
+
+
+def project_costs(t: Tables) -> DataFrame:
+    """Booked hours and cost per project against its estimated cost.
+
+    Booked cost is the sum of hours x hourly rate of every collaboration
+    whose task, module and project exist (inactive and repeated rows count,
+    rows with a NULL hour or rate add nothing). Collaborations are reduced
+    to one row per task before they meet tasks, modules and projects.
+    Projects with no booked work show zero.
+    """
+    per_task = t["collaborations"].groupBy("task_id").agg(
+        F.sum(F.col("hours") * F.col("hourly_rate")).alias("cost"),
+        F.sum("hours").alias("hours"),
+        F.count(F.lit(1)).alias("n"))
+    tasks = t["tasks"].select(F.col("id").alias("task_id"), "module_id")
+    per_project = (per_task.join(tasks, "task_id").join(module_projects(t), "module_id")
+                   .groupBy("project_id")
+                   .agg(F.sum("cost").alias("booked_cost"), F.sum("hours").alias("booked_hours"),
+                        F.sum("n").alias("collaboration_count")))
+    projects = t["projects"].select(F.col("id").alias("project_id"), "name", "estimated_cost")
+    return projects.join(per_project, "project_id", "left").select(
+        "project_id", "name", "estimated_cost",
+        F.coalesce("booked_hours", F.lit(0)).cast("bigint").alias("booked_hours"),
+        F.coalesce("booked_cost", F.lit(0)).cast("decimal(38,4)").alias("booked_cost"),
+        F.coalesce("collaboration_count", F.lit(0)).cast("bigint").alias("collaboration_count"))

@@ -172,7 +172,7 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
     # duplicate-key test can still fail, and the first such row of a key wins.
     undated = ordered_index(candidates.where(F.col("start_date").isNull()),
                             ["task_id", "collaborator_id"],
-                            admission.ORDER + ["hours", "hourly_rate", "active"],
+                            admission.ORDER + admission.TIE_BREAK,
                             F.to_date("entered_at"), "__k")
     ranked_undated = undated.withColumn(
         "reason", F.when(F.col("__k") > 0, F.lit("duplicate key"))).drop("__k")
@@ -210,7 +210,8 @@ def testing_types(t: Tables) -> DataFrame:
         return (types.where(fold_key("name") == name.lower())
                 .agg(F.min_by(F.struct("id", "base_rate"), F.col("id")).alias(prefix)))
 
-    return pick(INTEGRATION_TESTING, "integration").crossJoin(pick(UNIT_TESTING, "unit"))
+    return pick(INTEGRATION_TESTING, "integration").select(
+        "integration", pick(UNIT_TESTING, "unit").scalar().alias("unit"))
 
 
 def spawn_testing_tasks(t: Tables, parents: DataFrame) -> DataFrame:
@@ -223,12 +224,16 @@ def spawn_testing_tasks(t: Tables, parents: DataFrame) -> DataFrame:
     missing.
     """
     types = t["task_types"].select(F.col("id").alias("type_id"), F.col("name").alias("__type_name"))
-    programming = (parents.join(F.broadcast(types), "type_id")
+    programming = (parents.join(types, "type_id")
                    .where(F.lower("__type_name").contains(PROGRAMMING)).drop("__type_name"))
-    # One-row inputs (the highest id, the two testing types) join every parent.
-    top = t["tasks"].agg(F.max("id").alias("__top"))
-    tt = testing_types(t).where(F.col("integration").isNotNull() & F.col("unit").isNotNull())
-    spawning = programming.crossJoin(F.broadcast(top)).crossJoin(F.broadcast(tt))
+    # The highest id and the two testing types are one-row scalar subqueries.
+    top = t["tasks"].agg(F.max("id")).scalar()
+    tt = testing_types(t)
+    spawning = programming.select(
+        "*", top.alias("__top"),
+        tt.select("integration").scalar().alias("integration"),
+        tt.select("unit").scalar().alias("unit"),
+    ).where(F.col("integration").isNotNull() & F.col("unit").isNotNull())
     spawning = assign_identity(spawning, ["id"], F.floor(F.col("id") / F.lit(1 << 20)), 0, "__rank")
     pair = F.array(
         F.struct(F.lit(1).alias("slot"), F.col("integration.id").alias("type_id"),

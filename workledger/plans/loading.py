@@ -153,3 +153,10 @@ def publish_version(spark: SparkSession, root: str) -> DataFrame:
              for name in sorted(change.tables)]
     assert latest.number == version.number
     return parts[0].unionByName(parts[1])
+
+
+def loan_book(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted loans per bank and month, after the loan checks."""
+    from workledger.sources.loans import loan_book as book
+
+    return book(loans_loader(load(spark, root, *LOAN_TABLES)).result)

@@ -61,3 +61,8 @@ def rate_view_sql(spark: SparkSession, root: str, label: str = "Alta") -> DataFr
     """The rate report as a named, replaceable SQL view queried with a bound parameter."""
     reports.task_type_rate_variance(load(spark, root, *RATE_TABLES)).createOrReplaceTempView(RATE_VIEW)
     return spark.sql(f"SELECT * FROM {RATE_VIEW} WHERE variation = :label", args={"label": label})
+
+
+def project_costs(spark: SparkSession, root: str) -> DataFrame:
+    t = load(spark, root, "collaborations", "tasks", "modules", "projects")
+    return reports.project_costs(t)

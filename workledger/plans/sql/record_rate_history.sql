@@ -10,6 +10,6 @@ WITH r AS (
   SELECT *, CASE WHEN k = 1 THEN base_rate ELSE prev_rate END AS old_rate FROM r
 )
 SELECT row_number() OVER (ORDER BY requested_at, request_id) AS id, task_type_id,
-       old_rate, CAST(requested_at AS DATE) AS changed_on
+       old_rate, CAST(timezone('UTC', requested_at) AS DATE) AS changed_on
 FROM b
 WHERE old_rate IS NOT NULL AND new_rate IS NOT NULL AND old_rate <> new_rate

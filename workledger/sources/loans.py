@@ -51,3 +51,11 @@ def load_loans(t: dict[str, DataFrame]) -> Change:
     rejected = j.where(F.col("reason").isNotNull()).select(*t["loans"].columns, "reason")
     return Change({"loans": loaded, "persons": t["persons"], "banks": t["banks"]},
                   {"loans": rejected}, loaded)
+
+
+def loan_book(loaded: DataFrame) -> DataFrame:
+    """Accepted loans per bank and month: count, amount and cancelled count."""
+    return (loaded.groupBy("bank_id", F.trunc("loan_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("loans"),
+                 F.sum("amount").cast("decimal(38,4)").alias("amount"),
+                 F.count(F.when(F.col("cancelled"), 1)).alias("cancelled")))

@@ -68,12 +68,11 @@ def stream_tasks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kinds(verdicts: DataFrame, t) -> DataFrame:
-    testing = rules.testing_types(t).select(F.col("integration.id").alias("__integration"))
-    j = verdicts.crossJoin(F.broadcast(testing))
+    integration = rules.testing_types(t).select(F.col("integration.id")).scalar()
     kind = (F.when(F.col("parent_id").isNull(), F.lit("task"))
-            .when(F.col("type_id") == F.col("__integration"), F.lit("integration"))
+            .when(F.col("type_id") == integration, F.lit("integration"))
             .otherwise(F.lit("unit")))
-    return j.select("task_id", kind.alias("kind"), "module_id", "accepted", "reason")
+    return verdicts.select("task_id", kind.alias("kind"), "module_id", "accepted", "reason")
 
 
 def _log_store(spark: SparkSession, root: str, job: str) -> Store:
