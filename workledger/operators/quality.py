@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workledger.functions import fold_key, parse_ymd, row_key
@@ -204,12 +204,18 @@ def annotate(t: Tables, name: str, as_of: dt.date = AS_OF) -> DataFrame:
     """
     spec = SPECS[name]
     df = t[name]
-    keys = [_key_col(spec, c) for c in spec.key]
     any_null = F.lit(False)
     for c in spec.key:
         any_null = any_null | F.col(c).isNull()
-    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    df = df.withColumn("__pk", any_null | (copies >= 2))
+    # Repeated keys: counted with a partial aggregation (a key held by many
+    # copies collapses map-side), then joined back to the repeated keys only.
+    key_cols = [_key_col(spec, c).alias(f"__pk{i}") for i, c in enumerate(spec.key)]
+    df = df.select("*", *key_cols)
+    pk_names = [f"__pk{i}" for i in range(len(spec.key))]
+    repeated = (df.groupBy(*pk_names).agg(F.count(F.lit(1)).alias("__copies"))
+                .where(F.col("__copies") >= 2).select(*pk_names, F.lit(True).alias("__rep")))
+    df = df.join(repeated, pk_names, "left")
+    df = df.withColumn("__pk", any_null | F.coalesce(F.col("__rep"), F.lit(False)))
     extra = [("primary_key", F.col("__pk"))]
     for i, c in enumerate(spec.unique):
         clashing = (df.where(F.col(c).isNotNull()).groupBy(fold_key(c).alias("__u"))
