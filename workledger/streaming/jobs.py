@@ -13,6 +13,7 @@ from workledger.operators import operations as ops
 from workledger.operators import rules
 from workledger.plans.common import load
 from workledger.plans.publish import Store, job_store
+from workledger.session import materialize
 from workledger.streaming.runner import run_stream
 
 
@@ -34,12 +35,21 @@ def stream_collaborations(spark: SparkSession, root: str) -> DataFrame:
     static = load(spark, root, "tasks", "task_types", "collaborators")
     store = _stream_store(spark, root, "stream_collaborations")
 
-    def compute(everything: DataFrame) -> dict[str, DataFrame]:
-        empty = everything.limit(0)
-        change = rules.ingest_collaborations(static, empty, everything)
-        return {"collaborations": change.tables["collaborations"],
-                "collaborations_quarantine": change.rejected["collaborations"],
-                "verdicts": change.result}
+    def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
+        # Verdicts of one collaborator depend only on that collaborator's
+        # rows, so only collaborators present in this batch are judged again.
+        touched = batch.select("collaborator_id").distinct()
+        rows = everything.join(touched, "collaborator_id", "left_semi")
+        change = rules.ingest_collaborations(static, everything.limit(0), rows)
+        verdicts = change.result
+        if previous is not None and "verdicts" in previous.tables:
+            kept = store.read("verdicts", previous).join(touched, "collaborator_id", "left_anti")
+            verdicts = kept.unionByName(verdicts).select(*change.result.columns)
+        verdicts = materialize(verdicts)
+        accepted = verdicts.where(F.col("accepted")).select(*everything.columns)
+        return {"collaborations": accepted,
+                "collaborations_quarantine": verdicts.where(~F.col("accepted")),
+                "verdicts": verdicts}
 
     run_stream(spark, root, "collaborations", store, compute)
     return _result(store, "verdicts")
@@ -54,7 +64,7 @@ def stream_tasks(spark: SparkSession, root: str) -> DataFrame:
     static = load(spark, root, "tasks", "modules", "task_types")
     store = _stream_store(spark, root, "stream_tasks")
 
-    def compute(everything: DataFrame) -> dict[str, DataFrame]:
+    def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
         t = dict(static)
         change = rules.ingest_tasks(t, everything.limit(0), everything)
         verdicts = change.result.select(
@@ -84,7 +94,7 @@ def stream_rate_updates(spark: SparkSession, root: str) -> DataFrame:
     static = load(spark, root, "task_types")
     store = _log_store(spark, root, "stream_rate_updates")
 
-    def compute(everything: DataFrame) -> dict[str, DataFrame]:
+    def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
         change = ops.rate_history(static["task_types"], everything)
         return dict(change.tables)
 
@@ -98,7 +108,7 @@ def stream_contact_updates(spark: SparkSession, root: str) -> DataFrame:
     static = load(spark, root, "client_accounts")
     store = _log_store(spark, root, "stream_contact_updates")
 
-    def compute(everything: DataFrame) -> dict[str, DataFrame]:
+    def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
         change = ops.update_client_contacts(static["client_accounts"], everything)
         return {"client_accounts": change.tables["client_accounts"],
                 "change_requests_quarantine": change.rejected["change_requests"]}
@@ -113,7 +123,7 @@ def stream_task_deletes(spark: SparkSession, root: str) -> DataFrame:
     static = load(spark, root, "tasks", "collaborations")
     store = _log_store(spark, root, "stream_task_deletes")
 
-    def compute(everything: DataFrame) -> dict[str, DataFrame]:
+    def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
         change = ops.delete_tasks(static["tasks"], static["collaborations"], everything)
         return {"tasks": change.tables["tasks"], "outcomes": change.result,
                 "change_requests_quarantine": change.rejected["change_requests"]}
@@ -128,7 +138,7 @@ def stream_module_retirements(spark: SparkSession, root: str) -> DataFrame:
     static = load(spark, root, "modules", "tasks")
     store = _log_store(spark, root, "stream_module_retirements")
 
-    def compute(everything: DataFrame) -> dict[str, DataFrame]:
+    def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
         events = ops.module_flag_events(static, everything)
         nxt = ops.apply_module_events(static, events)
         flags = (nxt["modules"].select(F.lit("modules").alias("table_name"), "id", "active")
@@ -148,7 +158,7 @@ def stream_change_requests(spark: SparkSession, root: str) -> DataFrame:
                   "collaborations")
     store = _log_store(spark, root, "stream_change_requests")
 
-    def compute(everything: DataFrame) -> dict[str, DataFrame]:
+    def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
         change = replay_log(static, everything)
         return {**change.tables, "outcomes": change.result,
                 "change_requests_quarantine": change.rejected["change_requests"]}

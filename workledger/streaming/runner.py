@@ -2,9 +2,10 @@
 
 ``run_stream`` reads a table as a file stream with its declared schema and
 hands every micro-batch to ``foreachBatch``. Each batch is appended, as its
-own folder, to the rows received so far; the rule then recomputes its
-outputs from everything received (rules judge rows in entered_at or
-request order, so a late row can change later verdicts), and the store
+own folder, to the rows received so far; the rule then recomputes the
+outputs that the batch can affect from everything received (rules judge
+rows in entered_at or request order, so a late row can change later
+verdicts), and the store
 publishes the outputs together with the list of received batches and the
 batch id in one marker. A replayed batch id is skipped, and the stream's
 checkpoint keeps the progress, so a restart neither loses nor repeats rows.
@@ -17,20 +18,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.plans.publish import Store
+from workledger.plans.publish import Store, Version
 from workledger.schema import SPECS
 
-Compute = Callable[[DataFrame], dict[str, DataFrame]]
-
-
-def received(store: Store, spec_name: str) -> DataFrame | None:
-    """All rows received by the published batches, or None before the first."""
-    latest = store.latest()
-    if latest is None or not latest.meta.get("received"):
-        return None
-    spark = store.spark
-    paths = latest.meta["received"]
-    return spark.read.schema(SPECS[spec_name].schema).parquet(*paths)
+# compute(everything received, this batch, previous version or None) -> tables to publish
+Compute = Callable[[DataFrame, DataFrame, "Version | None"], dict[str, DataFrame]]
 
 
 def make_handler(store: Store, spec_name: str, compute: Compute,
@@ -48,7 +40,8 @@ def make_handler(store: Store, spec_name: str, compute: Compute,
         paths.append(part)
         spark = batch.sparkSession
         everything = spark.read.schema(SPECS[spec_name].schema).parquet(*paths)
-        outputs = compute(everything)
+        this_batch = spark.read.schema(SPECS[spec_name].schema).parquet(part)
+        outputs = compute(everything, this_batch, latest)
         store.publish(outputs, {"batch_id": batch_id, "received": paths})
 
     return handle
