@@ -13,6 +13,7 @@ from workledger.plans.changes import publish_change
 from workledger.plans.common import load
 from workledger.plans.publish import Store, job_store
 from workledger.schema import AS_OF, LOAN_TABLES, NEW_ROWS_FROM, PROJECT_TABLES
+from workledger.session import materialize
 from workledger.sources import rows_as_of, rows_entered_from
 from workledger.sources.loans import load_loans as loans_loader
 
@@ -127,7 +128,9 @@ def replay_log(t: dict[str, DataFrame], log: DataFrame) -> Change:
     contacts = ops.update_client_contacts(t["client_accounts"], log)
     rates = ops.rate_history(t["task_types"], log)
     flags = ops.module_flag_events(t, log)
-    deletes = ops.delete_outcomes(t["tasks"], t["collaborations"], log, flags.task_events)
+    # Outcomes feed the next tasks, the quarantine and the result: compute once.
+    deletes = materialize(ops.delete_outcomes(t["tasks"], t["collaborations"], log,
+                                              flags.task_events))
     after_flags = ops.apply_module_events(t, flags)
     task_change = ops.apply_delete_outcomes(after_flags["tasks"], deletes)
     outcomes = ops.request_outcomes(log, contacts, flags, deletes)
