@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.tables import make, tables, ts
 from workledger.operators import operations as ops
@@ -231,3 +232,32 @@ def test_soft_delete_is_idempotent(spark):
     twice = ops.soft_delete_tasks(once, log).result
     assert sorted(once.collect()) == sorted(twice.collect())
     assert {r.id: r.active for r in once.collect()} == {1: False, 2: True}
+
+
+def test_raise_mode_fails_the_whole_batch(spark):
+    t = tables(spark, tasks=[{"id": 1, "module_id": 1, "type_id": 1}],
+               task_types=[{"id": 1, "name": "x", "base_rate": None}],
+               collaborators=[{"id": 1, "first_name": "a", "last_name": "b", "kind": "I"}])
+    new = make(spark, "collaborations", [_collab(1, 1, D("5"), at=ts(2026, 2, 1))])
+    existing = make(spark, "collaborations", [])
+    with pytest.raises(ValueError, match="no base rate"):
+        rules.ingest_collaborations(t, existing, new, on_error="raise")
+    change = rules.ingest_collaborations(t, existing, new)
+    assert change.rejected["collaborations"].count() == 1
+
+
+def test_keyed_updates_and_restricted_delete(spark):
+    from workledger.operators.changes import delete_restrict, update_by_key, update_where
+
+    tasks = make(spark, "tasks", [{"id": i, "module_id": 1, "type_id": 1, "active": True}
+                                  for i in (1, 2, 3)])
+    moved = update_by_key(tasks, spark.createDataFrame([(2, 9)], "id bigint, module_id bigint"),
+                          ["id"], ["module_id"])
+    assert {r.id: r.module_id for r in moved.collect()} == {1: 1, 2: 9, 3: 1}
+    cleared = update_where(tasks, F.col("id") >= 2, {"active": None})
+    assert {r.id: r.active for r in cleared.collect()} == {1: True, 2: None, 3: None}
+    collabs = make(spark, "collaborations", [_collab(3, 1)])
+    ids = spark.createDataFrame([(2,), (3,)], "id bigint")
+    kept, blocked = delete_restrict(tasks, ids, "id", [(collabs, "task_id")])
+    assert sorted(r.id for r in kept.collect()) == [1, 3]
+    assert [r.id for r in blocked.collect()] == [3]

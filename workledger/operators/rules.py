@@ -19,6 +19,7 @@ from workledger.functions import fold_key, round_money
 from workledger.operators import admission
 from workledger.operators.changes import Change
 from workledger.operators.overlaps import overlaps_existing
+from workledger.operators.quality import split_rejects
 from workledger.operators.sequence import assign_identity, ordered_index
 from workledger.schema import MONEY, SMALLINT_MAX
 from workledger.session import materialize
@@ -144,14 +145,16 @@ def reject_overlaps(t: Tables, existing: DataFrame, new: DataFrame) -> DataFrame
 
 
 def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
-                          limit: int = MONTHLY_LIMIT, markup: Decimal = MARKUP) -> Change:
+                          limit: int = MONTHLY_LIMIT, markup: Decimal = MARKUP,
+                          on_error: str = "quarantine") -> Change:
     """Full effect of inserting new collaborations.
 
     Tests, first failing one wins: 'missing task', 'missing collaborator',
     'bad hours', 'duplicate key', 'no base rate', 'monthly quota',
     'overlap'. Only accepted new rows count toward later tests. Accepted
     rows take the priced rate and default ``active`` to true; rejected
-    rows keep what they came with.
+    rows keep what they came with. ``on_error="raise"`` fails the whole
+    batch when any row is rejected instead of setting it aside.
     """
     existing_keys = (existing.select("task_id", "collaborator_id").distinct()
                      .withColumn("__dup_existing", F.lit(True)))
@@ -196,6 +199,7 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
         F.when(ok, F.coalesce(F.col("active"), F.lit(True))).otherwise(F.col("active")).alias("active"),
         ok.alias("accepted"), "reason")
     result = materialize(result)
+    split_rejects(result, "reason", on_error)
     accepted = result.where(F.col("accepted")).select(*existing.columns)
     rejected = result.where(~F.col("accepted"))
     return Change({"collaborations": existing.unionByName(accepted)},
@@ -276,12 +280,14 @@ def extend_module_deadlines(modules: DataFrame, new_tasks: DataFrame, literal: b
     return Change({"modules": nxt}, {}, result)
 
 
-def ingest_tasks(t: Tables, existing: DataFrame, new: DataFrame) -> Change:
+def ingest_tasks(t: Tables, existing: DataFrame, new: DataFrame, on_error: str = "quarantine"
+                 ) -> Change:
     """Full effect of inserting new tasks (ids kept).
 
     Tests: 'missing module', 'missing type', 'end before start'. Accepted
     tasks default ``active`` to true, spawn testing tasks when they are
     programming tasks, and extend their modules' deadlines.
+    ``on_error="raise"`` fails the whole batch on any rejected task.
     """
     modules = t["modules"].select(F.col("id").alias("module_id"), F.lit(True).alias("__m"))
     types = F.broadcast(t["task_types"].select(F.col("id").alias("type_id"), F.lit(True).alias("__ty")))
@@ -295,6 +301,7 @@ def ingest_tasks(t: Tables, existing: DataFrame, new: DataFrame) -> Change:
     ok = F.col("reason").isNull()
     judged = materialize(j.withColumn("active", F.when(ok, F.coalesce(F.col("active"), F.lit(True)))
                                       .otherwise(F.col("active"))))
+    split_rejects(judged, "reason", on_error)
     accepted = judged.where(ok).select(*existing.columns)
     spawned = spawn_testing_tasks(t, accepted)
     deadlines = extend_module_deadlines(t["modules"], accepted)
