@@ -34,3 +34,18 @@ def test_ingest_collaborations(spark, request, folder):
 def test_ingest_tasks(spark, request, folder):
     root = request.getfixturevalue(folder)
     _same(rules.ingest_tasks(spark, root), brute.ingest_tasks(root))
+
+
+@pytest.mark.parametrize("prefix", [1, 3])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ingest_with_short_fold_prefix(spark, request, folder, prefix):
+    """Force the prefix-and-join path: months longer than the prefix are decided by joins."""
+    from workledger.operators import rules as ops_rules
+    from workledger.plans.common import load
+    from workledger.plans.rules import COLLAB_TABLES, _split
+
+    root = request.getfixturevalue(folder)
+    t = load(spark, root, *COLLAB_TABLES)
+    existing, new = _split(t["collaborations"])
+    change = ops_rules.ingest_collaborations(t, existing, new, fold_prefix=prefix)
+    _same(change.result, brute.ingest_collaborations(root))

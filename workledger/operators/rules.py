@@ -146,7 +146,7 @@ def reject_overlaps(t: Tables, existing: DataFrame, new: DataFrame) -> DataFrame
 
 def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
                           limit: int = MONTHLY_LIMIT, markup: Decimal = MARKUP,
-                          on_error: str = "quarantine") -> Change:
+                          on_error: str = "quarantine", fold_prefix: int = 64) -> Change:
     """Full effect of inserting new collaborations.
 
     Tests, first failing one wins: 'missing task', 'missing collaborator',
@@ -155,6 +155,8 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
     rows take the priced rate and default ``active`` to true; rejected
     rows keep what they came with. ``on_error="raise"`` fails the whole
     batch when any row is rejected instead of setting it aside.
+    ``fold_prefix`` is the first number of rows per (collaborator, month)
+    given to the in-order fold (see ``admit_by_month_prefix``).
     """
     existing_keys = (existing.select("task_id", "collaborator_id").distinct()
                      .withColumn("__dup_existing", F.lit(True)))
@@ -186,7 +188,7 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
     dated = (dated.withColumn("__month", admission.month_number("start_date"))
              .join(counts, ["collaborator_id", "__month"], "left").drop("__month")
              .withColumn("existing_count", F.coalesce(F.col("existing_count"), F.lit(0)).cast("bigint")))
-    judged = admission.fold(dated, limit, use_dup=True, use_quota=True, use_overlap=True)
+    judged = admit_by_month_prefix(dated, limit, fold_prefix)
 
     cols = ["task_id", "collaborator_id", "entered_at", "hours", "hourly_rate", "priced_rate",
             "active", "reason"]
@@ -206,6 +208,70 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
                   {"collaborations": rejected}, result)
 
 
+def admit_by_month_prefix(dated: DataFrame, limit: int, first_prefix: int = 64) -> DataFrame:
+    """Quota, overlap and duplicate-key verdicts for dated candidates, in judging order.
+
+    At most ``limit`` rows of a (collaborator, month) are ever accepted, so
+    only a prefix of each month's rows has to go through the sequential
+    fold:
+
+    * a row overlapping an existing row is rejected whatever happens and
+      changes nothing; its reason ('monthly quota' or 'overlap') follows
+      from the existing count plus the accepted rows of its month judged
+      before it (at most ``limit`` of them);
+    * of the other rows, the first K per (collaborator, month) are folded.
+      When every month that has rows beyond its prefix is full after the
+      fold, those rows come after the month filled up, so each is a
+      'duplicate key' (its key was accepted) or a 'monthly quota' reject,
+      and no later verdict can differ from the full fold. Otherwise K grows
+      fourfold and the fold runs again.
+
+    A hot collaborator therefore folds at most K rows per calendar month;
+    everything else is joins and small aggregations.
+    """
+    key = "collaborator_id"
+    dated = dated.withColumn("__month", admission.month_number("start_date"))
+    over = dated.where(F.col("over_existing"))
+    free = ordered_index(dated.where(~F.col("over_existing")), [key, "__month"],
+                         admission.ORDER + admission.TIE_BREAK, F.to_date("entered_at"), "__k")
+    free = materialize(free)
+    prefix = first_prefix
+    while True:
+        judged = materialize(
+            admission.fold(free.where(F.col("__k") < prefix).drop("__k", "__month"), limit,
+                           use_dup=True, use_quota=True, use_overlap=True)
+            .withColumn("__month", admission.month_number("start_date")))
+        accepted = judged.where(F.col("reason").isNull())
+        filled = (free.groupBy(key, "__month")
+                  .agg(F.max("__k").alias("__last"), F.first("existing_count").alias("__e"))
+                  .join(accepted.groupBy(key, "__month").agg(F.count(F.lit(1)).alias("__a")),
+                        [key, "__month"], "left")
+                  .withColumn("__full", F.col("__e") + F.coalesce(F.col("__a"), F.lit(0)) >= limit))
+        open_months = filled.where((F.col("__last") >= prefix) & ~F.col("__full"))
+        if open_months.isEmpty():
+            break
+        prefix *= 4
+    taken = accepted.select("task_id", key).distinct().withColumn("__taken", F.lit(True))
+    rest = (free.where(F.col("__k") >= prefix).join(taken, ["task_id", key], "left")
+            .withColumn("reason", F.when(F.col("__taken"), F.lit("duplicate key"))
+                        .otherwise(F.lit("monthly quota")))
+            .drop("__taken", "__k"))
+    before = (over.select(key, "__month", "task_id", "entered_at").distinct()
+              .join(accepted.select(key, "__month", F.col("task_id").alias("__a_task"),
+                                    F.col("entered_at").alias("__a_at")), [key, "__month"])
+              .where(F.struct(F.col("__a_at"), F.col("__a_task"))
+                     < F.struct(F.col("entered_at"), F.col("task_id")))
+              .groupBy(key, "__month", "task_id", "entered_at")
+              .agg(F.count(F.lit(1)).alias("__earlier")))
+    over = (over.join(before, [key, "__month", "task_id", "entered_at"], "left")
+            .withColumn("reason", F.when(
+                F.col("existing_count") + F.coalesce(F.col("__earlier"), F.lit(0)) >= limit,
+                F.lit("monthly quota")).otherwise(F.lit("overlap")))
+            .drop("__earlier"))
+    cols = judged.drop("__month").columns
+    return judged.select(*cols).unionByName(rest.select(*cols)).unionByName(over.select(*cols))
+
+
 def testing_types(t: Tables) -> DataFrame:
     """One row with the ids and base rates of the two testing types (smallest id per name)."""
     types = t["task_types"]
