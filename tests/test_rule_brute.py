@@ -49,3 +49,18 @@ def test_ingest_with_short_fold_prefix(spark, request, folder, prefix):
     existing, new = _split(t["collaborations"])
     change = ops_rules.ingest_collaborations(t, existing, new, fold_prefix=prefix)
     _same(change.result, brute.ingest_collaborations(root))
+
+
+@pytest.mark.parametrize("prefix", [1, 2])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_overlaps_with_short_fold_prefix(spark, request, folder, prefix):
+    """Force the day-prefix path: rows beyond the prefix are rejected by a join."""
+    from workledger.operators import rules as ops_rules
+    from workledger.plans.common import load
+    from workledger.plans.rules import _split
+
+    root = request.getfixturevalue(folder)
+    t = load(spark, root, "collaborations", "tasks")
+    existing, new = _split(t["collaborations"])
+    _same(ops_rules.reject_overlaps(t, existing, new, fold_prefix=prefix),
+          brute.reject_overlaps(root))

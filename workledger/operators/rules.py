@@ -125,23 +125,56 @@ def _mark_overlaps(t: Tables, rows: DataFrame, existing: DataFrame) -> DataFrame
     return overlaps_existing(q, _existing_intervals(t, existing), "over_existing").drop("s", "e")
 
 
-def reject_overlaps(t: Tables, existing: DataFrame, new: DataFrame) -> DataFrame:
+def reject_overlaps(t: Tables, existing: DataFrame, new: DataFrame, fold_prefix: int = 64
+                    ) -> DataFrame:
     """Reject a new row whose task dates overlap an existing or earlier accepted row.
 
     Existing rows are never rejected and inactive ones count. Rows without
-    an interval are accepted.
+    an interval are accepted; rows overlapping an existing row are rejected
+    without entering the in-order fold. Accepted intervals of one
+    collaborator never overlap, so a calendar day is held by at most one of
+    them: only the first ``fold_prefix`` rows starting on each
+    (collaborator, day) are folded, and when every such day is already held
+    by an interval accepted before its first remaining row, those rows
+    overlap it and are rejected by a join. Otherwise the prefix grows
+    fourfold and the fold runs again. Rows whose end precedes their start
+    (rare) always go through the fold.
     """
-    rows = _interval_rows(t, new.select("task_id", "collaborator_id", "entered_at"))
+    key = "collaborator_id"
+    rows = _interval_rows(t, new.select("task_id", key, "entered_at"))
     has_interval = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-    free = rows.where(~has_interval)
-    rows = _mark_overlaps(t, rows.where(has_interval), existing)
-    rows = rows.withColumn("existing_count", F.lit(0).cast("bigint"))
-    judged = admission.fold(rows, MONTHLY_LIMIT, use_dup=False, use_quota=False, use_overlap=True)
-    out = judged.select("task_id", "collaborator_id", "entered_at",
-                        F.col("reason").isNull().alias("accepted"), "reason")
-    return out.unionByName(free.select("task_id", "collaborator_id", "entered_at",
-                                       F.lit(True).alias("accepted"),
-                                       F.lit(None).cast("string").alias("reason")))
+    free = rows.where(~has_interval).withColumn("reason", F.lit(None).cast("string"))
+    rows = _mark_overlaps(t, rows.where(has_interval), existing).withColumn(
+        "existing_count", F.lit(0).cast("bigint"))
+    over = rows.where(F.col("over_existing")).withColumn("reason", F.lit("overlap"))
+    candidates = rows.where(~F.col("over_existing"))
+    inverted = candidates.where(F.col("start_date") > F.col("end_date"))
+    proper = materialize(ordered_index(
+        candidates.where(F.col("start_date") <= F.col("end_date")), [key, "start_date"],
+        admission.ORDER, F.to_date("entered_at"), "__k"))
+    order = F.struct(F.col("entered_at"), F.col("task_id"))
+    prefix = fold_prefix
+    while True:
+        fold_in = proper.where(F.col("__k") < prefix).drop("__k").unionByName(inverted)
+        judged = materialize(admission.fold(fold_in, MONTHLY_LIMIT, use_dup=False,
+                                            use_quota=False, use_overlap=True))
+        held = (judged.where(F.col("reason").isNull() & (F.col("start_date") <= F.col("end_date")))
+                .select(key, F.explode(F.sequence("start_date", "end_date")).alias("day"),
+                        order.alias("__held_at")))
+        waiting = (proper.where(F.col("__k") >= prefix)
+                   .groupBy(key, F.col("start_date").alias("day"))
+                   .agg(F.min(order).alias("__first")))
+        covered = (waiting.join(held, [key, "day"])
+                   .where(F.col("__held_at") < F.col("__first")).select(key, "day"))
+        if waiting.join(covered, [key, "day"], "left_anti").isEmpty():
+            break
+        prefix *= 4
+    rest = proper.where(F.col("__k") >= prefix).withColumn("reason", F.lit("overlap"))
+    cols = ["task_id", key, "entered_at", "reason"]
+    out = (judged.select(*cols).unionByName(rest.select(*cols)).unionByName(over.select(*cols))
+           .unionByName(free.select(*cols)))
+    return out.select("task_id", key, "entered_at", F.col("reason").isNull().alias("accepted"),
+                      "reason")
 
 
 def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
