@@ -9,7 +9,6 @@ no longer depends on the lineage that produced it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from workledger.operators import changes as ch
 from workledger.operators import operations as ops
