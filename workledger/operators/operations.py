@@ -256,15 +256,12 @@ class ModuleEvents:
         self.rejected = rejected
 
 
-def module_flag_events(t: Tables, log: DataFrame, as_of: dt.date | None = None) -> ModuleEvents:
-    """Deactivations caused by delete_module and retire_module requests.
+def module_requests(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per module, the earliest delete and the earliest valid retire request.
 
-    A delete hits the module and all its tasks. A retire hits the module
-    and its tasks that start or end after the UTC date of the request (or
-    after ``as_of`` when given). Because a later retirement of the same
-    module has a date at least as late, a task is hit by some retirement
-    exactly when it is hit by the module's earliest one, so requests are
-    reduced to one row per module before they meet the tasks.
+    Returns ((module_id, del_at, ret_at), rejected retire requests); the
+    instants are (requested_at, request_id) structs. The per-module table
+    merges with a later one by taking minima, so streams keep it as state.
     """
     deletes = (requests_for(log, "delete_module").where(F.col("target_id").isNotNull())
                .groupBy(F.col("target_id").alias("module_id"))
@@ -272,7 +269,30 @@ def module_flag_events(t: Tables, log: DataFrame, as_of: dt.date | None = None)
     valid, rejected = _valid_retirements(log)
     retires = valid.groupBy(F.col("target_id").alias("module_id")).agg(
         F.min(_order_struct()).alias("ret_at"))
-    per_module = deletes.join(retires, "module_id", "full_outer")
+    return deletes.join(retires, "module_id", "full_outer"), rejected
+
+
+def merge_module_requests(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two per-module request tables (earliest instants win)."""
+    return a.unionByName(b).groupBy("module_id").agg(F.min("del_at").alias("del_at"),
+                                                     F.min("ret_at").alias("ret_at"))
+
+
+def module_flag_events(t: Tables, log: DataFrame, as_of: dt.date | None = None,
+                       per_module: DataFrame | None = None) -> ModuleEvents:
+    """Deactivations caused by delete_module and retire_module requests.
+
+    A delete hits the module and all its tasks. A retire hits the module
+    and its tasks that start or end after the UTC date of the request (or
+    after ``as_of`` when given). Because a later retirement of the same
+    module has a date at least as late, a task is hit by some retirement
+    exactly when it is hit by the module's earliest one, so requests are
+    reduced to one row per module (``module_requests``, or ``per_module``
+    when given) before they meet the tasks.
+    """
+    computed, rejected = module_requests(log)
+    if per_module is None:
+        per_module = computed
     tasks = t["tasks"].select(F.col("id").alias("task_id"), "module_id", "start_date", "end_date")
     j = tasks.join(per_module, "module_id")
     cutoff = F.lit(as_of) if as_of is not None else F.to_date(F.col("ret_at.requested_at"))

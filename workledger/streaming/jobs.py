@@ -103,15 +103,40 @@ def stream_rate_updates(spark: SparkSession, root: str) -> DataFrame:
     return _result(store, "rate_history")
 
 
+def _previous(store: Store, previous, name: str) -> DataFrame | None:
+    if previous is None or name not in previous.tables:
+        return None
+    return store.read(name, previous)
+
+
 def stream_contact_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Client contact changes from the change-request log read as a stream."""
+    """Client contact changes from the change-request log read as a stream.
+
+    The state is the latest valid request per (client, contact type); each
+    micro-batch merges into it, whatever the arrival order.
+    """
     static = load(spark, root, "client_accounts")
     store = _log_store(spark, root, "stream_contact_updates")
 
     def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
-        change = ops.update_client_contacts(static["client_accounts"], everything)
-        return {"client_accounts": change.tables["client_accounts"],
-                "change_requests_quarantine": change.rejected["change_requests"]}
+        valid = F.coalesce(F.col("contact_type").isin(*ops.CONTACT_COLUMNS), F.lit(False))
+        fresh = batch.where(valid & F.col("target_id").isNotNull())
+        bad = batch.where(~valid).withColumn("reason", F.lit("invalid contact type"))
+        state = fresh
+        old_state = _previous(store, previous, "contact_state")
+        if old_state is not None:
+            state = old_state.select(*batch.columns).unionByName(fresh)
+        latest = (state.groupBy("target_id", "contact_type")
+                  .agg(F.max_by(F.struct(*batch.columns), F.struct("requested_at", "request_id"))
+                       .alias("r"))
+                  .select("r.*"))
+        latest = materialize(latest)
+        old_bad = _previous(store, previous, "change_requests_quarantine")
+        if old_bad is not None:
+            bad = old_bad.unionByName(bad)
+        change = ops.update_client_contacts(static["client_accounts"], latest)
+        return {"contact_state": latest, "client_accounts": change.tables["client_accounts"],
+                "change_requests_quarantine": bad}
 
     run_stream(spark, root, "change_requests", store, compute,
                keep=lambda b: b.where(F.col("action") == "set_contact"))
@@ -119,13 +144,28 @@ def stream_contact_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_task_deletes(spark: SparkSession, root: str) -> DataFrame:
-    """Two-stage task deletes from the change-request log read as a stream."""
+    """Two-stage task deletes from the change-request log read as a stream.
+
+    Outcomes of one task depend only on the requests for that task, so a
+    micro-batch re-judges only the tasks it names.
+    """
     static = load(spark, root, "tasks", "collaborations")
     store = _log_store(spark, root, "stream_task_deletes")
 
     def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
-        change = ops.delete_tasks(static["tasks"], static["collaborations"], everything)
-        return {"tasks": change.tables["tasks"], "outcomes": change.result,
+        touched = batch.select("target_id").where(F.col("target_id").isNotNull()).distinct()
+        rows = (everything.join(touched, "target_id", "left_semi")
+                .unionByName(batch.where(F.col("target_id").isNull())))
+        outcomes = ops.delete_outcomes(static["tasks"], static["collaborations"], rows).select(
+            "request_id", "task_id", "outcome")
+        old = _previous(store, previous, "outcomes")
+        if old is not None:
+            kept = old.join(touched.withColumnRenamed("target_id", "task_id"), "task_id",
+                            "left_anti")
+            outcomes = kept.select(*outcomes.columns).unionByName(outcomes)
+        outcomes = materialize(outcomes)
+        change = ops.apply_delete_outcomes(static["tasks"], outcomes)
+        return {"tasks": change.tables["tasks"], "outcomes": outcomes,
                 "change_requests_quarantine": change.rejected["change_requests"]}
 
     run_stream(spark, root, "change_requests", store, compute,
@@ -134,16 +174,29 @@ def stream_task_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_module_retirements(spark: SparkSession, root: str) -> DataFrame:
-    """Retire- and delete-module requests read as a stream; each judged on its own date."""
+    """Retire- and delete-module requests read as a stream; each judged on its own date.
+
+    The state is the earliest delete and retire request per module; a
+    micro-batch merges into it, and flags only ever switch off.
+    """
     static = load(spark, root, "modules", "tasks")
     store = _log_store(spark, root, "stream_module_retirements")
 
     def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
-        events = ops.module_flag_events(static, everything)
+        per_module, rejected = ops.module_requests(batch)
+        old_state = _previous(store, previous, "module_state")
+        if old_state is not None:
+            per_module = ops.merge_module_requests(old_state, per_module)
+        per_module = materialize(per_module)
+        old_bad = _previous(store, previous, "change_requests_quarantine")
+        if old_bad is not None:
+            rejected = old_bad.unionByName(rejected)
+        events = ops.module_flag_events(static, batch, per_module=per_module)
         nxt = ops.apply_module_events(static, events)
         flags = (nxt["modules"].select(F.lit("modules").alias("table_name"), "id", "active")
                  .unionByName(nxt["tasks"].select(F.lit("tasks").alias("table_name"), "id", "active")))
-        return {**nxt, "change_requests_quarantine": events.rejected, "flags": flags}
+        return {**nxt, "module_state": per_module, "change_requests_quarantine": rejected,
+                "flags": flags}
 
     run_stream(spark, root, "change_requests", store, compute,
                keep=lambda b: b.where(F.col("action").isin("retire_module", "delete_module")))
