@@ -13,6 +13,9 @@ from tests import brute
 from tests.compare import assert_same, spark_rows
 from tests.conftest import TABLES, duck
 from workledger.plans.sql import statements
+from pyspark.sql import functions as F
+
+from workledger.plans.publish import job_store
 from workledger.streaming import jobs as streams
 
 
@@ -56,8 +59,14 @@ def test_log_streams_match_sql_in_any_split(spark, sf001, job):
 
 
 def test_task_stream_judges_every_task(spark, sf001):
-    df = streams.stream_tasks(spark, sf001)
+    folder = split_copy(sf001, "tasks", 3)
+    df = streams.stream_tasks(spark, folder)
     kinds = Counter(r.kind for r in df.collect())
     n_tasks = pq.read_metadata(os.path.join(sf001, "tasks.parquet")).num_rows
     assert kinds["task"] == n_tasks
     assert kinds["integration"] == kinds["unit"] > 0
+    published = job_store(spark, folder, "stream_tasks").read("tasks")
+    top = pq.read_table(os.path.join(sf001, "tasks.parquet")).column("id").to_pylist()
+    spawned = [r.id for r in published.where(F.col("start_date").isNull()
+                                              & (F.col("id") > max(top))).collect()]
+    assert len(spawned) == kinds["integration"] + kinds["unit"] == len(set(spawned))

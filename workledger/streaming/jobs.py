@@ -13,7 +13,9 @@ from workledger.operators import operations as ops
 from workledger.operators import rules
 from workledger.plans.common import load
 from workledger.plans.publish import Store, job_store
+from workledger.schema import TASKS
 from workledger.session import materialize
+from workledger.sources import typed_scan
 from workledger.streaming.runner import run_stream
 
 
@@ -58,20 +60,43 @@ def stream_collaborations(spark: SparkSession, root: str) -> DataFrame:
 def stream_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Task insert rules over the tasks table read as a stream.
 
-    Every stored task is judged as new; spawned testing tasks get ids above
-    every stored task id.
+    Every stored task is judged as new when it arrives; tasks are judged
+    independently of each other, so a micro-batch judges only its own rows.
+    Spawned testing tasks take ids above every stored task id and every id
+    spawned by earlier batches. Module deadlines follow the latest end
+    date of all accepted tasks so far, kept per module as state.
     """
-    static = load(spark, root, "tasks", "modules", "task_types")
+    static = load(spark, root, "modules", "task_types")
+    # Every stored task file, including those the stream has not read yet.
+    static["tasks"] = typed_scan(spark, f"{root}/tasks*.parquet", TASKS)
     store = _stream_store(spark, root, "stream_tasks")
 
     def compute(everything: DataFrame, batch: DataFrame, previous) -> dict[str, DataFrame]:
         t = dict(static)
-        change = rules.ingest_tasks(t, everything.limit(0), everything)
-        verdicts = change.result.select(
+        old_tasks = _previous(store, previous, "tasks")
+        if old_tasks is not None:
+            # Highest id so far includes the testing tasks spawned earlier.
+            t["tasks"] = static["tasks"].unionByName(old_tasks)
+        change = rules.ingest_tasks(t, batch.limit(0), batch)
+        verdicts = _kinds(change.result.select(
             F.coalesce("parent_id", "id").alias("task_id"), "parent_id", "type_id", "module_id",
-            "accepted", "reason")
-        return {"tasks": change.tables["tasks"], "modules": change.tables["modules"],
-                "tasks_quarantine": change.rejected["tasks"], "verdicts": _kinds(verdicts, t)}
+            "accepted", "reason"), t)
+        accepted = change.tables["tasks"]
+        latest = accepted.where(F.col("end_date").isNotNull()).groupBy("module_id").agg(
+            F.max("end_date").alias("end_date"))
+        old_latest = _previous(store, previous, "module_latest")
+        if old_latest is not None:
+            latest = old_latest.unionByName(latest).groupBy("module_id").agg(
+                F.max("end_date").alias("end_date"))
+        latest = materialize(latest)
+        modules = rules.extend_module_deadlines(static["modules"], latest).tables["modules"]
+        rejected = change.rejected["tasks"]
+        if old_tasks is not None:
+            accepted = old_tasks.unionByName(accepted)
+            verdicts = _previous(store, previous, "verdicts").unionByName(verdicts)
+            rejected = _previous(store, previous, "tasks_quarantine").unionByName(rejected)
+        return {"tasks": accepted, "modules": modules, "module_latest": latest,
+                "tasks_quarantine": rejected, "verdicts": verdicts}
 
     run_stream(spark, root, "tasks", store, compute)
     return _result(store, "verdicts")
