@@ -92,7 +92,7 @@ def retire_modules(t: Tables, log: DataFrame, as_of: dt.date, literal: bool = Fa
 
     ``literal=True`` hits, when at least one id is valid, every task with
     (module requested and start > as_of) or end > as_of, whatever its
-    module, as the original procedure's predicate does. Result rows:
+    module (the legacy predicate). Result rows:
     (table_name, id, request_id, reason) for hit modules, hit tasks and
     rejected requests.
     """

@@ -61,7 +61,7 @@ def task_type_rate_variance(t: Tables, literal: bool = False) -> DataFrame:
     """Gap between mean paid rate and base rate, labelled low/medium/high.
 
     Default: signed gap, < 500 low, < 1000 medium, >= 1000 high. With
-    ``literal=True`` the labels follow the original view's code: > 500 is
+    ``literal=True`` the labels follow the legacy thresholds: > 500 is
     low, otherwise < 1000 is high, and medium never occurs.
     """
     rates = task_type_rates(t)

@@ -361,8 +361,8 @@ def extend_module_deadlines(modules: DataFrame, new_tasks: DataFrame, literal: b
     """Move each module's estimated end to the latest end of its new tasks.
 
     A NULL estimate stays NULL and an estimate never moves back.
-    ``literal=True`` uses the new tasks' start dates, as the original
-    trigger does.
+    ``literal=True`` keeps the legacy rule, which uses the new tasks'
+    start dates.
     """
     source = "start_date" if literal else "end_date"
     latest = new_tasks.groupBy(F.col("module_id").alias("id")).agg(F.max(source).alias("__latest"))
