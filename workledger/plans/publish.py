@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -82,10 +83,17 @@ class Store:
         number = (previous.number if previous else 0) + 1
         folder = f"{self.root}/v{number:06d}"
         paths = dict(previous.tables) if previous else {}
-        for name, df in tables.items():
-            target = table_path(folder, name)
-            df.write.mode("overwrite").parquet(target)
-            paths[name] = target
+        targets = {name: table_path(folder, name) for name in tables}
+
+        def write(name: str) -> None:
+            tables[name].write.mode("overwrite").parquet(targets[name])
+
+        # Independent tables are written as concurrent Spark jobs; the
+        # marker is written only after every one of them succeeded.
+        with ThreadPoolExecutor(max_workers=min(4, max(1, len(tables)))) as pool:
+            for future in [pool.submit(write, name) for name in tables]:
+                future.result()
+        paths.update(targets)
         doc = {"version": number, "tables": paths, "meta": meta or {}}
         marker = self.spark.createDataFrame([(json.dumps(doc),)], "value string")
         marker.coalesce(1).write.mode("overwrite").text(f"{folder}/{MARKER}")
