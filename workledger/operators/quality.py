@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workledger.functions import fold_key, parse_ymd, row_key
-from workledger.schema import AS_OF, SMALLINT_MAX, SMALLINT_MIN, SPECS, TableSpec
+from workledger.schema import AS_OF, FIXED_SIZE, SMALLINT_MAX, SMALLINT_MIN, SPECS, TableSpec
 
 Tables = dict[str, DataFrame]
 VIOLATION = ["table_name", "constraint_name", "row_key"]
@@ -182,10 +182,16 @@ def _fk_orphans(t: Tables, spec: TableSpec, fk) -> DataFrame:
     parent_spec = SPECS[fk.parent]
     child = t[spec.name].where(F.col(fk.column).isNotNull()).withColumn(
         "__ref", _key_col(spec, fk.column))
-    parent = t[fk.parent].select(_key_col(parent_spec, fk.parent_column).alias("__ref"))
+    parent = _sized(t[fk.parent].select(_key_col(parent_spec, fk.parent_column).alias("__ref")),
+                    fk.parent)
     return child.join(parent, "__ref", "left_anti").drop("__ref")
 
 
+def _sized(df: DataFrame, name: str) -> DataFrame:
+    """Broadcast a lookup table of fixed size; leave the rest to adaptive execution."""
+    return F.broadcast(df) if name in FIXED_SIZE else df
+
+
 def validate(t: Tables, names, as_of: dt.date = AS_OF, date_format: bool = False) -> DataFrame:
     """Every declared-constraint violation of the named tables, one row each."""
     names = _present(t, names)
@@ -227,8 +233,8 @@ def annotate(t: Tables, name: str, as_of: dt.date = AS_OF) -> DataFrame:
         if fk.parent not in t:
             continue
         parent_spec = SPECS[fk.parent]
-        parent = (t[fk.parent].select(_key_col(parent_spec, fk.parent_column).alias("__ref"))
-                  .distinct().withColumn(f"__f{i}", F.lit(True)))
+        parent = _sized(t[fk.parent].select(_key_col(parent_spec, fk.parent_column).alias("__ref"))
+                        .distinct().withColumn(f"__f{i}", F.lit(True)), fk.parent)
         df = df.withColumn("__ref", _key_col(spec, fk.column)).join(parent, "__ref", "left").drop("__ref")
         extra.append((f"foreign_key:{fk.column}",
                        F.col(fk.column).isNotNull() & F.col(f"__f{i}").isNull()))

@@ -269,6 +269,10 @@ LOANS = _register(TableSpec(
     ),
 ))
 
+# Lookup tables whose size does not grow with the data (48 cities, 17 task
+# types, 12 banks): the only tables broadcast to every task by hint.
+FIXED_SIZE = frozenset({"cities", "task_types", "banks"})
+
 # The eight tables of the project database and the three of the loans one.
 PROJECT_TABLES = ("cities", "client_accounts", "projects", "modules", "task_types",
                   "tasks", "collaborators", "collaborations")
