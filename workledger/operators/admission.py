@@ -21,11 +21,18 @@ the running state of the current island.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The fold's Python code travels to the executors by value, so executors
+# need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEY = "collaborator_id"
 ORDER = ["entered_at", "task_id", "collaborator_id"]
 # Columns that settle rows equal in ORDER (ascending, NULLs first).

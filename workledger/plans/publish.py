@@ -100,11 +100,29 @@ class Store:
         return Version(number, paths, meta or {})
 
 
+def _code_version() -> str:
+    """Digest of this package's code and SQL, so stores of other versions are never reused."""
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(package)):
+        for name in sorted(files):
+            if name.endswith((".py", ".sql")):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode())
+                    h.update(fh.read())
+    return h.hexdigest()[:10]
+
+
+CODE_VERSION = _code_version()
+
+
 def job_store(spark: SparkSession, root: str, job: str) -> Store:
     """The store a job publishes into when it reads its tables from ``root``.
 
     It lives under the session's shared folder (see
-    ``workledger.session.shared_root``) and starts from ``root``'s tables.
+    ``workledger.session.shared_root``), starts from ``root``'s tables, and
+    is specific to this version of the library: a stream restarted by the
+    same code resumes from its checkpoint, while changed code starts over.
     """
     digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return Store(spark, f"{shared_root(spark)}/workledger/{job}-{digest}", base=root)
+    return Store(spark, f"{shared_root(spark)}/workledger/{job}-{CODE_VERSION}-{digest}", base=root)
