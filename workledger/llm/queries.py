@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from workledger.llm import byte_bpe, chat, decontamination, grammar_store, substring_dedup
+from workledger.llm import byte_bpe, chat, decontamination, grammar_store, ngram_join, substring_dedup
 from workledger.llm.texts import new_folder
 
 
@@ -66,3 +66,9 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(told.cast("binary"), 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss.cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 90 % of their 3-word runs."""
+    found = ngram_join.near_copies(table(spark, root, "documents"), shingle=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id")

@@ -25,7 +25,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from workledger.llm.texts import block_count, blocked, covered, window_hashes, word_hashes
+from workledger.llm.texts import (
+    DEALT, DEALT_SQL, as_table, block_count, blocked, bucket_of, covered, deal, gather, window_hashes, word_hashes)
 
 SIZE = 20
 BLOCK_BYTES = 8 << 20
@@ -50,10 +51,9 @@ class Windows:
         different, first, self.which = np.unique(hashes, return_index=True, return_inverse=True)
         self.first = first
         # The block's different hashes by bucket, then by place.
-        bucket = (different >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-        self.order = np.lexsort((first, bucket))
-        self.hashes = different[self.order]
-        self.buckets = bucket[self.order].astype(np.int64)
+        self.buckets = bucket_of(different, blocks)
+        self.order = np.lexsort((first, self.buckets))
+        self.hashes, self.buckets = different[self.order], self.buckets[self.order]
         self.docs = self.ids[np.searchsorted(self.ends, self.starts[first[self.order]], "right")]
 
     def repeated(self, earlier: np.ndarray) -> np.ndarray:
@@ -69,32 +69,19 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, block_bytes: int = BLOCK_B
     texts = blocked(docs, blocks)
 
     def list_hashes(table: pa.Table) -> pa.Table:
-        w, block = Windows(table, size, blocks), table.column("block")[0]
-        buckets, at = np.unique(w.buckets, return_index=True)
-        rows = []
-        for bucket, lo, hi in zip(buckets, at, [*at[1:], len(w.hashes)], strict=True):
-            docs = w.docs[lo:hi]
-            runs = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1])))
-            rows.append((block.as_py(), int(bucket), w.hashes[lo:hi].tobytes(), docs[runs].tobytes(),
-                         np.diff(np.append(runs, hi - lo)).astype(np.uint32).tobytes()))
-        return as_table(rows, listed)
+        w, block = Windows(table, size, blocks), table.column("block")[0].as_py()
+        return as_table([(*row, block) for row in deal(w.hashes, w.docs, blocks)], listed)
 
     def mark_earlier(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
-        docs = np.concatenate([
-            np.repeat(np.frombuffer(d, np.int64), np.frombuffer(n, np.uint32))
-            for d, n in zip(table.column("docs").to_pylist(), table.column("counts").to_pylist(), strict=True)])
-        hashes = np.concatenate(parts)
+        hashes, docs, ends = gather(table)
         order = np.argsort(hashes)
         ordered = hashes[order]
         edges = np.concatenate(([True], ordered[1:] != ordered[:-1]))
         least = np.minimum.reduceat(docs[order], np.flatnonzero(edges))
         later = np.empty(len(docs), bool)
         later[order] = docs[order] > least[np.cumsum(edges) - 1]
-        ends = np.cumsum([len(p) for p in parts])
         bits = [np.packbits(x).tobytes() for x in np.split(later, ends[:-1])]
-        bucket = table.column("bucket").to_pylist()
-        return as_table(list(zip(table.column("block").to_pylist(), bucket, bits, strict=True)), marked)
+        return as_table(list(zip(table.column("bucket").to_pylist(), bits, table.column("block").to_pylist(), strict=True)), marked)
 
     def cut(table: pa.Table, marks: pa.Table) -> pa.Table:
         w = Windows(table, size, blocks)
@@ -110,15 +97,11 @@ def remove_repeats(docs: DataFrame, size: int = SIZE, block_bytes: int = BLOCK_B
             rows.append((None if doc == NO_ID else doc, len(words), len(words) - len(left), b" ".join(left)))
         return as_table(rows, result)
 
-    listed = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("counts", pa.binary())])
-    marked = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("bits", pa.binary())])
+    listed = pa.schema([*DEALT, ("block", pa.int32())])
+    marked = pa.schema([("bucket", pa.int32()), ("bits", pa.binary()), ("block", pa.int32())])
     result = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
-    hashes = texts.groupBy("block").applyInArrow(list_hashes, "block int, bucket int, hashes binary, docs binary, counts binary")
-    marks = hashes.groupBy("bucket").applyInArrow(mark_earlier, "block int, bucket int, bits binary")
+    hashes = texts.groupBy("block").applyInArrow(list_hashes, DEALT_SQL + ", block int")
+    marks = hashes.groupBy("bucket").applyInArrow(mark_earlier, "bucket int, bits binary, block int")
     return texts.groupBy("block").cogroup(marks.groupBy("block")).applyInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept binary")
 
-
-def as_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
-    return pa.Table.from_arrays([pa.array(list(c), t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)

@@ -11,6 +11,7 @@ import math
 import uuid
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +82,40 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path under the shared folder that nothing else uses."""
     return f"{shared_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+
+
+# Hashes on their way to the task that compares them: one row for each bucket
+# of hashes, with the owner of each hash in runs.
+DEALT = [("bucket", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary()), ("counts", pa.binary())]
+DEALT_SQL = "bucket int, hashes binary, owners binary, counts binary"
+
+
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
+def deal(hashes: np.ndarray, owners: np.ndarray, buckets: int) -> list[tuple[int, bytes, bytes, bytes]]:
+    """Rows of ``DEALT`` for hashes and the ids of their owners, each bucket in the given order."""
+    bucket = bucket_of(hashes, buckets)
+    order = np.argsort(bucket, kind="stable")
+    hashes, owners, bucket = hashes[order], owners[order], bucket[order]
+    found, at = np.unique(bucket, return_index=True)
+    rows = []
+    for b, lo, hi in zip(found.tolist(), at, [*at[1:], len(hashes)], strict=True):
+        mine = owners[lo:hi]
+        runs = np.flatnonzero(np.concatenate(([True], mine[1:] != mine[:-1])))
+        rows.append((b, hashes[lo:hi].tobytes(), mine[runs].tobytes(), np.diff(np.append(runs, hi - lo)).astype(np.uint32).tobytes()))
+    return rows
+
+
+def gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and owners of all rows of a bucket, and where each row ends."""
+    hashes = [np.frombuffer(h, np.uint64) for h in table.column("hashes").to_pylist()]
+    owners = [np.repeat(np.frombuffer(o, np.int64), np.frombuffer(n, np.uint32))
+              for o, n in zip(table.column("owners").to_pylist(), table.column("counts").to_pylist(), strict=True)]
+    return np.concatenate(hashes), np.concatenate(owners), np.cumsum([len(h) for h in hashes])
+
+
+def as_table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+    return pa.Table.from_arrays([pa.array(list(c), t) for c, t in zip(columns, schema.types, strict=True)], schema=schema)
