@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from workledger.llm import byte_bpe, chat, decontamination, grammar_store, ngram_join, substring_dedup
+from workledger.llm import (
+    byte_bpe, chat, decontamination, grammar_store, ngram_join, partial_matching, personal_data, quality_model,
+    quality_rules, substring_dedup)
 from workledger.llm.texts import new_folder
 
+ACCEPTED = 0.3  # least quality score of a document worth keeping
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -72,3 +76,44 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 90 % of their 3-word runs."""
     found = ngram_join.near_copies(table(spark, root, "documents"), shingle=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def share_of_ids(parts: int) -> F.Column:
+    """A lasting random part, from 0 to parts - 1, for each doc_id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of all documents, by a model fitted to four fifths of the labelled ones."""
+    docs = table(spark, root, "documents")
+    held_out = share_of_ids(5) == 0
+    model = quality_model.train(docs, table(spark, root, "labels"), ~held_out)
+    return quality_model.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= ACCEPTED).cast("int").alias("predicted"))
+
+
+def weighed_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict of the voting quality rules on all documents."""
+    return quality_rules.judge(table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-likelihood of all documents under a model of four fifths of them."""
+    return partial_matching.score(table(spark, root, "documents"), share_of_ids(5) == 1)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in all documents."""
+    found = personal_data.find_personal_data(table(spark, root, "documents"))
+
+    def told(spans: F.Column) -> F.Column:
+        place = F.array(*map(F.lit, personal_data.KINDS))
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), F.array_position(place, s["kind"]).alias("place"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    kinds = F.transform("base", lambda s: s["kind"])
+    numbers = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *numbers, F.sha2(told(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        told(F.concat("base", "learned")).alias("spans"))
