@@ -23,6 +23,7 @@ ordered by text, and an empty table gives an empty store.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ SCHEMA = ("shard int, block int, block_start long, n_tokens long, doc_ids array<
           "first_rule long, rules binary, rule_lengths binary, symbols binary")
 
 
-def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 8, most_rounds: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32, most_rounds: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules, their expansion lengths and the remaining symbols of ``ids``.
 
     Each round replaces, together, all pairs that occur ``least`` times or
@@ -104,6 +105,26 @@ def token_range(row: dict, start: int, stop: int) -> np.ndarray:
     return expand(symbols[lo:hi + 1], row["first_rule"], rules)[start - before:stop - before]
 
 
+class Words:
+    """Encodes texts word by word and each different word once.
+
+    This suits a vocabulary whose tokens never cross a blank and that drops
+    blanks; then the ids of a text are those of its words.
+    """
+
+    def __init__(self, tokenizer, most: int = 1_000_000):
+        self.tokenizer, self.most, self.known = tokenizer, most, {}
+
+    def ids(self, text: bytes) -> np.ndarray:
+        words = text.split()
+        if new := {w for w in words if w not in self.known}:
+            if len(self.known) > self.most:  # start afresh rather than grow with the data
+                self.known, new = {}, set(words)
+            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+            self.known.update((w, e.ids) for w, e in zip(new, found, strict=True))
+        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+
+
 def write_store(docs: DataFrame, vocabulary: str, path: str, end_id: int = END, block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode every text by the vocabulary file, end each with ``end_id``, and write the store to ``path``."""
     with open(vocabulary, encoding="utf-8") as f:
@@ -129,18 +150,16 @@ def write_store(docs: DataFrame, vocabulary: str, path: str, end_id: int = END,
                 "doc_lengths": [len(x) for x in held], "first_rule": first_rule, "rules": rules.astype("<u4").tobytes(),
                 "rule_lengths": lengths.astype("<u4").tobytes(), "symbols": symbols.astype("<u4").tobytes()}], layout)
 
+        words = Words(tokenizer)
         for b in batches:
-            for at in range(0, b.num_rows, 256):
-                part = b.slice(at, 256)
-                texts = [t.decode("utf-8", "replace") for t in part.column("text").to_pylist()]
-                for doc, e in zip(part.column("doc_id").to_pylist(), tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-                    names.append(doc)
-                    held.append(np.array([*e.ids, end_id], np.uint32))
-                    size += len(held[-1])
-                    if size >= block_tokens:
-                        yield packed()
-                        block, start = block + 1, start + size
-                        names, held, size = [], [], 0
+            for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
+                names.append(doc)
+                held.append(np.append(words.ids(text), np.uint32(end_id)))
+                size += len(held[-1])
+                if size >= block_tokens:
+                    yield packed()
+                    block, start = block + 1, start + size
+                    names, held, size = [], [], 0
         if held:
             yield packed()
 
