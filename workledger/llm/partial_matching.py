@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from workledger.llm.texts import block_count, blocked, stored
 
-ORDER = 5
+ORDER = 4
 BLOCK_BYTES = 16 << 20
 BLANK, STOP = b" ", b"\n"
 # Byte values a lower-cased word can hold, and the one mark that may follow it or stand in its place.
