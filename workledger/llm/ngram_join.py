@@ -34,11 +34,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workledger.llm.components import components
+from workledger.llm.components import components, labels
 from workledger.llm.texts import (
     DEALT, DEALT_SQL, as_table, block_count, deal, documents, gather, mix, stored, window_hashes, word_hashes)
 
-CELL = 1024
+CELL = 4096
 BUCKET_BYTES = 32 << 20
 CHUNK = 2000  # documents whose equal parts are merged before the shuffle
 
@@ -123,7 +123,7 @@ def common(a: np.ndarray, b: np.ndarray) -> int:
     return int(other[0]) if len(other) else n
 
 
-def join_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
+def join_sets(sets: list[np.ndarray], before: np.ndarray, percent: int) -> np.ndarray:
     """Merge the labels of all sets that link; sets with one label need no link."""
     grams, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     order = np.empty(len(grams), np.int64)
@@ -131,7 +131,7 @@ def join_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.nd
     ranks = order[ranks]
     ranked = [np.sort(r) for r in np.split(ranks, np.cumsum([len(s) for s in sets])[:-1])]
     places = sorted(range(len(sets)), key=lambda i: ranked[i].astype(">u4").tobytes())
-    ranked, label = [ranked[i] for i in places], labels[places]
+    ranked, label = [ranked[i] for i in places], before[places]
     root, member = prefix_tree(ranked), np.zeros(len(grams), bool)
     for i, own in enumerate(ranked):
         size, todo = len(own), [(root, 0)]
@@ -231,10 +231,11 @@ def near_copies(docs: DataFrame, shingle: int, percent: int, cell: int = CELL) -
     own = F.array(F.pmod(F.xxhash64("node"), F.col("cells")).cast("int"))
     dealt = texts.withColumn("cell", F.explode(F.when(F.col("node") == F.col("head"), every).otherwise(own)))
     links = stored(link(dealt.withColumn("label", F.col("node")), shingle, percent), "links")
-    joined = components(links).withColumnRenamed("component", "label")
-
     large = texts.where("cells > 1")
-    if not large.isEmpty():
+    if large.isEmpty():  # one cell for each cluster: its links are stars
+        joined = labels(links).withColumnRenamed("component", "label")
+    else:
+        joined = components(links).withColumnRenamed("component", "label")
         links = links.unionByName(across(large, joined, shingle, percent, cell))
         joined = components(links).withColumnRenamed("component", "label")
 
@@ -267,9 +268,9 @@ def link(cells: DataFrame, shingle: int, percent: int) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
         rows = dict(zip(table.column("node").to_pylist(),
                         zip(table.column("text").to_pylist(), table.column("label").to_pylist(), strict=True), strict=True))
-        labels = np.array([label for _, label in rows.values()], np.int64)
-        after = join_sets([shingles(text, shingle) for text, _ in rows.values()], labels, percent)
-        moved = after != labels
-        return pa.table({"a": labels[moved], "b": after[moved]})
+        before = np.array([label for _, label in rows.values()], np.int64)
+        after = join_sets([shingles(text, shingle) for text, _ in rows.values()], before, percent)
+        moved = after != before
+        return pa.table({"a": before[moved], "b": after[moved]})
 
     return cells.select("cluster", "cell", "node", "label", "text").groupBy("cluster", "cell").applyInArrow(join, "a long, b long")
