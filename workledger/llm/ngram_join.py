@@ -7,8 +7,9 @@ a Jaccard similarity of ``percent`` or more. The join finds all such links:
 1. Documents with equal sets are one node, known by a 64-bit hash of its set.
 2. Sets that link differ in at most d n-grams, where d follows from their
    sizes. Every set is split by hash into more than d parts, so two such sets
-   agree in whole parts. Hashes of the parts group the nodes into clusters;
-   unrelated documents hardly ever share a part, common passages included.
+   agree in whole parts. Hashes of the parts group the nodes into clusters.
+   N-grams of common passages are counted first and left out of the parts
+   where that is safe, so that a passage doesn't tie its documents together.
 3. The texts of a cluster meet in one task, which orders their n-grams by
    frequency and stores the sets in a prefix tree. Each set walks the tree
    once: sets with a common beginning share its overlap, and a subtree is left
@@ -40,6 +41,7 @@ from workledger.llm.texts import (
 
 CELL = 4096
 BUCKET_BYTES = 32 << 20
+SLOTS = 1 << 20
 CHUNK = 2000  # documents whose equal parts are merged before the shuffle
 
 
@@ -76,25 +78,53 @@ class SizeClasses:
         return max(t - 2 * needed(t, 0, self.percent) for t in range(max(0, most - 3), most + 1))
 
 
-def part_hashes(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Hashes of which any two linked sets share one, unless they are equal."""
+def part_hashes(grams: np.ndarray, classes: SizeClasses, frequent: np.ndarray) -> np.ndarray:
+    """Hashes of which any two linked sets share one, unless they are equal.
+
+    Only the n-grams outside ``frequent`` slots are split into parts: linked
+    sets differ in no more of them than of all. Too many empty parts could hide
+    the parts that agree, so sets with few rare n-grams split all theirs too,
+    and very small sets add their first n-grams, one of which is shared.
+    """
     own, out = classes.of(len(grams)), []
-    mixed = mix(grams)
+    rare = grams[~frequent[(grams & np.uint64(len(frequent) - 1)).astype(np.int64)]]
     for k in (own - 1, own):
         if k < 1 or not (differ := classes.differ(k)):
             continue
-        spare = 1 + differ // 16
+        spare = 1 + differ // 3
         parts = differ + 1 + spare  # 1 + spare of them agree
-        part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        at = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        hashes = np.add.reduceat(mixed, at) + part[at]
-        if parts - len(at) > spare:  # all parts that agree may be empty: add the first n-grams, one of which is shared
+        for level, some in enumerate((rare, grams)):
+            part = (some >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            at = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))[:len(part)])
+            if len(at):
+                out.append(mix((np.add.reduceat(mix(some), at) + part[at]) * np.uint64(4 * k + 2 * level + 1)))
+            if parts - len(at) <= spare:
+                break
+        else:
             first = len(grams) - -(-classes.percent * len(grams) // 100) + 1
-            hashes = np.concatenate((hashes, ~grams[:first]))
-        out.append(mix(hashes * np.uint64(2 * k + 1)))
+            out.append(mix(~grams[:first] * np.uint64(2 * k + 1)))
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
+def frequent_slots(docs: DataFrame, shingle: int) -> np.ndarray:
+    """Which of ``SLOTS`` slots, by hash, hold n-grams of unusually many documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, np.int64)
+        for b in batches:
+            for text in b.column("text").to_pylist():
+                np.add.at(seen, (shingles(text, shingle) & np.uint64(SLOTS - 1)).astype(np.int64), 1)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(seen[used])], ["slot", "n"])
+
+    counts = documents(docs).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "slots")
+    usual = (counts.agg(F.sum("n")).first()[0] or 0) / SLOTS
+    out = np.zeros(SLOTS, bool)
+    out[[r[0] for r in counts.where(F.col("n") > 2 * usual + 20).select("slot").collect()]] = True
+    return out
+
+
 def prefix_tree(sets: list[np.ndarray]) -> tuple:
     """Sets in lexicographic order as a tree of their common beginnings.
 
@@ -125,6 +155,39 @@ def common(a: np.ndarray, b: np.ndarray) -> int:
 
 def join_sets(sets: list[np.ndarray], before: np.ndarray, percent: int) -> np.ndarray:
     """Merge the labels of all sets that link; sets with one label need no link."""
+    label = before.copy()
+    for group in families(sets, percent):
+        found = join_family([sets[i] for i in group], label[group], percent)
+        for old, new in set(zip(label[group].tolist(), found.tolist(), strict=True)):
+            label[label == old] = new
+    return label
+
+
+def families(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Groups of sets, outside of which no set links: linked sets share one of their rarest n-grams."""
+    _, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.lexsort((ranks, counts[ranks], owner))
+    starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])[:-1]))
+    first = np.array([len(s) - -(-percent * len(s) // 100) + 1 for s in sets])
+    keep = np.arange(len(ranks)) - starts[owner] < first[owner]
+    gram, owner = ranks[order][keep], owner[keep]
+    family, changed = np.arange(len(sets)), True
+    while changed:
+        least = np.full(len(counts), len(sets))
+        np.minimum.at(least, gram, family[owner])
+        after = family.copy()
+        np.minimum.at(after, owner, least[gram])
+        after = after[after]
+        changed = bool((after != family).any())
+        family = after
+    order = np.argsort(family, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(family[order])) + 1)
+    return [g for g in groups if len(g) > 1]
+
+
+def join_family(sets: list[np.ndarray], before: np.ndarray, percent: int) -> np.ndarray:
+    """``join_sets`` through one prefix tree."""
     grams, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     order = np.empty(len(grams), np.int64)
     order[np.lexsort((grams, -counts))] = np.arange(len(grams))  # frequent first, so that many sets begin alike
@@ -173,6 +236,7 @@ def profiles(docs: DataFrame, shingle: int) -> DataFrame:
 def candidates(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Edges (a, b) that connect all nodes which agree in a part."""
     buckets = block_count(docs, BUCKET_BYTES)
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs, shingle))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = SizeClasses(percent)
@@ -181,7 +245,7 @@ def candidates(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 sets = {}
                 for text in b.column("text").slice(lo, CHUNK).to_pylist():
                     if len(grams := shingles(text, shingle)) and (node := name_of(grams)) not in sets:
-                        sets[node] = part_hashes(grams, classes)
+                        sets[node] = part_hashes(grams, classes, frequent.value)
                 if not sets:
                     continue
                 hashes = np.concatenate(list(sets.values()))
