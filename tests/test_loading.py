@@ -58,7 +58,17 @@ def test_nightly_ingest_accounts_for_every_new_row(spark, sf001):
     new_collabs = con.sql("SELECT count(*) FROM collaborations WHERE entered_at >= "
                           "TIMESTAMPTZ '2026-01-01 00:00:00+00'").fetchall()[0][0]
     assert by_step["collaborations"] == new_collabs
-    assert by_step["tasks"] >= new_tasks
+    assert by_step["tasks"] == new_tasks
+
+
+def test_nightly_ingest_keeps_rows_of_new_tasks_and_unique_ids(spark, sf001):
+    loading.nightly_ingest(spark, sf001)
+    store = job_store(spark, sf001, "nightly_ingest")
+    aside = store.read("collaborations_quarantine").where(F.array_contains("violations", "foreign_key:task_id"))
+    stored = spark.read.parquet(f"{sf001}/tasks.parquet").select(F.col("id").alias("task_id"))
+    assert aside.join(stored, "task_id").count() == 0
+    repeated = store.read("tasks").groupBy("id").count().where("count > 1").select("id")
+    assert repeated.join(stored.groupBy(F.col("task_id").alias("id")).count().where("count = 1"), "id").count() == 0
 
 
 def test_publish_version_lists_one_version(spark, sf001):

@@ -44,9 +44,9 @@ def _same_rows(df, expected):
 
 def test_collaborations_stream_matches_rules_in_any_split(spark, odd):
     folder = split_copy(odd, "collaborations", 3)
-    result = streams.stream_collaborations(spark, folder)
+    result = streams.stream_collaborations(spark, folder, files_per_batch=1)
     _same_rows(result, brute.ingest_collaborations(odd, all_new=True))
-    again = streams.stream_collaborations(spark, folder)
+    again = streams.stream_collaborations(spark, folder, files_per_batch=1)
     _same_rows(again, brute.ingest_collaborations(odd, all_new=True))
 
 
@@ -54,13 +54,13 @@ def test_collaborations_stream_matches_rules_in_any_split(spark, odd):
                                  "stream_contact_updates", "stream_module_retirements"])
 def test_log_streams_match_sql_in_any_split(spark, sf001, job):
     folder = split_copy(sf001, "change_requests", 4)
-    df = getattr(streams, job)(spark, folder)
+    df = getattr(streams, job)(spark, folder, files_per_batch=1)
     assert_same(df, duck(sf001), statements()[job])
 
 
 def test_task_stream_judges_every_task(spark, sf001):
     folder = split_copy(sf001, "tasks", 3)
-    df = streams.stream_tasks(spark, folder)
+    df = streams.stream_tasks(spark, folder, files_per_batch=1)
     kinds = Counter(r.kind for r in df.collect())
     n_tasks = pq.read_metadata(os.path.join(sf001, "tasks.parquet")).num_rows
     assert kinds["task"] == n_tasks
@@ -70,3 +70,14 @@ def test_task_stream_judges_every_task(spark, sf001):
     spawned = [r.id for r in published.where(F.col("start_date").isNull()
                                               & (F.col("id") > max(top))).collect()]
     assert len(spawned) == kinds["integration"] + kinds["unit"] == len(set(spawned))
+
+
+@pytest.mark.parametrize("job", ["stream_rate_updates", "stream_contact_updates"])
+def test_log_streams_read_a_folder_of_part_files(spark, sf001, job):
+    files = split_copy(sf001, "change_requests", 3)
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    for name in TABLES:
+        if name != "change_requests":
+            os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    spark.read.parquet(f"{files}/change_requests_*.parquet").write.parquet(f"{folder}/change_requests.parquet")
+    assert_same(getattr(streams, job)(spark, folder), duck(sf001), statements()[job])

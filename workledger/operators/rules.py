@@ -385,7 +385,8 @@ def ingest_tasks(t: Tables, existing: DataFrame, new: DataFrame, on_error: str =
 
     Tests: 'missing module', 'missing type', 'end before start'. Accepted
     tasks default ``active`` to true, spawn testing tasks when they are
-    programming tasks, and extend their modules' deadlines.
+    programming tasks, and extend their modules' deadlines. Spawned ids
+    continue after the highest id in ``t["tasks"]`` and ``new``.
     ``on_error="raise"`` fails the whole batch on any rejected task.
     """
     modules = t["modules"].select(F.col("id").alias("module_id"), F.lit(True).alias("__m"))
@@ -402,7 +403,8 @@ def ingest_tasks(t: Tables, existing: DataFrame, new: DataFrame, on_error: str =
                                       .otherwise(F.col("active"))))
     split_rejects(judged, "reason", on_error)
     accepted = judged.where(ok).select(*existing.columns)
-    spawned = spawn_testing_tasks(t, accepted)
+    taken = t["tasks"].select("id").unionByName(new.select("id"))
+    spawned = spawn_testing_tasks({**t, "tasks": taken}, accepted)
     deadlines = extend_module_deadlines(t["modules"], accepted)
     result = (judged.select("id", F.lit(None).cast("bigint").alias("parent_id"), "module_id",
                             "type_id", "start_date", "end_date", "active", ok.alias("accepted"),

@@ -20,11 +20,15 @@ from workledger.sources.loans import load_loans as loans_loader
 LOAD_REPORT = "load_report"
 
 
-def split_valid(t: dict[str, DataFrame], names) -> tuple[dict, dict, list]:
-    """Annotate each table with its violations; return kept, quarantined, persisted."""
+def split_valid(t: dict[str, DataFrame], names, parents: dict[str, DataFrame] | None = None
+                ) -> tuple[dict, dict, list]:
+    """Annotate each table with its violations; return kept, quarantined, persisted.
+
+    References are judged against ``parents`` where given, else against ``t``.
+    """
     kept, quarantined, held = {}, {}, []
     for name in names:
-        annotated = quality.annotate(t, name, AS_OF).persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = quality.annotate({**(parents or t), name: t[name]}, name, AS_OF).persist(StorageLevel.MEMORY_AND_DISK)
         held.append((name, annotated))
         kept[name] = annotated.where(F.size("violations") == 0).drop("violations")
         quarantined[f"{name}_quarantine"] = (annotated.where(F.size("violations") > 0)
@@ -74,7 +78,8 @@ def nightly_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Validate the tables, ingest new tasks, then new collaborations, publish once.
 
     Rows entered before the cut-over are the existing state and are
-    validated; new tasks are judged against the validated tables, and new
+    validated, their references against old and new rows together, since a
+    task may be recorded after its collaborations; new tasks are judged against the validated tables, and new
     collaborations against the tasks as updated by that first step.
     Returns one row per step and verdict with its number of rows.
     """
@@ -85,15 +90,16 @@ def nightly_ingest(spark: SparkSession, root: str) -> DataFrame:
     new_collabs = rows_entered_from(t["collaborations"], NEW_ROWS_FROM)
     state = dict(t)
     state["tasks"], state["collaborations"] = existing_tasks, existing_collabs
-    kept, quarantined, held = split_valid(state, PROJECT_TABLES)
+    kept, quarantined, held = split_valid(state, PROJECT_TABLES, parents=t)
     try:
-        task_change = rules.ingest_tasks(kept, kept["tasks"], new_tasks)
+        task_change = rules.ingest_tasks({**kept, "tasks": t["tasks"]}, kept["tasks"], new_tasks)
         after_tasks = dict(kept)
         after_tasks.update(task_change.tables)
         collab_change = rules.ingest_collaborations(after_tasks, kept["collaborations"], new_collabs)
         summary = (
-            task_change.result.groupBy("accepted", "reason").count()
-            .withColumn("step", F.lit("tasks"))
+            task_change.result
+            .groupBy(F.when(F.col("parent_id").isNull(), "tasks").otherwise("spawned tasks").alias("step"),
+                     "accepted", "reason").count()
             .unionByName(collab_change.result.groupBy("accepted", "reason").count()
                          .withColumn("step", F.lit("collaborations")))
             .select("step", "accepted", "reason", F.col("count").alias("rows")))

@@ -27,7 +27,8 @@ def _result(store: Store, name: str) -> DataFrame:
     return store.read(name)
 
 
-def stream_collaborations(spark: SparkSession, root: str) -> DataFrame:
+def stream_collaborations(spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Collaboration insert rules over the collaborations table read as a stream.
 
     Starts with no accepted rows; every received row is judged against the
@@ -53,11 +54,12 @@ def stream_collaborations(spark: SparkSession, root: str) -> DataFrame:
                 "collaborations_quarantine": verdicts.where(~F.col("accepted")),
                 "verdicts": verdicts}
 
-    run_stream(spark, root, "collaborations", store, compute)
+    run_stream(spark, root, "collaborations", store, compute, files_per_batch=files_per_batch)
     return _result(store, "verdicts")
 
 
-def stream_tasks(spark: SparkSession, root: str) -> DataFrame:
+def stream_tasks(spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Task insert rules over the tasks table read as a stream.
 
     Every stored task is judged as new when it arrives; tasks are judged
@@ -98,7 +100,7 @@ def stream_tasks(spark: SparkSession, root: str) -> DataFrame:
         return {"tasks": accepted, "modules": modules, "module_latest": latest,
                 "tasks_quarantine": rejected, "verdicts": verdicts}
 
-    run_stream(spark, root, "tasks", store, compute)
+    run_stream(spark, root, "tasks", store, compute, files_per_batch=files_per_batch)
     return _result(store, "verdicts")
 
 
@@ -114,7 +116,8 @@ def _log_store(spark: SparkSession, root: str, job: str) -> Store:
     return _stream_store(spark, root, job)
 
 
-def stream_rate_updates(spark: SparkSession, root: str) -> DataFrame:
+def stream_rate_updates(spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Rate changes from the change-request log read as a stream, with history."""
     static = load(spark, root, "task_types")
     store = _log_store(spark, root, "stream_rate_updates")
@@ -123,7 +126,7 @@ def stream_rate_updates(spark: SparkSession, root: str) -> DataFrame:
         change = ops.rate_history(static["task_types"], everything)
         return dict(change.tables)
 
-    run_stream(spark, root, "change_requests", store, compute,
+    run_stream(spark, root, "change_requests", store, compute, files_per_batch=files_per_batch,
                keep=lambda b: b.where(F.col("action") == "set_rate"))
     return _result(store, "rate_history")
 
@@ -134,7 +137,8 @@ def _previous(store: Store, previous, name: str) -> DataFrame | None:
     return store.read(name, previous)
 
 
-def stream_contact_updates(spark: SparkSession, root: str) -> DataFrame:
+def stream_contact_updates(spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Client contact changes from the change-request log read as a stream.
 
     The state is the latest valid request per (client, contact type); each
@@ -163,12 +167,13 @@ def stream_contact_updates(spark: SparkSession, root: str) -> DataFrame:
         return {"contact_state": latest, "client_accounts": change.tables["client_accounts"],
                 "change_requests_quarantine": bad}
 
-    run_stream(spark, root, "change_requests", store, compute,
+    run_stream(spark, root, "change_requests", store, compute, files_per_batch=files_per_batch,
                keep=lambda b: b.where(F.col("action") == "set_contact"))
     return _result(store, "client_accounts")
 
 
-def stream_task_deletes(spark: SparkSession, root: str) -> DataFrame:
+def stream_task_deletes(spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Two-stage task deletes from the change-request log read as a stream.
 
     Outcomes of one task depend only on the requests for that task, so a
@@ -193,12 +198,13 @@ def stream_task_deletes(spark: SparkSession, root: str) -> DataFrame:
         return {"tasks": change.tables["tasks"], "outcomes": outcomes,
                 "change_requests_quarantine": change.rejected["change_requests"]}
 
-    run_stream(spark, root, "change_requests", store, compute,
+    run_stream(spark, root, "change_requests", store, compute, files_per_batch=files_per_batch,
                keep=lambda b: b.where(F.col("action") == "delete_task"))
     return _result(store, "outcomes")
 
 
-def stream_module_retirements(spark: SparkSession, root: str) -> DataFrame:
+def stream_module_retirements(spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Retire- and delete-module requests read as a stream; each judged on its own date.
 
     The state is the earliest delete and retire request per module; a
@@ -223,12 +229,13 @@ def stream_module_retirements(spark: SparkSession, root: str) -> DataFrame:
         return {**nxt, "module_state": per_module, "change_requests_quarantine": rejected,
                 "flags": flags}
 
-    run_stream(spark, root, "change_requests", store, compute,
+    run_stream(spark, root, "change_requests", store, compute, files_per_batch=files_per_batch,
                keep=lambda b: b.where(F.col("action").isin("retire_module", "delete_module")))
     return _result(store, "flags")
 
 
-def stream_change_requests(spark: SparkSession, root: str) -> DataFrame:
+def stream_change_requests(spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Every action of the change-request log read as a stream, replayed in order."""
     from workledger.plans.loading import replay_log
 
@@ -241,5 +248,5 @@ def stream_change_requests(spark: SparkSession, root: str) -> DataFrame:
         return {**change.tables, "outcomes": change.result,
                 "change_requests_quarantine": change.rejected["change_requests"]}
 
-    run_stream(spark, root, "change_requests", store, compute)
+    run_stream(spark, root, "change_requests", store, compute, files_per_batch=files_per_batch)
     return _result(store, "outcomes")

@@ -49,24 +49,26 @@ def make_handler(store: Store, spec_name: str, compute: Compute,
 
 def run_stream(spark: SparkSession, source_dir: str, table: str, store: Store, compute: Compute,
                keep: Callable[[DataFrame], DataFrame] | None = None,
-               files_per_batch: int = 1, timeout_s: int = 3600) -> Store:
-    """Stream ``table`` files from ``source_dir`` through ``compute`` until caught up."""
+               files_per_batch: int | None = None) -> Store:
+    """Stream ``table`` from ``source_dir`` through ``compute`` until caught up.
+
+    The table is one Parquet file, several files that begin with its name, or
+    a folder of part files. ``files_per_batch`` limits a micro-batch; by
+    default one takes all files that are there.
+    """
     spec = SPECS[table]
     stream = (spark.readStream.schema(spec.schema)
-              .option("pathGlobFilter", f"{table}*.parquet")
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("recursiveFileLookup", "true")
-              .parquet(source_dir))
+              .option("recursiveFileLookup", "true"))
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    stream = stream.parquet(f"{source_dir}/{table}*.parquet")
     stream = stream.select([F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
     query = (stream.writeStream
              .foreachBatch(make_handler(store, table, compute, keep))
              .option("checkpointLocation", f"{store.root}/_stream_checkpoint")
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream over {table} did not catch up in {timeout_s}s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return store
