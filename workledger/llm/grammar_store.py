@@ -23,7 +23,6 @@ ordered by text, and an empty table gives an empty store.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +57,15 @@ def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32, most_rounds
         if not frequent.any():
             break
         pairs, counts = ordered[edges[frequent]], counts[frequent]
-        slot = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-        weight = np.where(pairs[slot] == keys, counts[slot] * (len(pairs) + 1) + slot, 0)
+        hashed = np.zeros(1 << 20, bool)  # most pairs aren't frequent, and a look at their hash shows it
+        hashed[pair_hash(pairs)] = True
+        maybe = np.flatnonzero(hashed[pair_hash(keys)])
+        slot = np.minimum(np.searchsorted(pairs, keys[maybe]), len(pairs) - 1)
+        weight = np.zeros(len(keys), np.int64)
+        weight[maybe] = np.where(pairs[slot] == keys[maybe], counts[slot] * len(pairs) + slot, 0)
         padded = np.concatenate(([0], weight, [0]))
         at = np.flatnonzero((weight > 0) & (weight > padded[:-2]) & (weight >= padded[2:]))
-        used, rule = np.unique(slot[at], return_inverse=True)
+        used, rule = np.unique(weight[at] % len(pairs), return_inverse=True)
         new = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         rules.append(new)
         lengths = np.append(lengths, expansion(new, first_rule, lengths).sum(1)).astype(np.uint32)
@@ -73,6 +76,11 @@ def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32, most_rounds
     return np.concatenate(rules), lengths, seq.astype(np.uint32)
 
 
+def pair_hash(keys: np.ndarray) -> np.ndarray:
+    """20 bits of each 64-bit key."""
+    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
 def expansion(symbols: np.ndarray, first_rule: int, rule_lengths: np.ndarray) -> np.ndarray:
     """How many ids each symbol stands for."""
     out = np.ones(symbols.shape, np.int64)
@@ -109,20 +117,36 @@ class Words:
     """Encodes texts word by word and each different word once.
 
     This suits a vocabulary whose tokens never cross a blank and that drops
-    blanks; then the ids of a text are those of its words.
+    blanks; then the ids of a text are those of its words. New words are
+    encoded together, with a NUL between them whose id marks the borders.
     """
 
     def __init__(self, tokenizer, most: int = 1_000_000):
         self.tokenizer, self.most, self.known = tokenizer, most, {}
-
-    def ids(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        if new := {w for w in words if w not in self.known}:
-            if len(self.known) > self.most:  # start afresh rather than grow with the data
-                self.known, new = {}, set(words)
-            found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, e.ids) for w, e in zip(new, found, strict=True))
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.uint32)
+        self.border = self.encode("\0")
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Store the ids of new words."""
+        together = [w for w in words if b"\0" not in w] if len(self.border) == 1 else []
+        if together:
+            ids = self.encode(" \0 ".join(w.decode("utf-8", "replace") for w in together))
+            ends = [*(4 * np.flatnonzero(ids == self.border[0])).tolist(), 4 * len(ids)]
+            packed = ids.tobytes()
+            self.known.update((w, packed[s:e]) for w, s, e in zip(together, [0, *(e + 4 for e in ends)], ends))
+        for w in words:
+            if w not in self.known:
+                self.known[w] = self.encode(w.decode("utf-8", "replace")).tobytes()
+
+    def ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """Ids of each text."""
+        if len(self.known) > self.most:  # start afresh rather than grow with the data
+            self.known = {}
+        self.learn(list({w for text in texts for w in text.split() if w not in self.known}))
+        for text in texts:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), np.uint32)
 
 
 def write_store(docs: DataFrame, vocabulary: str, path: str, end_id: int = END, block_tokens: int = BLOCK_TOKENS) -> None:
@@ -152,9 +176,9 @@ def write_store(docs: DataFrame, vocabulary: str, path: str, end_id: int = END,
 
         words = Words(tokenizer)
         for b in batches:
-            for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist(), strict=True):
+            for doc, ids in zip(b.column("doc_id").to_pylist(), words.ids(b.column("text").to_pylist()), strict=True):
                 names.append(doc)
-                held.append(np.append(words.ids(text), np.uint32(end_id)))
+                held.append(np.append(ids, np.uint32(end_id)))
                 size += len(held[-1])
                 if size >= block_tokens:
                     yield packed()
