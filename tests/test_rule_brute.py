@@ -36,31 +36,16 @@ def test_ingest_tasks(spark, request, folder):
     _same(rules.ingest_tasks(spark, root), brute.ingest_tasks(root))
 
 
-@pytest.mark.parametrize("prefix", [1, 3])
+@pytest.mark.parametrize("limit", [1, 2])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_ingest_with_short_fold_prefix(spark, request, folder, prefix):
-    """Force the prefix-and-join path: months longer than the prefix are decided by joins."""
+def test_ingest_with_small_quota(spark, request, folder, limit):
+    """Months fill up, so rows are rejected for each of the three reasons."""
     from workledger.operators import rules as ops_rules
     from workledger.plans.common import load
-    from workledger.plans.rules import COLLAB_TABLES, _split
+    from workledger.plans.rules import COLLAB_TABLES
 
     root = request.getfixturevalue(folder)
     t = load(spark, root, *COLLAB_TABLES)
-    existing, new = _split(t["collaborations"])
-    change = ops_rules.ingest_collaborations(t, existing, new, fold_prefix=prefix)
-    _same(change.result, brute.ingest_collaborations(root))
-
-
-@pytest.mark.parametrize("prefix", [1, 2])
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_overlaps_with_short_fold_prefix(spark, request, folder, prefix):
-    """Force the day-prefix path: rows beyond the prefix are rejected by a join."""
-    from workledger.operators import rules as ops_rules
-    from workledger.plans.common import load
-    from workledger.plans.rules import _split
-
-    root = request.getfixturevalue(folder)
-    t = load(spark, root, "collaborations", "tasks")
-    existing, new = _split(t["collaborations"])
-    _same(ops_rules.reject_overlaps(t, existing, new, fold_prefix=prefix),
-          brute.reject_overlaps(root))
+    everything = t["collaborations"]
+    change = ops_rules.ingest_collaborations(t, everything.where("false"), everything, limit=limit)
+    _same(change.result, brute.ingest_collaborations(root, all_new=True, limit=limit))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workledger.functions import fold_key, round_money
@@ -125,20 +125,42 @@ def _mark_overlaps(t: Tables, rows: DataFrame, existing: DataFrame) -> DataFrame
     return overlaps_existing(q, _existing_intervals(t, existing), "over_existing").drop("s", "e")
 
 
-def reject_overlaps(t: Tables, existing: DataFrame, new: DataFrame, fold_prefix: int = 64
-                    ) -> DataFrame:
+def split_by_span(rows: DataFrame, order: list[str], open_rows: int | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Rows that the overlap rule could accept, and rows that it can't.
+
+    Of a collaborator's rows that start on one day, a row can only be accepted
+    when it ends before every earlier one: whatever blocked the earlier, shorter
+    row blocks the longer one too. That leaves at most one row per start and
+    end day, so their number is bounded by the calendar. Rows without an end
+    date or with one before the start don't block each other this way. All of
+    them may be accepted, or only the first ``open_rows`` of each start and end
+    day when a quota of that size holds.
+    """
+    key = "collaborator_id"
+    days = F.coalesce(F.datediff("end_date", "start_date"), F.lit(-(1 << 30)))
+    ranked = materialize(ordered_index(rows.withColumn("__days", days), [key, "start_date", "__days"],
+                                       order, F.to_date("entered_at"), "__k"))
+    is_open = F.col("__days") < 0
+    in_quota = F.lit(True) if open_rows is None else F.col("__k") < open_rows
+    at = F.struct("entered_at", "task_id")
+    shorter = (Window.partitionBy(key, "start_date").orderBy("__days")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    firsts = ranked.where(~is_open & (F.col("__k") == 0)).withColumn("__before", F.min(at).over(shorter))
+    ends_first = F.col("__before").isNull() | (at < F.col("__before"))
+    able = firsts.where(ends_first).drop("__before").unionByName(ranked.where(is_open & in_quota))
+    unable = firsts.where(~ends_first).drop("__before").unionByName(
+        ranked.where(F.when(is_open, ~in_quota).otherwise(F.col("__k") > 0)))
+    return able.drop("__days", "__k"), unable.drop("__days", "__k")
+
+
+def reject_overlaps(t: Tables, existing: DataFrame, new: DataFrame) -> DataFrame:
     """Reject a new row whose task dates overlap an existing or earlier accepted row.
 
     Existing rows are never rejected and inactive ones count. Rows without
     an interval are accepted; rows overlapping an existing row are rejected
-    without entering the in-order fold. Accepted intervals of one
-    collaborator never overlap, so a calendar day is held by at most one of
-    them: only the first ``fold_prefix`` rows starting on each
-    (collaborator, day) are folded, and when every such day is already held
-    by an interval accepted before its first remaining row, those rows
-    overlap it and are rejected by a join. Otherwise the prefix grows
-    fourfold and the fold runs again. Rows whose end precedes their start
-    (rare) always go through the fold.
+    without entering the in-order fold, and so are those that
+    ``split_by_span`` rules out.
     """
     key = "collaborator_id"
     rows = _interval_rows(t, new.select("task_id", key, "entered_at"))
@@ -146,40 +168,18 @@ def reject_overlaps(t: Tables, existing: DataFrame, new: DataFrame, fold_prefix:
     free = rows.where(~has_interval).withColumn("reason", F.lit(None).cast("string"))
     rows = _mark_overlaps(t, rows.where(has_interval), existing).withColumn(
         "existing_count", F.lit(0).cast("bigint"))
-    over = rows.where(F.col("over_existing")).withColumn("reason", F.lit("overlap"))
-    candidates = rows.where(~F.col("over_existing"))
-    inverted = candidates.where(F.col("start_date") > F.col("end_date"))
-    proper = materialize(ordered_index(
-        candidates.where(F.col("start_date") <= F.col("end_date")), [key, "start_date"],
-        admission.ORDER, F.to_date("entered_at"), "__k"))
-    order = F.struct(F.col("entered_at"), F.col("task_id"))
-    prefix = fold_prefix
-    while True:
-        fold_in = proper.where(F.col("__k") < prefix).drop("__k").unionByName(inverted)
-        judged = materialize(admission.fold(fold_in, MONTHLY_LIMIT, use_dup=False,
-                                            use_quota=False, use_overlap=True))
-        held = (judged.where(F.col("reason").isNull() & (F.col("start_date") <= F.col("end_date")))
-                .select(key, F.explode(F.sequence("start_date", "end_date")).alias("day"),
-                        order.alias("__held_at")))
-        waiting = (proper.where(F.col("__k") >= prefix)
-                   .groupBy(key, F.col("start_date").alias("day"))
-                   .agg(F.min(order).alias("__first")))
-        covered = (waiting.join(held, [key, "day"])
-                   .where(F.col("__held_at") < F.col("__first")).select(key, "day"))
-        if waiting.join(covered, [key, "day"], "left_anti").isEmpty():
-            break
-        prefix *= 4
-    rest = proper.where(F.col("__k") >= prefix).withColumn("reason", F.lit("overlap"))
+    able, unable = split_by_span(rows.where(~F.col("over_existing")), admission.ORDER)
+    judged = admission.fold(able, MONTHLY_LIMIT, use_dup=False, use_quota=False, use_overlap=True)
+    over = rows.where(F.col("over_existing")).unionByName(unable).withColumn("reason", F.lit("overlap"))
     cols = ["task_id", key, "entered_at", "reason"]
-    out = (judged.select(*cols).unionByName(rest.select(*cols)).unionByName(over.select(*cols))
-           .unionByName(free.select(*cols)))
+    out = judged.select(*cols).unionByName(over.select(*cols)).unionByName(free.select(*cols))
     return out.select("task_id", key, "entered_at", F.col("reason").isNull().alias("accepted"),
                       "reason")
 
 
 def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
                           limit: int = MONTHLY_LIMIT, markup: Decimal = MARKUP,
-                          on_error: str = "quarantine", fold_prefix: int = 64) -> Change:
+                          on_error: str = "quarantine") -> Change:
     """Full effect of inserting new collaborations.
 
     Tests, first failing one wins: 'missing task', 'missing collaborator',
@@ -188,8 +188,6 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
     rows take the priced rate and default ``active`` to true; rejected
     rows keep what they came with. ``on_error="raise"`` fails the whole
     batch when any row is rejected instead of setting it aside.
-    ``fold_prefix`` is the first number of rows per (collaborator, month)
-    given to the in-order fold (see ``admit_by_month_prefix``).
     """
     existing_keys = (existing.select("task_id", "collaborator_id").distinct()
                      .withColumn("__dup_existing", F.lit(True)))
@@ -221,7 +219,7 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
     dated = (dated.withColumn("__month", admission.month_number("start_date"))
              .join(counts, ["collaborator_id", "__month"], "left").drop("__month")
              .withColumn("existing_count", F.coalesce(F.col("existing_count"), F.lit(0)).cast("bigint")))
-    judged = admit_by_month_prefix(dated, limit, fold_prefix)
+    judged = admit_in_order(dated, limit)
 
     cols = ["task_id", "collaborator_id", "entered_at", "hours", "hourly_rate", "priced_rate",
             "active", "reason"]
@@ -241,68 +239,36 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
                   {"collaborations": rejected}, result)
 
 
-def admit_by_month_prefix(dated: DataFrame, limit: int, first_prefix: int = 64) -> DataFrame:
-    """Quota, overlap and duplicate-key verdicts for dated candidates, in judging order.
-
-    At most ``limit`` rows of a (collaborator, month) are ever accepted, so
-    only a prefix of each month's rows has to go through the sequential
-    fold:
+def admit_in_order(dated: DataFrame, limit: int) -> DataFrame:
+    """Duplicate-key, quota and overlap verdicts for dated candidates, in judging order.
 
-    * a row overlapping an existing row is rejected whatever happens and
-      changes nothing; its reason ('monthly quota' or 'overlap') follows
-      from the existing count plus the accepted rows of its month judged
-      before it (at most ``limit`` of them);
-    * of the other rows, the first K per (collaborator, month) are folded.
-      When every month that has rows beyond its prefix is full after the
-      fold, those rows come after the month filled up, so each is a
-      'duplicate key' (its key was accepted) or a 'monthly quota' reject,
-      and no later verdict can differ from the full fold. Otherwise K grows
-      fourfold and the fold runs again.
-
-    A hot collaborator therefore folds at most K rows per calendar month;
-    everything else is joins and small aggregations.
+    Only rows that could be accepted go through the sequential fold: the first
+    row of a key that overlaps no existing row and that ``split_by_span`` lets
+    through. All others are rejected whatever happens and change nothing. Their
+    reason follows from the accepted rows: 'duplicate key' when their key was
+    accepted, 'monthly quota' when their month was full by then, else
+    'overlap'.
     """
-    key = "collaborator_id"
-    dated = dated.withColumn("__month", admission.month_number("start_date"))
-    over = dated.where(F.col("over_existing"))
-    free = ordered_index(dated.where(~F.col("over_existing")), [key, "__month"],
-                         admission.ORDER + admission.TIE_BREAK, F.to_date("entered_at"), "__k")
-    free = materialize(free)
-    prefix = first_prefix
-    while True:
-        judged = materialize(
-            admission.fold(free.where(F.col("__k") < prefix).drop("__k", "__month"), limit,
-                           use_dup=True, use_quota=True, use_overlap=True)
+    key, order = "collaborator_id", admission.ORDER + admission.TIE_BREAK
+    free = materialize(ordered_index(dated.where(~F.col("over_existing")), ["task_id", key], order,
+                                     F.to_date("entered_at"), "__copy"))
+    able, unable = split_by_span(free.where(F.col("__copy") == 0).drop("__copy"), order, limit)
+    judged = materialize(admission.fold(able, limit, use_dup=True, use_quota=True, use_overlap=True))
+    rest = (unable.unionByName(free.where(F.col("__copy") > 0).drop("__copy"))
+            .unionByName(dated.where(F.col("over_existing")))
             .withColumn("__month", admission.month_number("start_date")))
-        accepted = judged.where(F.col("reason").isNull())
-        filled = (free.groupBy(key, "__month")
-                  .agg(F.max("__k").alias("__last"), F.first("existing_count").alias("__e"))
-                  .join(accepted.groupBy(key, "__month").agg(F.count(F.lit(1)).alias("__a")),
-                        [key, "__month"], "left")
-                  .withColumn("__full", F.col("__e") + F.coalesce(F.col("__a"), F.lit(0)) >= limit))
-        open_months = filled.where((F.col("__last") >= prefix) & ~F.col("__full"))
-        if open_months.isEmpty():
-            break
-        prefix *= 4
-    taken = accepted.select("task_id", key).distinct().withColumn("__taken", F.lit(True))
-    rest = (free.where(F.col("__k") >= prefix).join(taken, ["task_id", key], "left")
-            .withColumn("reason", F.when(F.col("__taken"), F.lit("duplicate key"))
-                        .otherwise(F.lit("monthly quota")))
-            .drop("__taken", "__k"))
-    before = (over.select(key, "__month", "task_id", "entered_at").distinct()
-              .join(accepted.select(key, "__month", F.col("task_id").alias("__a_task"),
-                                    F.col("entered_at").alias("__a_at")), [key, "__month"])
-              .where(F.struct(F.col("__a_at"), F.col("__a_task"))
-                     < F.struct(F.col("entered_at"), F.col("task_id")))
-              .groupBy(key, "__month", "task_id", "entered_at")
-              .agg(F.count(F.lit(1)).alias("__earlier")))
-    over = (over.join(before, [key, "__month", "task_id", "entered_at"], "left")
-            .withColumn("reason", F.when(
-                F.col("existing_count") + F.coalesce(F.col("__earlier"), F.lit(0)) >= limit,
-                F.lit("monthly quota")).otherwise(F.lit("overlap")))
-            .drop("__earlier"))
-    cols = judged.drop("__month").columns
-    return judged.select(*cols).unionByName(rest.select(*cols)).unionByName(over.select(*cols))
+
+    accepted = judged.where(F.col("reason").isNull())
+    taken = accepted.select("task_id", key).withColumn("__taken", F.lit(True))
+    at = F.struct("entered_at", "task_id")
+    months = (accepted.groupBy(key, admission.month_number("start_date").alias("__month"))
+              .agg(F.collect_list(at).alias("__accepted")))  # at most ``limit``
+    earlier = F.size(F.filter(F.col("__accepted"), lambda a: a < at))
+    full = F.col("existing_count") + F.when(F.col("__accepted").isNull(), 0).otherwise(earlier) >= limit
+    rest = (rest.join(taken, ["task_id", key], "left").join(months, [key, "__month"], "left")
+            .withColumn("reason", _first((F.col("__taken").isNotNull(), "duplicate key"),
+                                         (full, "monthly quota"), (F.lit(True), "overlap"))))
+    return judged.unionByName(rest.select(*judged.columns))
 
 
 def testing_types(t: Tables) -> DataFrame:
