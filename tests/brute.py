@@ -176,6 +176,44 @@ def ingest_tasks(root: str):
     return out
 
 
+def replay_requests(root: str) -> dict[int, str]:
+    """Outcome of each request of the change log, applied one at a time."""
+    ids = {t: set(read(root, t).id) for t in ("client_accounts", "task_types", "modules")}
+    tasks = {r.id: [r.module_id, _none(r.start_date), _none(r.end_date), _none(r.active) is not False]
+             for r in read(root, "tasks").itertuples()}
+    referenced = set(read(root, "collaborations").task_id)
+    out = {}
+    for r in read(root, "change_requests").sort_values(["requested_at", "request_id"]).itertuples():
+        target, result = _none(r.target_id), "none"
+        if r.action == "set_contact":
+            result = "rejected" if r.contact_type not in (1, 2, 3) else (
+                "applied" if target in ids["client_accounts"] else "none")
+        elif r.action == "set_rate":
+            result = "applied" if target in ids["task_types"] else "none"
+        elif r.action == "retire_module" and (target is None or target <= 0):
+            result = "rejected"
+        elif r.action in ("retire_module", "delete_module"):
+            result = "applied" if target in ids["modules"] else "none"
+            day = pd.Timestamp(r.requested_at).date()
+            for task in tasks.values():
+                if task[0] == target and (r.action == "delete_module" or any(
+                        d is not None and pd.Timestamp(d).date() > day for d in task[1:3])):
+                    task[3] = False
+        elif r.action == "delete_task":
+            if target in tasks:
+                if tasks[target][3]:
+                    tasks[target][3], result = False, "deactivated"
+                elif target in referenced:
+                    result = "rejected"
+                else:
+                    del tasks[target]
+                    result = "removed"
+        else:
+            result = "rejected"
+        out[r.request_id] = result
+    return out
+
+
 def normalize(rows):
     out = []
     for r in rows:

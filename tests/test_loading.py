@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute
 from tests.compare import assert_same
 from tests.conftest import duck
 from workledger.operators import quality
@@ -45,6 +46,7 @@ def test_replay_gives_one_outcome_per_request(spark, sf001):
         "SELECT count(*) FROM change_requests WHERE action NOT IN "
         "('set_contact','set_rate','retire_module','delete_module','delete_task')").fetchall()[0][0]
     assert unknown == expected
+    assert {r.request_id: r.outcome for r in out.collect()} == brute.replay_requests(sf001)
 
 
 def test_nightly_ingest_accounts_for_every_new_row(spark, sf001):

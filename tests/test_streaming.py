@@ -58,6 +58,12 @@ def test_log_streams_match_sql_in_any_split(spark, sf001, job):
     assert_same(df, duck(sf001), statements()[job])
 
 
+def test_request_stream_gives_the_outcomes_of_a_replay(spark, sf001):
+    folder = split_copy(sf001, "change_requests", 2)
+    out = streams.stream_change_requests(spark, folder, files_per_batch=1)
+    assert {r.request_id: r.outcome for r in out.collect()} == brute.replay_requests(sf001)
+
+
 def test_task_stream_judges_every_task(spark, sf001):
     folder = split_copy(sf001, "tasks", 3)
     df = streams.stream_tasks(spark, folder, files_per_batch=1)

@@ -17,6 +17,7 @@ aggregations and per-key positions instead of a row-by-row loop:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ Tables = dict[str, DataFrame]
 # Contact type codes of set_contact requests and the column each one sets.
 CONTACT_COLUMNS = {1: "email", 2: "phone", 3: "mobile"}
 
+# The table that holds the target of each action with no outcome of its own.
+TARGETS = {"set_contact": "client_accounts", "set_rate": "task_types",
+           "retire_module": "modules", "delete_module": "modules"}
+
 REQUEST_ORDER = ["requested_at", "request_id"]
 
 
@@ -312,9 +317,12 @@ def apply_module_events(t: Tables, events: ModuleEvents) -> dict[str, DataFrame]
             "tasks": _flag_off(t["tasks"], events.task_events.select(F.col("task_id").alias("id")))}
 
 
-def request_outcomes(log: DataFrame, contacts: Change, events: ModuleEvents,
+def request_outcomes(t: Tables, log: DataFrame, contacts: Change, events: ModuleEvents,
                      deletes: DataFrame) -> DataFrame:
-    """One row per request: (request_id, action, target_id, outcome, reason)."""
+    """One row per request: (request_id, action, target_id, outcome, reason).
+
+    A contact, rate or module request whose target doesn't exist has the outcome 'none'.
+    """
     known = ("set_contact", "set_rate", "retire_module", "delete_module", "delete_task")
     base = log.select("request_id", "action", "target_id")
     bad_contact = contacts.rejected["change_requests"].select(
@@ -325,10 +333,13 @@ def request_outcomes(log: DataFrame, contacts: Change, events: ModuleEvents,
                               F.when(F.col("outcome") == "rejected",
                                      F.lit("task still referenced by collaborations")).alias("__r"))
     marks = bad_contact.unionByName(bad_retire).unionByName(task_out)
-    j = base.join(marks, "request_id", "left")
+    targets = [t[table].select(F.lit(action).alias("action"), F.col("id").alias("target_id"))
+               for action, table in TARGETS.items()]
+    found = reduce(DataFrame.unionByName, targets).distinct().withColumn("__found", F.lit(True))
+    j = base.join(marks, "request_id", "left").join(found, ["action", "target_id"], "left")
     unknown = ~F.coalesce(F.col("action").isin(*known), F.lit(False))
     outcome = (F.when(unknown, "rejected").when(F.col("__o").isNotNull(), F.col("__o"))
-               .otherwise("applied"))
+               .when(F.col("__found"), "applied").otherwise("none"))
     reason = F.when(unknown, F.lit("unknown action")).otherwise(F.col("__r"))
     return j.select("request_id", "action", "target_id", outcome.alias("outcome"),
                     reason.alias("reason"))

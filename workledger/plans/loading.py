@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +21,15 @@ LOAD_REPORT = "load_report"
 
 def split_valid(t: dict[str, DataFrame], names, parents: dict[str, DataFrame] | None = None
                 ) -> tuple[dict, dict, list]:
-    """Annotate each table with its violations; return kept, quarantined, persisted.
+    """Annotate each table with its violations; return kept, quarantined, annotated.
+
+    The annotated rows are computed once, into the shared checkpoint folder.
 
     References are judged against ``parents`` where given, else against ``t``.
     """
     kept, quarantined, held = {}, {}, []
     for name in names:
-        annotated = quality.annotate({**(parents or t), name: t[name]}, name, AS_OF).persist(StorageLevel.MEMORY_AND_DISK)
+        annotated = materialize(quality.annotate({**(parents or t), name: t[name]}, name, AS_OF))
         held.append((name, annotated))
         kept[name] = annotated.where(F.size("violations") == 0).drop("violations")
         quarantined[f"{name}_quarantine"] = (annotated.where(F.size("violations") > 0)
@@ -56,12 +57,8 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root, *PROJECT_TABLES)
     kept, quarantined, held = split_valid(t, PROJECT_TABLES)
     store = job_store(spark, root, "load_tables")
-    try:
-        version = store.publish({**kept, **quarantined, LOAD_REPORT: _report(held)},
-                                {"job": "load_tables"})
-    finally:
-        for _, df in held:
-            df.unpersist()
+    version = store.publish({**kept, **quarantined, LOAD_REPORT: _report(held)},
+                            {"job": "load_tables"})
     return spark.read.parquet(version.tables[LOAD_REPORT])
 
 
@@ -79,8 +76,9 @@ def nightly_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     Rows entered before the cut-over are the existing state and are
     validated, their references against old and new rows together, since a
-    task may be recorded after its collaborations; new tasks are judged against the validated tables, and new
-    collaborations against the tasks as updated by that first step.
+    task may be recorded after its collaborations; new tasks are judged
+    against the validated tables, and new collaborations against the tasks
+    as updated by that first step.
     Returns one row per step and verdict with its number of rows.
     """
     t = load(spark, root, *PROJECT_TABLES)
@@ -90,27 +88,23 @@ def nightly_ingest(spark: SparkSession, root: str) -> DataFrame:
     new_collabs = rows_entered_from(t["collaborations"], NEW_ROWS_FROM)
     state = dict(t)
     state["tasks"], state["collaborations"] = existing_tasks, existing_collabs
-    kept, quarantined, held = split_valid(state, PROJECT_TABLES, parents=t)
-    try:
-        task_change = rules.ingest_tasks({**kept, "tasks": t["tasks"]}, kept["tasks"], new_tasks)
-        after_tasks = dict(kept)
-        after_tasks.update(task_change.tables)
-        collab_change = rules.ingest_collaborations(after_tasks, kept["collaborations"], new_collabs)
-        summary = (
-            task_change.result
-            .groupBy(F.when(F.col("parent_id").isNull(), "tasks").otherwise("spawned tasks").alias("step"),
-                     "accepted", "reason").count()
-            .unionByName(collab_change.result.groupBy("accepted", "reason").count()
-                         .withColumn("step", F.lit("collaborations")))
-            .select("step", "accepted", "reason", F.col("count").alias("rows")))
-        tables = {**kept, **quarantined, **task_change.tables, **collab_change.tables,
-                  "tasks_rejected": task_change.rejected["tasks"],
-                  "collaborations_rejected": collab_change.rejected["collaborations"],
-                  "nightly_summary": summary}
-        version = job_store(spark, root, "nightly_ingest").publish(tables, {"job": "nightly_ingest"})
-    finally:
-        for _, df in held:
-            df.unpersist()
+    kept, quarantined, _ = split_valid(state, PROJECT_TABLES, parents=t)
+    task_change = rules.ingest_tasks({**kept, "tasks": t["tasks"]}, kept["tasks"], new_tasks)
+    after_tasks = dict(kept)
+    after_tasks.update(task_change.tables)
+    collab_change = rules.ingest_collaborations(after_tasks, kept["collaborations"], new_collabs)
+    summary = (
+        task_change.result
+        .groupBy(F.when(F.col("parent_id").isNull(), "tasks").otherwise("spawned tasks").alias("step"),
+                 "accepted", "reason").count()
+        .unionByName(collab_change.result.groupBy("accepted", "reason").count()
+                     .withColumn("step", F.lit("collaborations")))
+        .select("step", "accepted", "reason", F.col("count").alias("rows")))
+    tables = {**kept, **quarantined, **task_change.tables, **collab_change.tables,
+              "tasks_rejected": task_change.rejected["tasks"],
+              "collaborations_rejected": collab_change.rejected["collaborations"],
+              "nightly_summary": summary}
+    version = job_store(spark, root, "nightly_ingest").publish(tables, {"job": "nightly_ingest"})
     return spark.read.parquet(version.tables["nightly_summary"])
 
 
@@ -139,7 +133,7 @@ def replay_log(t: dict[str, DataFrame], log: DataFrame) -> Change:
                                               flags.task_events))
     after_flags = ops.apply_module_events(t, flags)
     task_change = ops.apply_delete_outcomes(after_flags["tasks"], deletes)
-    outcomes = ops.request_outcomes(log, contacts, flags, deletes)
+    outcomes = ops.request_outcomes(t, log, contacts, flags, deletes)
     return Change({"client_accounts": contacts.tables["client_accounts"],
                    **rates.tables, "modules": after_flags["modules"],
                    "tasks": task_change.tables["tasks"]},

@@ -39,10 +39,11 @@ def reject_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return rules.reject_overlaps(t, existing, new)
 
 
-def ingest_collaborations(spark: SparkSession, root: str) -> DataFrame:
+def ingest_collaborations(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
+    """Judge, price and publish the new rows; ``on_error="raise"`` fails the job on any reject."""
     t = load(spark, root, *COLLAB_TABLES)
     existing, new = _split(t["collaborations"])
-    change = rules.ingest_collaborations(t, existing, new)
+    change = rules.ingest_collaborations(t, existing, new, on_error=on_error)
     return publish_change(spark, root, "ingest_collaborations", change)
 
 
@@ -68,7 +69,8 @@ def extend_module_deadlines_literal(spark: SparkSession, root: str) -> DataFrame
     return rules.extend_module_deadlines(t["modules"], new, literal=True).result
 
 
-def ingest_tasks(spark: SparkSession, root: str) -> DataFrame:
+def ingest_tasks(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
+    """Judge and publish the new tasks; ``on_error="raise"`` fails the job on any reject."""
     t = load(spark, root, "tasks", "modules", "task_types")
     existing, new = _split(t["tasks"])
-    return publish_change(spark, root, "ingest_tasks", rules.ingest_tasks(t, existing, new))
+    return publish_change(spark, root, "ingest_tasks", rules.ingest_tasks(t, existing, new, on_error))

@@ -25,7 +25,7 @@ DEFAULTS = {
 
 
 def ensure_defaults(spark: SparkSession) -> SparkSession:
-    """Apply DEFAULTS where the session has no explicit value."""
+    """Apply DEFAULTS where the session has no explicit value; the time zone is always UTC."""
     for key, value in DEFAULTS.items():
         if key == "spark.sql.session.timeZone":
             spark.conf.set(key, value)
@@ -59,13 +59,15 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for published versions and stream checkpoints.
 
     Uses ``workledger.root`` when set, else the cluster's
-    ``spark.checkpoint.dir`` (a shared folder on a cluster), else the SQL
-    warehouse folder.
+    ``spark.checkpoint.dir`` (a shared folder on a cluster), else, in local
+    sessions only, the SQL warehouse folder.
     """
     root = spark.conf.get("workledger.root", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir or workledger.root to a folder that all machines share")
         root = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
         if root.startswith("file:"):
             root = root[len("file:"):]
