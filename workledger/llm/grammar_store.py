@@ -118,27 +118,26 @@ class Words:
 
     This suits a vocabulary whose tokens never cross a blank and that drops
     blanks; then the ids of a text are those of its words. New words are
-    encoded together, with a NUL between them whose id marks the borders.
+    encoded many together, with a NUL between them whose id marks the borders.
     """
 
-    def __init__(self, tokenizer, most: int = 1_000_000):
-        self.tokenizer, self.most, self.known = tokenizer, most, {}
-        self.border = self.encode("\0")
+    def __init__(self, tokenizer, most: int = 1_000_000, together: int = 200):
+        self.tokenizer, self.most, self.together, self.known = tokenizer, most, together, {}
+        self.border = self.encode(["\0"])[0]
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[bytes]) -> None:
         """Store the ids of new words."""
-        together = [w for w in words if b"\0" not in w] if len(self.border) == 1 else []
-        if together:
-            ids = self.encode(" \0 ".join(w.decode("utf-8", "replace") for w in together))
+        plain = [w for w in words if b"\0" not in w] if len(self.border) == 1 else []
+        groups = [plain[i:i + self.together] for i in range(0, len(plain), self.together)]
+        for group, ids in zip(groups, self.encode([b" \0 ".join(g).decode("utf-8", "replace") for g in groups]), strict=True):
             ends = [*(4 * np.flatnonzero(ids == self.border[0])).tolist(), 4 * len(ids)]
             packed = ids.tobytes()
-            self.known.update((w, packed[s:e]) for w, s, e in zip(together, [0, *(e + 4 for e in ends)], ends))
-        for w in words:
-            if w not in self.known:
-                self.known[w] = self.encode(w.decode("utf-8", "replace")).tobytes()
+            self.known.update((w, packed[s:e]) for w, s, e in zip(group, [0, *(e + 4 for e in ends)], ends))
+        rest = [w for w in words if w not in self.known]
+        self.known.update(zip(rest, (ids.tobytes() for ids in self.encode([w.decode("utf-8", "replace") for w in rest])), strict=True))
 
     def ids(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of each text."""
@@ -152,7 +151,8 @@ class Words:
 def write_store(docs: DataFrame, vocabulary: str, path: str, end_id: int = END, block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode every text by the vocabulary file, end each with ``end_id``, and write the store to ``path``."""
     with open(vocabulary, encoding="utf-8") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+        # A Python worker keeps the dictionary from task to task, and in it the words it has encoded.
+        kept = docs.sparkSession.sparkContext.broadcast({"vocabulary": f.read()})
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import os
@@ -160,9 +160,12 @@ def write_store(docs: DataFrame, vocabulary: str, path: str, end_id: int = END,
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
-        first_rule = max(tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1)
+        if "words" not in kept.value:
+            tokenizer = Tokenizer.from_str(kept.value["vocabulary"])
+            tokenizer.encode_special_tokens = True
+            kept.value["words"] = Words(tokenizer)
+        words = kept.value["words"]
+        first_rule = max(words.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1)
         shard, block, start = TaskContext.get().partitionId(), 0, 0
         names, held, size = [], [], 0
 
@@ -174,7 +177,6 @@ def write_store(docs: DataFrame, vocabulary: str, path: str, end_id: int = END,
                 "doc_lengths": [len(x) for x in held], "first_rule": first_rule, "rules": rules.astype("<u4").tobytes(),
                 "rule_lengths": lengths.astype("<u4").tobytes(), "symbols": symbols.astype("<u4").tobytes()}], layout)
 
-        words = Words(tokenizer)
         for b in batches:
             for doc, ids in zip(b.column("doc_id").to_pylist(), words.ids(b.column("text").to_pylist()), strict=True):
                 names.append(doc)
