@@ -23,6 +23,8 @@ def _norm(v):
         return v
     if isinstance(v, int):
         return v
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):

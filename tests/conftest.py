@@ -11,7 +11,7 @@ import pytest
 from workledger.session import local_session
 
 TABLES = ("cities", "task_types", "banks", "client_accounts", "projects", "modules", "tasks",
-          "collaborators", "collaborations", "change_requests", "persons", "loans")
+          "collaborators", "collaborations", "change_requests", "persons", "loans", "booking_log")
 
 
 def data_dir(name: str) -> str:

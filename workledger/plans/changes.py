@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workledger.operators import changes as ch
+from workledger.operators import clients, corrections
 from workledger.operators import operations as ops
 from workledger.plans.common import load
 from workledger.plans.publish import job_store
@@ -95,3 +96,16 @@ def task_change_images(spark: SparkSession, root: str) -> DataFrame:
     before = rows_as_of(t["tasks"], NEW_ROWS_FROM)
     after = ops.soft_delete_tasks(t["tasks"], t["change_requests"]).tables["tasks"]
     return ch.change_images(before, after, ["id"])
+
+
+def merge_client_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts of the same client; publish accounts and projects together."""
+    return publish_change(spark, root, "merge_client_accounts", clients.merge_client_accounts(
+        load(spark, root, "client_accounts", "projects")))
+
+
+def apply_collaboration_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the booking log's corrections to the stored collaborations and publish them."""
+    t = load(spark, root, "collaborations", "booking_log")
+    change = corrections.apply_collaboration_corrections(t["collaborations"], t["booking_log"])
+    return publish_change(spark, root, "apply_collaboration_corrections", change, "collaborations")

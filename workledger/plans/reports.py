@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workledger.operators import reports, overlaps
+from workledger.operators import availability, billing, overlaps, reports
 from workledger.plans.common import load
+from workledger.sources import loans
 
 # Collaborator listed by the standard collaborations_of run.
 LISTED_COLLABORATOR = 7
@@ -66,3 +67,19 @@ def rate_view_sql(spark: SparkSession, root: str, label: str = "Alta") -> DataFr
 def project_costs(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root, "collaborations", "tasks", "modules", "projects")
     return reports.project_costs(t)
+
+
+def monthly_billing(spark: SparkSession, root: str) -> DataFrame:
+    return billing.monthly_billing(load(spark, root, "collaborations", "tasks", "modules", "projects", "client_accounts"))
+
+
+def back_pay(spark: SparkSession, root: str) -> DataFrame:
+    return billing.back_pay(load(spark, root, "collaborations", "tasks", "task_types", "collaborators", "change_requests"))
+
+
+def free_periods(spark: SparkSession, root: str) -> DataFrame:
+    return availability.free_periods(load(spark, root, "collaborators", "collaborations", "tasks"))
+
+
+def borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return loans.borrower_exposure(load(spark, root, "loans", "persons", "banks"))

@@ -217,6 +217,17 @@ CHANGE_REQUESTS = _register(TableSpec(
     required=("request_id", "requested_at", "action"),
 ))
 
+BOOKING_LOG = _register(TableSpec(
+    name="booking_log",
+    schema=T.StructType([
+        _f("log_id", T.LongType()), _f("file_number", T.IntegerType()), _f("entered_at", T.TimestampType()),
+        _f("action", T.StringType()), _f("task_id", T.LongType()), _f("collaborator_id", T.LongType()),
+        _f("hours", T.IntegerType()), _f("hourly_rate", MONEY),
+    ]),
+    key=("log_id",),
+    required=("log_id", "file_number", "entered_at", "action", "task_id", "collaborator_id"),
+))
+
 RATE_HISTORY = _register(TableSpec(
     name="rate_history",
     schema=T.StructType([
