@@ -116,11 +116,14 @@ def token_range(row: dict, start: int, stop: int) -> np.ndarray:
 class Words:
     """Encodes texts word by word and each different word once.
 
-    This suits a vocabulary whose tokens never cross a blank and that drops
-    blanks; then the ids of a text are those of its words. New words are
-    encoded many together, with a NUL between them whose id marks the borders.
+    This suits a vocabulary that drops blanks, ignores case, and whose tokens
+    never cross a blank or hold both letters and marks; then the ids of a text
+    are those of its words, and a closing mark is a word of its own. New words
+    are encoded many together, with a NUL between them whose id marks the borders.
     """
 
+    MARKS = b".,;:!?"
+
     def __init__(self, tokenizer, most: int = 1_000_000, together: int = 200):
         self.tokenizer, self.most, self.together, self.known = tokenizer, most, together, {}
         self.border = self.encode(["\0"])[0]
@@ -130,6 +133,12 @@ class Words:
 
     def learn(self, words: list[bytes]) -> None:
         """Store the ids of new words."""
+        closed = [w for w in words if w[-1:] in self.MARKS and w[-2:-1].isalpha()]
+        parts = {w[:-1] for w in closed} | {w[-1:] for w in closed}
+        self.encode_words([w for w in parts.union(set(words).difference(closed)) if w not in self.known])
+        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in closed)
+
+    def encode_words(self, words: list[bytes]) -> None:
         plain = [w for w in words if b"\0" not in w] if len(self.border) == 1 else []
         groups = [plain[i:i + self.together] for i in range(0, len(plain), self.together)]
         for group, ids in zip(groups, self.encode([b" \0 ".join(g).decode("utf-8", "replace") for g in groups]), strict=True):
@@ -143,6 +152,7 @@ class Words:
         """Ids of each text."""
         if len(self.known) > self.most:  # start afresh rather than grow with the data
             self.known = {}
+        texts = [text.lower() for text in texts]
         self.learn(list({w for text in texts for w in text.split() if w not in self.known}))
         for text in texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), np.uint32)
