@@ -148,6 +148,24 @@ def test_byte_model_is_a_distribution_and_counts_tokens(docs, texts, nothing):
     assert partial_matching.score(nothing, F.lit(False)).count() == 0
 
 
+def test_byte_model_predicts_across_blanks(spark):
+    # Made-up texts: each word tells the next one, which shuffled words don't.
+    rows = [(i, "ab cd ef " * 9) for i in range(6)] + [(6, "ef ab  cd"), (7, "cd ab ef"), (8, None), (9, "zz Ab")]
+    order, seen, want = 5, {}, {}
+    lines = {i: b" " * order + b"".join(w.encode() + b" " for w in (t or "").lower().split()) + b"\n" for i, t in rows}
+    for i, line in lines.items():
+        for at in range(order, len(line) if i < 6 else 0):
+            for size in range(order + 1):
+                counts = seen.setdefault(line[at - size:at], Counter())
+                counts[line[at]] += 1
+    for i, line in lines.items():
+        want[i] = sum(partial_matching.distribution(line[at - order:at], [line[at]], seen)[0] for at in range(order, len(line)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.score for r in partial_matching.score(docs, F.col("doc_id") > 5, order, block_bytes=100).collect()}
+    assert found == pytest.approx(want)
+    assert found[6] > found[7] + 1
+
+
 def test_quality_model_learns_from_labels_and_rates_other_texts(spark, nothing):
     rng = random.Random(3)
     rows = [(i, " ".join("".join(rng.choices("abcdef", k=5)) + ("###" if i % 3 == 0 else "") for _ in range(60)), "b", "s") for i in range(300)]

@@ -1,8 +1,8 @@
 """Language-model scores by prediction by partial matching over bytes.
 
 A text is its lower-cased words, each closed by a blank, and one end mark. Each
-symbol is predicted from up to ``order`` bytes before it in its word. A context
-gives an unseen symbol the escape probability q / (n + q), for n observations
+symbol is predicted from up to ``order`` bytes before it in the text, also across
+blanks; before its first word a text counts as blank. A context gives an unseen symbol the escape probability q / (n + q), for n observations
 of q different symbols, and hands over to the context one byte shorter, where
 the symbols already ruled out are excluded from the counts. What no context has
 seen is spread evenly over the symbols left. So the probabilities of all
@@ -25,30 +25,42 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workledger.llm.texts import block_count, blocked, stored
 
-ORDER = 4
+ORDER = 4  # at most 7, as a context and its next byte travel as one 64-bit number
 BLOCK_BYTES = 16 << 20
 BLANK, STOP = b" ", b"\n"
 # Byte values a lower-cased word can hold, and the one mark that may follow it or stand in its place.
 SYMBOLS = 256 - 6 - 26 + 1
 
 
-def events(word: bytes, order: int) -> list[bytes]:
-    """Context and next symbol, as one string, of each byte of a word; the end mark is the empty word."""
-    if not word:
-        return [BLANK + STOP]
-    line = BLANK + word + BLANK
-    return [line[max(0, i - order):i + 1] for i in range(1, len(line))]
+def events(texts: list[list[bytes]], order: int) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """Context and next symbol, as one number, of each byte of the texts (lists of words), and how many each text has."""
+    sizes, found, piece = np.array([sum(map(len, words)) + len(words) + 1 for words in texts], np.int64), [], 1 << 20
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // piece, prepend=0)) + 1
+    for lo, hi in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+        lines = b"".join(BLANK * order + b"".join(w + BLANK for w in words) + STOP for words in texts[lo:hi])
+        line = np.frombuffer(lines, np.uint8).astype(np.uint64)
+        keys = np.zeros(max(0, len(line) - order), np.uint64)
+        for i in range(order + 1 if len(keys) else 0):
+            keys = (keys << np.uint64(8)) | line[i:i + len(keys)]
+        starts = np.cumsum(sizes[lo:hi] + order)[:-1]
+        inside = np.ones(len(keys), bool)
+        inside[(starts[:, None] - order + np.arange(order)).ravel()] = False  # the next symbol would be a blank before a text
+        found.append(pa.array(keys[inside].view(np.int64)))
+    return pa.chunked_array(found, pa.int64()), sizes
 
 
 def distribution(context: bytes, wanted: list[int], seen: dict[bytes, dict[int, int]]) -> list[float]:
     """log10 probability of each wanted symbol after ``context``."""
-    found, ruled_out, escape = {}, {BLANK[0] if context == BLANK else STOP[0]}, 0.0
+    found, ruled_out, escape = {}, {BLANK[0] if context[-1:] == BLANK else STOP[0]}, 0.0
     for start in range(len(context) + 1):
+        if len(found) == len(wanted):
+            break
         counts = {s: n for s, n in seen.get(context[start:], {}).items() if s not in ruled_out}
         if not counts:
             continue
@@ -79,41 +91,46 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, block_bytes: in
         return words, counts, set(chain.from_iterable(words)) | {b""}
 
     def count(table: pa.Table) -> pa.Table:
-        _, counts, known = counted(table)
-        contexts: Counter = Counter()
-        for word in known:
-            n = counts[word]
-            for e in events(word, order):
-                contexts[e] += n
-        keys = [*known, *contexts]
+        texts, counts, known = counted(table)
+        out = table.column("held_out").to_numpy()
+        learned, _ = events([w for w, o in zip(texts, out, strict=True) if not o], order)
+        others, _ = events([w for w, o in zip(texts, out, strict=True) if o], order)
+        encoded = pa.chunked_array([*learned.chunks, *others.chunks], pa.int64()).dictionary_encode()
+        contexts = encoded.chunk(0).dictionary
+        which = np.concatenate([c.indices.to_numpy() for c in encoded.chunks])
+        n = np.bincount(which[:len(learned)], minlength=len(contexts))
         return pa.table({
-            "block": pa.array([table.column("block")[0].as_py()] * len(keys), pa.int32()),
-            "context": pa.array([False] * len(known) + [True] * len(contexts)), "key": pa.array(keys, pa.binary()),
-            "n": pa.array([*(counts[w] for w in known), *contexts.values()], pa.int64())})
-
-    counts = stored(texts.groupBy("block").applyInArrow(count, "block int, context boolean, key binary, n long"), "counts")
-    by_word = Window.partitionBy("key")  # a row for each block at most
-    words = stored(counts.where("not context").select(
-        "block", "key", "n", F.sum("n").over(by_word).alias("total"),
+            "block": pa.array([table.column("block")[0].as_py()] * (len(known) + len(n)), pa.int32()),
+            "word": pa.array([*known, *[None] * len(n)], pa.binary()),
+            "context": pa.concat_arrays([pa.nulls(len(known), pa.int64()), contexts]),
+            "n": pa.concat_arrays([pa.array([counts[w] for w in known], pa.int64()), pa.array(n)])})
+
+    counts = stored(texts.groupBy("block").applyInArrow(count, "block int, word binary, context long, n long"), "counts")
+    by_word = Window.partitionBy("word")  # a row for each block at most
+    words = stored(counts.where("word is not null").select(
+        "block", "word", "n", F.sum("n").over(by_word).alias("total"),
         (F.row_number().over(by_word.orderBy("block")) == 1).alias("first")), "words")
     tokens, different = words.where("first").agg(F.sum("total"), F.count_if(F.col("total") > 0)).first()
     tokens, different = tokens or 0, different or 0
-    contexts = counts.where("context")
-    learned = contexts.join(predictions(contexts.groupBy("key").agg(F.sum("n").alias("n"))), "key")
-    sent = words.where("total <> n").select("block", F.lit(False).alias("context"), "key", F.col("total").cast("double").alias("value"))
-    sent = sent.unionByName(learned.select("block", "context", "key", "value"))
+    contexts = counts.where("word is null").select("block", "context", "n")
+    learned = contexts.join(predictions(contexts.groupBy("context").agg(F.sum("n").alias("n")), order), "context")
+    sent = words.where("total <> n").select("block", "word", F.lit(None).cast("long").alias("context"), F.col("total").cast("double").alias("value"))
+    sent = sent.unionByName(learned.select("block", F.lit(None).cast("binary").alias("word"), "context", "value"))
 
     def rate(table: pa.Table, figures: pa.Table) -> pa.Table:
         words, counts, known = counted(table)
-        is_context = figures.column("context").to_numpy(zero_copy_only=False).astype(bool)
-        values = figures.column("value").to_numpy()
-        log_p = dict(zip(figures.filter(pa.array(is_context)).column("key").to_pylist(), values[is_context].tolist(), strict=True))
-        counts.update({w: int(n) - counts[w] for w, n in
-                       zip(figures.filter(pa.array(~is_context)).column("key").to_pylist(), values[~is_context].tolist(), strict=True)})
+        is_context = figures.column("context").is_valid()
+        learned, totals = figures.filter(is_context), figures.filter(pc.invert(is_context))
+        counts.update({w: int(n) - counts[w] for w, n in zip(totals.column("word").to_pylist(), totals.column("value").to_pylist(), strict=True)})
+        found, sizes = events(words, order)
+        encoded, contexts = found.dictionary_encode(), learned.column("context").to_numpy()
+        by_context = np.argsort(contexts)
+        at = np.searchsorted(contexts, encoded.chunk(0).dictionary.to_numpy(), sorter=by_context)
+        log_p = learned.column("value").to_numpy()[by_context[at]]
+        model = np.add.reduceat(np.concatenate([log_p[c.indices.to_numpy()] for c in encoded.chunks]), np.cumsum(sizes) - sizes)
         place = {w: i for i, w in enumerate(known)}
         total = np.array([counts[w] for w in known], np.float64)
         base = np.log10((total + 0.5) / (tokens + 0.5 * (different + 1)))
-        model = np.array([sum(map(log_p.__getitem__, events(w, order))) for w in known])
         rows = [np.array([place[b""], *map(place.__getitem__, w)]) for w in words]
         return pa.table({
             "doc_id": table.column("doc_id"), "held_out": table.column("held_out"),
@@ -121,33 +138,33 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, block_bytes: in
             "n_known": pa.array([int((total[r] > 0).sum()) for r in rows], pa.int64()),
             "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
             "base_score": pa.array([float(base[r].sum()) for r in rows], pa.float64()),
-            "score": pa.array([float(model[r].sum()) for r in rows], pa.float64())})
+            "score": pa.array(model, pa.float64())})
 
     return texts.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
         rate, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
-def predictions(contexts: DataFrame) -> DataFrame:
-    """key and value (log10 probability of the last byte after the others) from key and n."""
-    last = F.substring("key", -2, 2)  # one byte of context and the symbol: at most 2**16 rows
+def predictions(contexts: DataFrame, order: int) -> DataFrame:
+    """context and value (log10 probability of its last byte after the others) from context and n."""
+    last = F.col("context").bitwiseAND(0xFFFF)  # one byte of context and the symbol: at most 2**16 rows
     pairs: dict[bytes, dict[int, int]] = {}
     for pair, n in contexts.groupBy(last.alias("pair")).agg(F.sum("n")).where("`sum(n)` > 0").collect():
-        for context in (bytes(pair[:1]), b""):
+        before, symbol = divmod(pair, 256)
+        for context in (bytes([before]), b""):
             seen = pairs.setdefault(context, {})
-            seen[pair[-1]] = seen.get(pair[-1], 0) + n
+            seen[symbol] = seen.get(symbol, 0) + n
 
     def predict(table: pa.Table) -> pa.Table:
         seen, wanted = dict(pairs), {}
-        for key, n in zip(table.column("key").to_pylist(), table.column("n").to_pylist(), strict=True):
-            context, symbol = key[:-1], key[-1]
-            wanted.setdefault(context, []).append(symbol)
-            for start in range(len(context) - 1 if n else 0):
-                counts = seen.setdefault(context[start:], {})
+        for key, n in zip(table.column("context").to_pylist(), table.column("n").to_pylist(), strict=True):
+            context, symbol = (key >> 8) % 256 ** order, key % 256
+            wanted.setdefault(context.to_bytes(order), []).append((symbol, key))
+            for size in range(2, order + 1 if n else 0):
+                counts = seen.setdefault((context % 256 ** size).to_bytes(size), {})
                 counts[symbol] = counts.get(symbol, 0) + n
-        keys = [c + bytes([s]) for c, symbols in wanted.items() for s in symbols]
-        values = [p for c, symbols in wanted.items() for p in distribution(c, symbols, seen)]
-        return pa.table({"key": pa.array(keys, pa.binary()), "value": pa.array(values, pa.float64())})
+        keys = [key for symbols in wanted.values() for _, key in symbols]
+        values = [p for c, symbols in wanted.items() for p in distribution(c, [s for s, _ in symbols], seen)]
+        return pa.table({"context": pa.array(keys, pa.int64()), "value": pa.array(values, pa.float64())})
 
-    branch = F.substring("key", -3, 2)
-    branch = F.when(F.octet_length("key") > 2, branch)
-    return contexts.groupBy(branch.alias("branch")).applyInArrow(predict, "key binary, value double")
+    branch = F.shiftright("context", 8).bitwiseAND(0xFFFF)
+    return contexts.groupBy(branch.alias("branch")).applyInArrow(predict, "context long, value double")
