@@ -197,6 +197,28 @@ def test_contexts_of_known_phone_numbers_reveal_others(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_contexts_at_the_start_and_after_long_words_reveal_numbers(spark):
+    # Made-up numbers and addresses.
+    link = "https://example.org/" + "a" * 80
+    rows = [(i, f"Phone: +1 (555) 010-{1000 + i} today") for i in range(20)] + [(50, "Phone: 555 010 4321")]
+    rows += [(100 + i, f"ask at {link} +1 (555) 011-{1000 + i} today") for i in range(20)] + [(150, f"see {link} 555 011 4321")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    learned = {r.doc_id: [(s.start, s.stop, s.kind) for s in r.learned] for r in found.collect()}
+    assert learned[50] == [(7, 19, "phone")]
+    assert learned[150] == [(len(link) + 5, len(link) + 17, "phone")]
+
+
+def test_contexts_name_the_last_two_words_whole():
+    text = "1 aa  bb cc dd 2 ee:3" + "x" * 100 + "4"  # made up
+    at = {c: text.index(c) for c in "1234"}
+    found = personal_data.contexts(text, set(at.values()))
+    for c, start in at.items():
+        alone = personal_data.contexts(text[:start], {start})[start]
+        assert found[start] == alone and len(alone) == (1 if c == "1" else 2)
+    assert found[at["2"]] == personal_data.contexts("zz CC dd ", {9})[9]
+    assert len({p for patterns in found.values() for p in patterns}) == 7
+
+
 def test_fixed_forms_cost_no_more_on_long_runs():
     text = "a" * 200_000 + " " + "1" * 200_000 + " x@y " + "a.b@c.example"  # made up
     assert personal_data.fixed_forms(text) == [(len(text) - 13, len(text), "email")]

@@ -33,6 +33,7 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 RUN = re.compile(r"[^\s\"'<>]*+(?:[ ][(0-9][0-9().-]*+)*+")
+START = "start"  # stands for the start of a text among the hashes of its words
 Span = tuple[int, int, str]
 
 
@@ -92,10 +93,24 @@ def unknown_values(text: str, known: list[Span]) -> list[Span]:
     return out
 
 
-def contexts(text: str, start: int) -> list[str]:
-    """Patterns that a value at ``start`` occurs in: the word before it, and the two words before it."""
-    words = re.sub(r"[0-9]", "0", text[max(0, start - 60):start].lower()).split()[-2:]
-    return [words[-1][-40:], " ".join(w[-40:] for w in words)] if len(words) == 2 else []
+def contexts(text: str, starts: set[int]) -> dict[int, list[str]]:
+    """Patterns that a value at each of ``starts`` occurs in: the word before it, and the two words before it.
+
+    The start of the text counts as a word. Hashes stand for the words, so that
+    values within one very long word cost no more than others.
+    """
+    out, closed, word, size, at = {}, [START], xxhash.xxh3_64(), 0, 0
+    for start in sorted(starts):
+        pieces = re.split(r"\s+", re.sub(r"[0-9]", "0", text[at:start].lower()))
+        for i, piece in enumerate(pieces[:1] + pieces[1:][-3:]):  # words further back are in no pattern
+            if i:
+                closed = [*closed, word.hexdigest()][-2:] if size else closed
+                word, size = xxhash.xxh3_64(), 0
+            word.update(piece.encode("utf-8", "replace"))
+            size += len(piece)
+        last = [*closed, word.hexdigest()][-2:] if size else closed
+        out[start], at = list(dict.fromkeys([last[-1], " ".join(last)])), start
+    return out
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -107,8 +122,9 @@ def mentions(docs: DataFrame) -> DataFrame:
             for text in b.column("text").to_pylist():
                 known = fixed_forms(text) if re.search("[0-9@]", text) else []
                 spans = [(s, True) for s in known] + [(s, False) for s in (unknown_values(text, known) if re.search("[0-9@]", text) else [])]
+                patterns = contexts(text, {a for (a, _, _), _ in spans})
                 rows.append([{"start": a, "stop": z, "kind": kind, "fixed": fixed,
-                              "value": xxhash.xxh3_64_intdigest(text[a:z]) - (1 << 63), "patterns": contexts(text, a)}
+                              "value": xxhash.xxh3_64_intdigest(text[a:z]) - (1 << 63), "patterns": patterns[a]}
                              for (a, z, kind), fixed in spans])
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("text_hash"), pa.array(rows, layout)], ["doc_id", "text_hash", "found"])
 
