@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from workledger.llm.texts import block_count, blocked, stored
 
-ORDER = 4  # at most 7, as a context and its next byte travel as one 64-bit number
+ORDER = 5  # at most 7, as a context and its next byte travel as one 64-bit number
 BLOCK_BYTES = 16 << 20
 BLANK, STOP = b" ", b"\n"
 # Byte values a lower-cased word can hold, and the one mark that may follow it or stand in its place.
@@ -123,11 +123,11 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, block_bytes: in
         learned, totals = figures.filter(is_context), figures.filter(pc.invert(is_context))
         counts.update({w: int(n) - counts[w] for w, n in zip(totals.column("word").to_pylist(), totals.column("value").to_pylist(), strict=True)})
         found, sizes = events(words, order)
-        encoded, contexts = found.dictionary_encode(), learned.column("context").to_numpy()
+        found, contexts = found.dictionary_encode(), learned.column("context").to_numpy()
         by_context = np.argsort(contexts)
-        at = np.searchsorted(contexts, encoded.chunk(0).dictionary.to_numpy(), sorter=by_context)
+        at = np.searchsorted(contexts, found.chunk(0).dictionary.to_numpy(), sorter=by_context)
         log_p = learned.column("value").to_numpy()[by_context[at]]
-        model = np.add.reduceat(np.concatenate([log_p[c.indices.to_numpy()] for c in encoded.chunks]), np.cumsum(sizes) - sizes)
+        model = np.add.reduceat(np.concatenate([log_p[c.indices.to_numpy()] for c in found.chunks]), np.cumsum(sizes) - sizes)
         place = {w: i for i, w in enumerate(known)}
         total = np.array([counts[w] for w in known], np.float64)
         base = np.log10((total + 0.5) / (tokens + 0.5 * (different + 1)))
