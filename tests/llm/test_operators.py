@@ -185,6 +185,14 @@ def test_rules_outvote_none_and_reject_what_one_finds(spark, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 1000, 10 ** 7])
+def test_a_rule_that_alone_objects_to_many_texts_is_outvoted(size):
+    # Made-up votes: the first rule alone objects to a third of the texts, the others agree on a few bad ones.
+    votes = np.array([[1] * 6, [-1] + [1] * 5, [1, -1, -1, -1, -1, 1], [-1, -1, -1, -1, -1, 1]])
+    good = quality_rules.weigh(votes, np.array([60.0, 33, 5, 2]) * size)
+    assert (good > 0.5).tolist() == [True, True, False, False]
+
+
 def test_contexts_of_known_phone_numbers_reveal_others(spark, nothing):
     # Made-up numbers: the first ones have a country code, the last one hasn't.
     rows = [(i, f"please call mobile: +1 (555) 010-{1000 + i} today", "b", "s") for i in range(20)]

@@ -1,10 +1,12 @@
 """Quality rules that vote, weighed by how far they agree.
 
 Each rule calls a text good, bad or abstains. No text is labelled: expectation
-maximisation finds how often each rule votes each way on good and on bad texts,
-and so the probability that a text with given votes is good. It starts from the
-texts that no rule objects to, and expects rules to object seldom to good texts;
-a rule that objects to many texts which the others accept loses weight. Texts are counted by
+maximisation finds how often each rule votes each way on good texts and on each
+kind of bad ones, and so the probability that a text with given votes is good.
+Votes alone can't tell a rule that errs from one that finds what the others miss,
+so the start decides. A rule that objects seldom may have found a kind of bad
+texts of its own; the other texts start by the majority of their votes. A rule
+that alone objects to a large part of the texts is outvoted. Texts are counted by
 their votes first, so the fit sees one row for each combination of votes,
 whatever the number of texts, and still covers them all.
 
@@ -26,9 +28,9 @@ from workledger.llm.texts import covered, documents, stored, window_hashes, word
 SYMBOLS = b"#*$%&|<>"
 BLANKS_AND_TAILS = bytes([9, 10, 11, 12, 13, 32, *range(0x80, 0xC0)])  # UTF-8: bytes after the first of a character
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
-# What to expect before counting, in texts for each text: bad votes, abstentions and good votes on bad and on good texts.
-# Rules are written to object seldom to good texts, so it takes many such cases to believe otherwise.
-EXPECTED = np.array([[0.006, 0.002, 0.012], [0.01, 0.3, 9.7]])
+# Texts assumed before counting, the same for any number of texts: bad votes, abstentions and good votes on good and on bad texts.
+ASSUMED = np.array([[0.01, 0.01, 1.0], [0.1, 0.01, 0.1]])
+SELDOM = 0.2  # a rule that objects to a larger part of the texts needs others to agree
 # Rule: (measure, good up to, bad from); between the two it abstains.
 RULES = {
     "symbols": ("n_symbols / n_words", 0.02, 0.1),
@@ -53,17 +55,22 @@ def counts(text: bytes) -> tuple[int, ...]:
 
 def weigh(votes: np.ndarray, times: np.ndarray, passes: int = 100) -> np.ndarray:
     """Probability that each combination of ``votes`` (-1 bad, 0 abstained, 1 good), seen ``times`` often, is good."""
-    good = np.where((votes < 0).any(1), 0.001, 0.999)
+    objected = votes < 0
+    found = objected[:, times @ objected < SELDOM * times.sum()]
+    majority = np.where(found.any(1), 0, (1 + np.sign(votes.sum(1))) / 2)
+    kinds = np.column_stack([majority, np.where(found.any(1), 0, 1 - majority), found / np.maximum(1, found.sum(1, keepdims=True))])
+    possible = np.column_stack([np.ones(len(votes), bool), objected.any(1), found])
     for _ in range(passes):
-        likely = np.zeros((len(votes), 2))
-        for side, weight in enumerate((times * (1 - good), times * good)):
-            likely[:, side] = np.log(weight.sum() + 1)
+        likely = np.zeros(kinds.shape)
+        for kind, weight in enumerate((times[:, None] * kinds).T):
+            likely[:, kind] = np.log(weight.sum() + 1)
             for rule in votes.T:
-                seen = np.array([weight[rule == v].sum() for v in (-1, 0, 1)]) + 1.0
-                seen += times.sum() * EXPECTED[side]
-                likely[:, side] += np.log(seen / seen.sum())[rule + 1]
-        good = 1 / (1 + np.exp(np.clip(likely[:, 0] - likely[:, 1], -700, 700)))
-    return good
+                seen = np.array([weight[rule == v].sum() for v in (-1, 0, 1)]) + ASSUMED[min(kind, 1)]
+                likely[:, kind] += np.log(seen / seen.sum())[rule + 1]
+        likely[~possible] = -np.inf
+        kinds = np.exp(likely - likely.max(1, keepdims=True))
+        kinds /= kinds.sum(1, keepdims=True)
+    return kinds[:, 0]
 
 
 def judge(docs: DataFrame) -> DataFrame:
