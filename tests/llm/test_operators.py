@@ -216,6 +216,15 @@ def test_contexts_at_the_start_and_after_long_words_reveal_numbers(spark):
     assert learned[150] == [(len(link) + 5, len(link) + 17, "phone")]
 
 
+def test_long_chains_of_contexts_reveal_numbers(spark):
+    # Made-up numbers: each word stands before ten of them, two of which the word before it doesn't share.
+    numbers = [f"{'+1 ' if i < 10 else ''}555 010 {1000 + i}" for i in range(26)]
+    rows = [f"x {word}: {n}" for i, word in enumerate("abcdefghi") for n in numbers[2 * i:2 * i + 10]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = personal_data.find_personal_data(docs)
+    assert found.where("size(base) + size(learned) = 0").count() == 0
+
+
 def test_contexts_name_the_last_two_words_whole():
     text = "1 aa  bb cc dd 2 ee:3" + "x" * 100 + "4"  # made up
     at = {c: text.index(c) for c in "1234"}

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from workledger.llm.texts import stored
 
 KINDS = ("email", "ip", "card", "phone")
-SUPPORT, TRUST, PASSES = 5, 0.8, 3
+SUPPORT, TRUST = 5, 0.8
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -136,18 +136,23 @@ def mentions(docs: DataFrame) -> DataFrame:
                                   "value long, patterns array<string>>>")
 
 
-def trusted_patterns(found: DataFrame, support: int = SUPPORT, trust: float = TRUST, passes: int = PASSES) -> DataFrame:
-    """kind and pattern of the contexts that mark personal data, from the result of ``mentions``."""
+def trusted_patterns(found: DataFrame, support: int = SUPPORT, trust: float = TRUST) -> DataFrame:
+    """kind and pattern of the contexts that mark personal data, from the result of ``mentions``.
+
+    Passes go on until one adds no known value.
+    """
     each = found.select(F.explode("found").alias("m")).select("m.kind", "m.fixed", "m.value", F.explode("m.patterns").alias("pattern"))
     graph = stored(each.groupBy("pattern", "kind", "value").agg(F.max("fixed").alias("fixed")), "patterns")
     known = graph.where("fixed").select("kind", "value").distinct()
-    for _ in range(passes):
+    before, size = -1, known.count()
+    while size > before:
         marked = graph.join(known.withColumn("known", F.lit(1)), ["kind", "value"], "left")
         scores = marked.groupBy("pattern", "kind").agg(F.count("*").alias("values"), F.count("known").alias("seeds"))
         every = scores.groupBy("pattern").agg(F.sum("values").alias("all"))
         patterns = stored(scores.join(every, "pattern").where((F.col("seeds") >= support) & (F.col("seeds") >= trust * F.col("all")))
                           .select("kind", "pattern"), "trusted")
         known = stored(known.unionByName(graph.join(patterns, ["kind", "pattern"]).select("kind", "value")).distinct(), "known")
+        before, size = size, known.count()
     return patterns
 
 
