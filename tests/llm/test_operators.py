@@ -86,6 +86,12 @@ def test_grammar_gives_any_range_of_ids():
         assert grammar_store.token_range(block, start, stop).tolist() == ids[start:stop].tolist()
 
 
+def test_grammar_shortens_long_repeats():
+    rules, lengths, symbols = grammar_store.replace_pairs(np.tile(np.arange(1000, dtype=np.uint32), 64), 1000)
+    assert len(symbols) <= 64 and lengths.max() >= 1000
+    assert grammar_store.expand(symbols, 1000, rules).tolist() == [*range(1000)] * 64
+
+
 def test_passages_that_occur_earlier_go(docs, texts, nothing):
     seen, want = set(), []
     for i, t in sorted(texts, key=lambda r: (r[0], r[1] or "")):

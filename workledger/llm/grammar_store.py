@@ -38,7 +38,7 @@ SCHEMA = ("shard int, block int, block_start long, n_tokens long, doc_ids array<
           "first_rule long, rules binary, rule_lengths binary, symbols binary")
 
 
-def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32, most_rounds: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules, their expansion lengths and the remaining symbols of ``ids``.
 
     Each round replaces, together, all pairs that occur ``least`` times or
@@ -46,9 +46,7 @@ def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32, most_rounds
     """
     seq, rules, lengths = ids.astype(np.uint64), [np.empty((0, 2), np.uint32)], np.ones(0, np.uint32)
     top = first_rule
-    for _ in range(most_rounds):
-        if len(seq) < 2:
-            break
+    while len(seq) > 1:
         keys = (seq[:-1] << np.uint64(32)) | seq[1:]
         ordered = np.sort(keys)
         edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
