@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from workledger.llm import (
     byte_bpe, chat, decontamination, grammar_store, ngram_join, partial_matching, personal_data, quality_model,
     quality_rules, substring_dedup)
@@ -60,6 +61,11 @@ def test_byte_bpe_chunks_give_the_ids_of_whole_texts(spark, docs, texts, nothing
     assert byte_bpe.encode(nothing, ranks).count() == 0
 
 
+def test_pipeline_ends_with_the_decoded_texts(spark, docs, texts):
+    rows = corpus_pipeline.token_ids(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.decoded) for r in rows) == Counter((i, t or "") for i, t in texts)
+
+
 def test_token_store_reads_back_every_text(spark, docs, texts, nothing):
     from tokenizers import Tokenizer
 
