@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from workledger.llm import (
     byte_bpe, chat, decontamination, grammar_store, ngram_join, partial_matching, personal_data, quality_model,
-    quality_rules, substring_dedup)
+    quality_rules, queries, substring_dedup)
 from workledger.llm.texts import new_folder
 
 SCHEMA = "doc_id long, text string, block string, score string"  # the last two clash with names used inside
@@ -265,3 +265,13 @@ def test_best_branch_of_a_reply_tree_reads_back(spark):
     assert [(t.role, t.text) for t in row.turns] == [("user", tricky), ("assistant", tricky), ("", ""), ("assistant", "é")]
     assert chat.format_trees(messages, branches=5).count() == 2
     assert chat.format_trees(messages.where("false")).count() == 0
+
+
+def test_messages_without_tree_or_id_stay(spark):
+    # Made-up messages: 1 - 2 without a tree, and a reply without an id of its own.
+    rows = [(None, 1, None, "user", "a", 0.0), (None, 2, 1, "assistant", "b", 0.0), (5, 1, None, "user", "c", 0.0), (5, None, 1, "assistant", "d", 0.0)]
+    messages = spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double")
+    found = {(r.tree, r.leaf): [t.text for t in r.turns] for r in chat.read_back(chat.format_trees(messages)).collect()}
+    assert found == {(None, 2): ["a", "b"], (5, None): ["c", "d"]}
+    chain = messages.where("tree is null").select(F.col("tree").alias("conv_id"), F.col("node").alias("turn"), "role", "text")
+    assert [(r.conv_id, r.n_turns) for r in queries.formatted_conversations(chain).collect()] == [(None, 2)]

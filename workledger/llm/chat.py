@@ -14,7 +14,8 @@ inside a role becomes ``<\n``, so the formatted text reads back exactly. The
 loss mask lists the spans of the assistant's texts in the formatted text.
 
 A null role or text is an empty one, a null score counts as 0. A message whose
-parent is missing is a root. Messages need distinct ids within their tree.
+parent is missing is a root. Messages need distinct ids within their tree; a null
+tree is a tree like others, and a message with a null id can't have replies.
 Replies that form a circle have no root and give no path.
 """
 
@@ -72,7 +73,9 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     points, end exclusive). Paths of equal score rank by leaf.
     """
     messages = messages.select(
-        "tree", "node", "parent", F.coalesce("role", F.lit("")).alias("role"),
+        # Within structs, nulls equal each other in joins; a null parent stays null and equals nothing.
+        F.struct(F.col("tree").alias("id")).alias("tree"), F.struct(F.col("node").alias("id")).alias("node"),
+        F.when(F.col("parent").isNotNull(), F.struct(F.col("parent").alias("id"))).alias("parent"), F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
     paths = reply_paths(messages)
     steps = paths.join(messages.select("tree", "node", "role", "text", "score"), ["tree", "node"])
@@ -88,7 +91,7 @@ def format_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
         "turn", F.concat("head", "body", F.lit(END)).alias("piece"), "trained",
         (F.col("stop") - F.length("body")).alias("start"), "stop")))
     return pieces.groupBy("tree", "leaf").agg(turns.alias("turns")).select(
-        "tree", "leaf", F.array_join(F.transform("turns", lambda t: t["piece"]), "").alias("formatted"),
+        F.col("tree.id").alias("tree"), F.col("leaf.id").alias("leaf"), F.array_join(F.transform("turns", lambda t: t["piece"]), "").alias("formatted"),
         F.transform(F.filter("turns", lambda t: t["trained"]),
                     lambda t: F.struct(t["start"].alias("start"), t["stop"].alias("stop"))).alias("loss"))
 

@@ -66,7 +66,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     back = chat.read_back(made).select("tree", "leaf", "turns", "trained")
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     loss = F.array_join("trained", "")
-    return back.join(made.select("tree", "leaf", F.length("formatted").cast("long").alias("formatted_chars")), ["tree", "leaf"]).select(
+    sizes = made.select(F.col("tree").alias("of"), F.col("leaf").alias("last"), F.length("formatted").cast("long").alias("formatted_chars"))
+    return back.join(sizes, F.col("tree").eqNullSafe(F.col("of")) & (F.col("leaf") == F.col("last"))).select(
         F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(told.cast("binary"), 256).alias("turns_sha256"), F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss.cast("binary"), 256).alias("loss_sha256"), "formatted_chars")
