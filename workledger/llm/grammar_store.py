@@ -38,18 +38,22 @@ SCHEMA = ("shard int, block int, block_start long, n_tokens long, doc_ids array<
           "first_rule long, rules binary, rule_lengths binary, symbols binary")
 
 
-def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32, border: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules, their expansion lengths and the remaining symbols of ``ids``.
 
     Each round replaces, together, all pairs that occur ``least`` times or
-    more. Where two such pairs overlap, the more frequent one wins.
+    more. Where two such pairs overlap, the more frequent one wins; in a run of
+    one id, every other place is taken. A pair that was rare stays so unless it
+    holds a new symbol, so later rounds count few pairs. No pair holds ``border``.
     """
     seq, rules, lengths = ids.astype(np.uint64), [np.empty((0, 2), np.uint32)], np.ones(0, np.uint32)
+    live = np.ones(max(0, len(seq) - 1), bool) if border is None else (seq[:-1] != border) & (seq[1:] != border)
     top = first_rule
-    while len(seq) > 1:
-        keys = (seq[:-1] << np.uint64(32)) | seq[1:]
+    while True:
+        place = np.flatnonzero(live)
+        keys = (seq[place] << np.uint64(32)) | seq[place + 1]
         ordered = np.sort(keys)
-        edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+        edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))[:len(ordered)]
         counts = np.diff(np.append(edges, len(ordered)))
         frequent = counts >= least
         if not frequent.any():
@@ -59,21 +63,39 @@ def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32) -> tuple[np
         hashed[pair_hash(pairs)] = True
         maybe = np.flatnonzero(hashed[pair_hash(keys)])
         slot = np.minimum(np.searchsorted(pairs, keys[maybe]), len(pairs) - 1)
-        weight = np.zeros(len(keys), np.int64)
-        weight[maybe] = np.where(pairs[slot] == keys[maybe], counts[slot] * len(pairs) + slot, 0)
-        padded = np.concatenate(([0], weight, [0]))
-        at = np.flatnonzero((weight > 0) & (weight > padded[:-2]) & (weight >= padded[2:]))
-        used, rule = np.unique(weight[at] % len(pairs), return_inverse=True)
+        weight = np.zeros(len(seq) + 1, np.int64)  # of the pair that starts one place before
+        weight[place[maybe] + 1] = np.where(pairs[slot] == keys[maybe], counts[slot] * len(pairs) + slot, 0)
+        at = chosen(weight)
+        used, rule = np.unique(weight[at + 1] % len(pairs), return_inverse=True)
         new = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         rules.append(new)
         lengths = np.append(lengths, expansion(new, first_rule, lengths).sum(1)).astype(np.uint32)
         seq[at] = rule.astype(np.uint64) + np.uint64(top)
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
+        made, again = (seq >= top)[keep], (weight[1:] > 0)[keep]
         seq, top = seq[keep], top + len(used)
+        live = made[:-1] | made[1:] | again[:-1]
+        if border is not None:
+            live &= (seq[:-1] != border) & (seq[1:] != border)
     return np.concatenate(rules), lengths, seq.astype(np.uint32)
 
 
+def chosen(weight: np.ndarray) -> np.ndarray:
+    """Places of the pairs to replace: heavier than their neighbours, and every other one of equal neighbours.
+
+    ``weight`` has a zero at both ends.
+    """
+    own, before, after = weight[1:-1], weight[:-2], weight[2:]
+    best = (own > 0) & (own >= before) & (own >= after)
+    if ((own == before) & best).any():
+        starts = np.concatenate(([0], 1 + np.flatnonzero(own[1:] != own[:-1])))
+        runs = np.diff(np.append(starts, len(own)))
+        odd = (np.arange(len(own)) - np.repeat(starts, runs) + np.repeat(before[starts] > own[starts], runs)) % 2
+        best = (own > 0) & (own >= after) & (odd == 0)
+    return np.flatnonzero(best)
+
+
 def pair_hash(keys: np.ndarray) -> np.ndarray:
     """20 bits of each 64-bit key."""
     return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workledger.llm import (
-    byte_bpe, chat, decontamination, grammar_store, ngram_join, partial_matching, personal_data, quality_model,
-    quality_rules, substring_dedup)
+    byte_bpe, chat, conversation_repair, decontamination, embedding_join, grammar_store, ngram_join, partial_matching, personal_data,
+    quality_model, quality_rules, substring_dedup, whitening)
 from workledger.llm.texts import new_folder
 
 ACCEPTED = 0.3  # least quality score of a document worth keeping
@@ -118,3 +118,23 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     numbers = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *numbers, F.sha2(told(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         told(F.concat("base", "learned")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of all embeddings along their four directions of most spread."""
+    return whitening.whiten(table(spark, root, "embeddings"), components=4)
+
+
+def embedding_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more; the first of each group is kept."""
+    found = embedding_join.near_copies(table(spark, root, "embeddings"), cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults of conversations (conv_id, turn, role, text), their cheapest repair and the digest of what it gives."""
+    report, messages = conversation_repair.repair(conversations)
+    made = conversation_repair.digests(messages).withColumnRenamed("conv_id", "of")
+    return report.join(made, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
