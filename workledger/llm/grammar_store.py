@@ -23,6 +23,7 @@ ordered by text, and an empty table gives an empty store.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,53 +53,45 @@ def replace_pairs(ids: np.ndarray, first_rule: int, least: int = 32, border: int
     while True:
         place = np.flatnonzero(live)
         keys = (seq[place] << np.uint64(32)) | seq[place + 1]
-        ordered = np.sort(keys)
-        edges = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))[:len(ordered)]
-        counts = np.diff(np.append(edges, len(ordered)))
-        frequent = counts >= least
-        if not frequent.any():
+        hashes = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+        maybe = np.bincount(hashes, minlength=1 << 20)[hashes] >= least  # most pairs aren't frequent, nor are their hashes
+        place, keys = place[maybe], keys[maybe]
+        pairs, counts = np.unique(keys, return_counts=True)
+        pairs, counts = pairs[counts >= least], counts[counts >= least]
+        if not len(pairs):
             break
-        pairs, counts = ordered[edges[frequent]], counts[frequent]
-        hashed = np.zeros(1 << 20, bool)  # most pairs aren't frequent, and a look at their hash shows it
-        hashed[pair_hash(pairs)] = True
-        maybe = np.flatnonzero(hashed[pair_hash(keys)])
-        slot = np.minimum(np.searchsorted(pairs, keys[maybe]), len(pairs) - 1)
-        weight = np.zeros(len(seq) + 1, np.int64)  # of the pair that starts one place before
-        weight[place[maybe] + 1] = np.where(pairs[slot] == keys[maybe], counts[slot] * len(pairs) + slot, 0)
-        at = chosen(weight)
-        used, rule = np.unique(weight[at + 1] % len(pairs), return_inverse=True)
+        pair = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
+        frequent = pairs[pair] == keys
+        place, pair = place[frequent], pair[frequent]
+        taken = chosen(place, counts[pair] * len(pairs) + pair)
+        at, (used, rule) = place[taken], np.unique(pair[taken], return_inverse=True)
         new = np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         rules.append(new)
         lengths = np.append(lengths, expansion(new, first_rule, lengths).sum(1)).astype(np.uint32)
         seq[at] = rule.astype(np.uint64) + np.uint64(top)
+        live = np.zeros(len(seq), bool)  # a symbol whose pairs can be frequent in the next round
+        live[place] = live[at] = True
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
-        made, again = (seq >= top)[keep], (weight[1:] > 0)[keep]
-        seq, top = seq[keep], top + len(used)
-        live = made[:-1] | made[1:] | again[:-1]
+        made, live, seq = (seq >= top)[keep], live[keep], seq[keep]
+        live, top = live[:-1] | made[1:], top + len(used)
         if border is not None:
             live &= (seq[:-1] != border) & (seq[1:] != border)
     return np.concatenate(rules), lengths, seq.astype(np.uint32)
 
 
-def chosen(weight: np.ndarray) -> np.ndarray:
-    """Places of the pairs to replace: heavier than their neighbours, and every other one of equal neighbours.
+def chosen(place: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Which pairs to replace: those heavier than overlapping ones, and every other one of a run of equals.
 
-    ``weight`` has a zero at both ends.
+    ``place`` is where each pair starts, ascending.
     """
-    own, before, after = weight[1:-1], weight[:-2], weight[2:]
-    best = (own > 0) & (own >= before) & (own >= after)
-    if ((own == before) & best).any():
-        starts = np.concatenate(([0], 1 + np.flatnonzero(own[1:] != own[:-1])))
-        runs = np.diff(np.append(starts, len(own)))
-        odd = (np.arange(len(own)) - np.repeat(starts, runs) + np.repeat(before[starts] > own[starts], runs)) % 2
-        best = (own > 0) & (own >= after) & (odd == 0)
-    return np.flatnonzero(best)
-
-
-def pair_hash(keys: np.ndarray) -> np.ndarray:
-    """20 bits of each 64-bit key."""
-    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+    beside = np.concatenate(([False], np.diff(place) == 1, [False]))
+    before = np.where(beside[:-1], np.roll(weight, 1), 0)
+    after = np.where(beside[1:], np.roll(weight, -1), 0)
+    starts = np.flatnonzero(weight != before)
+    runs = np.diff(np.append(starts, len(weight)))
+    odd = (np.arange(len(weight)) - np.repeat(starts, runs) + np.repeat(before[starts] > weight[starts], runs)) % 2
+    return np.flatnonzero((weight >= after) & (odd == 0))
 
 
 def expansion(symbols: np.ndarray, first_rule: int, rule_lengths: np.ndarray) -> np.ndarray:
@@ -111,14 +104,17 @@ def expansion(symbols: np.ndarray, first_rule: int, rule_lengths: np.ndarray) ->
 
 def expand(symbols: np.ndarray, first_rule: int, rules: np.ndarray) -> np.ndarray:
     """The ids that ``symbols`` stand for."""
-    while (made := symbols >= first_rule).any():
-        at = np.cumsum(1 + made) - 1 - made
-        out = np.empty(len(symbols) + int(made.sum()), np.uint32)
-        out[at[~made]] = symbols[~made]
-        pair = rules[symbols[made] - first_rule]
-        out[at[made]], out[at[made] + 1] = pair[:, 0], pair[:, 1]
-        symbols = out
-    return symbols
+    parts: list[bytes] = []  # of each rule, in ids of four bytes
+    for left, right in rules.tolist():
+        parts.append((parts[left - first_rule] if left >= first_rule else left.to_bytes(4, "little"))
+                     + (parts[right - first_rule] if right >= first_rule else right.to_bytes(4, "little")))
+    sizes = np.array([len(p) // 4 for p in parts], np.int64)
+    ids = np.concatenate([np.frombuffer(b"".join(parts), "<u4"), symbols])
+    made = symbols >= first_rule
+    source, size = len(ids) - len(symbols) + np.arange(len(symbols)), np.ones(len(symbols), np.int64)
+    rule = symbols[made] - first_rule
+    source[made], size[made] = (np.cumsum(sizes) - sizes)[rule], sizes[rule]
+    return ids[np.repeat(source - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
 
 def token_range(row: dict, start: int, stop: int) -> np.ndarray:
@@ -173,7 +169,7 @@ class Words:
         if len(self.known) > self.most:  # start afresh rather than grow with the data
             self.known = {}
         texts = [text.lower() for text in texts]
-        self.learn(list({w for text in texts for w in text.split() if w not in self.known}))
+        self.learn(list(set(chain.from_iterable(map(bytes.split, texts))).difference(self.known)))
         for text in texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), np.uint32)
 
