@@ -21,38 +21,54 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workledger.llm.texts import block_count, blocked, stored
 
 ORDER = 5  # at most 7, as a context and its next byte travel as one 64-bit number
 BLOCK_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
 BLANK, STOP = b" ", b"\n"
 # Byte values a lower-cased word can hold, and the one mark that may follow it or stand in its place.
 SYMBOLS = 256 - 6 - 26 + 1
 
 
-def events(texts: list[list[bytes]], order: int) -> tuple[pa.ChunkedArray, np.ndarray]:
+def events(texts: list[list[bytes]], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Context and next symbol, as one number, of each byte of the texts (lists of words), and how many each text has."""
-    sizes, found, piece = np.array([sum(map(len, words)) + len(words) + 1 for words in texts], np.int64), [], 1 << 20
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // piece, prepend=0)) + 1
-    for lo, hi in zip([0, *cuts], [*cuts, len(texts)], strict=True):
-        lines = b"".join(BLANK * order + b"".join(w + BLANK for w in words) + STOP for words in texts[lo:hi])
-        line = np.frombuffer(lines, np.uint8).astype(np.uint64)
-        keys = np.zeros(max(0, len(line) - order), np.uint64)
-        for i in range(order + 1 if len(keys) else 0):
-            keys = (keys << np.uint64(8)) | line[i:i + len(keys)]
-        starts = np.cumsum(sizes[lo:hi] + order)[:-1]
-        inside = np.ones(len(keys), bool)
-        inside[(starts[:, None] - order + np.arange(order)).ravel()] = False  # the next symbol would be a blank before a text
-        found.append(pa.array(keys[inside].view(np.int64)))
-    return pa.chunked_array(found, pa.int64()), sizes
+    sizes = np.array([sum(map(len, words)) + len(words) + 1 for words in texts], np.int64)
+    lines = b"".join(BLANK * order + b"".join(w + BLANK for w in words) + STOP for words in texts)
+    line = np.frombuffer(lines, np.uint8).astype(np.uint64)
+    keys = np.zeros(max(0, len(line) - order), np.uint64)
+    for i in range(order + 1 if len(keys) else 0):
+        keys = (keys << np.uint64(8)) | line[i:i + len(keys)]
+    starts = np.cumsum(sizes + order)[:-1]
+    inside = np.ones(len(keys), bool)
+    inside[(starts[:, None] - order + np.arange(order)).ravel()] = False  # the next symbol would be a blank before a text
+    return keys[inside].view(np.int64), sizes
+
+
+def slices(table: pa.Table, size: int = SLICE_BYTES) -> Iterator[pa.Table]:
+    """The rows of a block, about ``size`` bytes of text at a time, so that only little is taken apart at once."""
+    part = np.cumsum(pc.binary_length(table.column("text")).to_numpy()) // size
+    cuts = [0, *(1 + np.flatnonzero(np.diff(part))).tolist(), table.num_rows]
+    for lo, hi in zip(cuts, cuts[1:], strict=False):
+        yield table.slice(lo, hi - lo)
+
+
+def merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys, ascending, and their summed counts."""
+    keys, n = (np.concatenate(c) for c in zip(*counts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(n, first)
 
 
 def distribution(context: bytes, wanted: list[int], seen: dict[bytes, dict[int, int]]) -> list[float]:
@@ -83,62 +99,62 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, block_bytes: in
     """
     texts = blocked(docs, block_count(docs, block_bytes)).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
 
-    def counted(table: pa.Table) -> tuple[list[list[bytes]], Counter, set]:
-        words = [t.lower().split() for t in table.column("text").to_pylist()]
-        training = [w for w, out in zip(words, table.column("held_out").to_pylist(), strict=True) if not out]
-        counts = Counter(chain.from_iterable(training))
-        counts[b""] = len(training)
-        return words, counts, set(chain.from_iterable(words)) | {b""}
+    def split(some: pa.Table) -> list[list[bytes]]:
+        return [t.lower().split() for t in some.column("text").to_pylist()]
 
     def count(table: pa.Table) -> pa.Table:
-        texts, counts, known = counted(table)
-        out = table.column("held_out").to_numpy()
-        learned, _ = events([w for w, o in zip(texts, out, strict=True) if not o], order)
-        others, _ = events([w for w, o in zip(texts, out, strict=True) if o], order)
-        encoded = pa.chunked_array([*learned.chunks, *others.chunks], pa.int64()).dictionary_encode()
-        contexts = encoded.chunk(0).dictionary
-        which = np.concatenate([c.indices.to_numpy() for c in encoded.chunks])
-        n = np.bincount(which[:len(learned)], minlength=len(contexts))
+        words, found, new = Counter(), [], 0
+        for some in slices(table):
+            texts, out = split(some), some.column("held_out").to_numpy()
+            training = [w for w, o in zip(texts, out, strict=True) if not o]
+            words.update(chain.from_iterable(training))
+            words.update({b"": len(training)})
+            words.update(dict.fromkeys(chain.from_iterable(texts), 0))
+            for learned, some_texts in ((1, training), (0, [w for w, o in zip(texts, out, strict=True) if o])):
+                if some_texts:
+                    keys, n = np.unique(events(some_texts, order)[0], return_counts=True)
+                    found.append((keys, learned * n.astype(np.int32)))
+                    new += len(keys)
+            if new > len(found[0][0]):  # merge as soon as it halves what is held
+                found, new = [merged(found)], 0
+        contexts, n = merged(found)
         return pa.table({
-            "block": pa.array([table.column("block")[0].as_py()] * (len(known) + len(n)), pa.int32()),
-            "word": pa.array([*known, *[None] * len(n)], pa.binary()),
-            "context": pa.concat_arrays([pa.nulls(len(known), pa.int64()), contexts]),
-            "n": pa.concat_arrays([pa.array([counts[w] for w in known], pa.int64()), pa.array(n)])})
+            "block": pa.array(np.full(len(words) + len(n), table.column("block")[0].as_py(), np.int32)),
+            "word": pa.concat_arrays([pa.array(list(words), pa.binary()), pa.nulls(len(n), pa.binary())]),
+            "context": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(contexts)]),
+            "n": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)), n]), pa.int64())})
 
     counts = stored(texts.groupBy("block").applyInArrow(count, "block int, word binary, context long, n long"), "counts")
-    by_word = Window.partitionBy("word")  # a row for each block at most
-    words = stored(counts.where("word is not null").select(
-        "block", "word", "n", F.sum("n").over(by_word).alias("total"),
-        (F.row_number().over(by_word.orderBy("block")) == 1).alias("first")), "words")
-    tokens, different = words.where("first").agg(F.sum("total"), F.count_if(F.col("total") > 0)).first()
-    tokens, different = tokens or 0, different or 0
+    words = counts.where("word is not null")
+    totals = stored(words.groupBy("word").agg(F.sum("n").alias("total")), "words")
+    tokens, different = totals.agg(F.sum("total"), F.count_if(F.col("total") > 0)).first()
+    tokens = tokens or 0
     contexts = counts.where("word is null").select("block", "context", "n")
     learned = contexts.join(predictions(contexts.groupBy("context").agg(F.sum("n").alias("n")), order), "context")
-    sent = words.where("total <> n").select("block", "word", F.lit(None).cast("long").alias("context"), F.col("total").cast("double").alias("value"))
+    sent = words.join(totals, "word").select("block", "word", F.lit(None).cast("long").alias("context"), F.col("total").cast("double").alias("value"))
     sent = sent.unionByName(learned.select("block", F.lit(None).cast("binary").alias("word"), "context", "value"))
 
     def rate(table: pa.Table, figures: pa.Table) -> pa.Table:
-        words, counts, known = counted(table)
         is_context = figures.column("context").is_valid()
         learned, totals = figures.filter(is_context), figures.filter(pc.invert(is_context))
-        counts.update({w: int(n) - counts[w] for w, n in zip(totals.column("word").to_pylist(), totals.column("value").to_pylist(), strict=True)})
-        found, sizes = events(words, order)
-        found, contexts = found.dictionary_encode(), learned.column("context").to_numpy()
+        totals = dict(zip(totals.column("word").to_pylist(), totals.column("value").to_pylist(), strict=True))
+        contexts = learned.column("context").to_numpy()
         by_context = np.argsort(contexts)
-        at = np.searchsorted(contexts, found.chunk(0).dictionary.to_numpy(), sorter=by_context)
-        log_p = learned.column("value").to_numpy()[by_context[at]]
-        model = np.add.reduceat(np.concatenate([log_p[c.indices.to_numpy()] for c in found.chunks]), np.cumsum(sizes) - sizes)
-        place = {w: i for i, w in enumerate(known)}
-        total = np.array([counts[w] for w in known], np.float64)
-        base = np.log10((total + 0.5) / (tokens + 0.5 * (different + 1)))
-        rows = [np.array([place[b""], *map(place.__getitem__, w)]) for w in words]
-        return pa.table({
-            "doc_id": table.column("doc_id"), "held_out": table.column("held_out"),
-            "n_tokens": pa.array([len(r) for r in rows], pa.int64()),
-            "n_known": pa.array([int((total[r] > 0).sum()) for r in rows], pa.int64()),
-            "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
-            "base_score": pa.array([float(base[r].sum()) for r in rows], pa.float64()),
-            "score": pa.array(model, pa.float64())})
+        contexts, values = contexts[by_context], learned.column("value").to_numpy()[by_context]
+        rows = []
+        for some in slices(table):
+            texts = split(some)
+            found, sizes = events(texts, order)
+            model = np.add.reduceat(values[np.searchsorted(contexts, found)], np.cumsum(sizes) - sizes)
+            n = [len(words) + 1 for words in texts]
+            total = np.fromiter((totals[w] for words in texts for w in chain(words, (b"",))), np.float64, sum(n))
+            starts = np.cumsum(n) - n
+            base = np.add.reduceat(np.log10((total + 0.5) / (tokens + 0.5 * (different + 1))), starts)
+            rows.append(pa.table({
+                "doc_id": some.column("doc_id"), "held_out": some.column("held_out"), "n_tokens": pa.array(n, pa.int64()),
+                "n_known": pa.array(np.add.reduceat((total > 0).astype(np.int64), starts)),
+                "train_tokens": pa.array([tokens] * len(n), pa.int64()), "base_score": pa.array(base), "score": pa.array(model)}))
+        return pa.concat_tables(rows)
 
     return texts.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
         rate, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
