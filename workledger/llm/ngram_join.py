@@ -42,6 +42,7 @@ from workledger.llm.texts import (
 CELL = 4096
 BUCKET_BYTES = 32 << 20
 SLOTS = 1 << 20
+SLOT_PARTS = 64  # pieces in which their counts are added up
 CHUNK = 2000  # documents whose equal parts are merged before the shuffle
 
 
@@ -114,15 +115,25 @@ def frequent_slots(docs: DataFrame, shingle: int) -> np.ndarray:
         for b in batches:
             for text in b.column("text").to_pylist():
                 np.add.at(seen, (shingles(text, shingle) & np.uint64(SLOTS - 1)).astype(np.int64), 1)
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(seen[used])], ["slot", "n"])
-
-    counts = documents(docs).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "slots")
-    usual = (counts.agg(F.sum("n")).first()[0] or 0) / SLOTS
-    out = np.zeros(SLOTS, bool)
-    out[[r[0] for r in counts.where(F.col("n") > 2 * usual + 20).select("slot").collect()]] = True
-    return out
+        yield from sent(dict(enumerate(seen.reshape(SLOT_PARTS, -1))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for b in batches:
+            for part, counts in zip(b.column("part").to_pylist(), b.column("counts").to_pylist(), strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield from sent(total)
+
+    def sent(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for part, n in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([n.tobytes()])], ["part", "counts"])
+
+    counts = documents(docs).mapInArrow(count, "part int, counts binary").repartition("part").mapInArrow(add, "part int, counts binary")
+    found = {part: np.frombuffer(n, np.int64) for part, n in counts.collect()}  # SLOTS numbers
+    if not found:
+        return np.zeros(SLOTS, bool)
+    seen = np.concatenate([found[part] for part in range(SLOT_PARTS)])
+    return seen > 2 * seen.mean() + 20
 
 
 def prefix_tree(sets: list[np.ndarray]) -> tuple:
