@@ -189,7 +189,7 @@ def test_quality_model_learns_from_labels_and_rates_other_texts(spark, nothing):
     assert quality_model.score(nothing, quality_model.train(nothing, labels, F.lit(True))).count() == 0
 
 
-def test_rules_outvote_none_and_reject_what_one_finds(spark, nothing):
+def test_texts_full_of_symbols_are_rejected(spark, nothing):
     rng = random.Random(5)
     rows = [(i, " ".join("".join(rng.choices("abcdef", k=6)) + ("#$" if i % 10 == 0 else "") for _ in range(80)), "b", "s") for i in range(200)]
     verdicts = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame([*rows, (900, None, "b", "s")], SCHEMA)).collect()}
@@ -197,12 +197,41 @@ def test_rules_outvote_none_and_reject_what_one_finds(spark, nothing):
     assert quality_rules.judge(nothing).count() == 0
 
 
+def cast_votes(*objecting: str) -> list[int]:
+    return [-1 if rule in objecting else 1 for rule in quality_rules.RULES]
+
+
 @pytest.mark.parametrize("size", [1, 1000, 10 ** 7])
-def test_a_rule_that_alone_objects_to_many_texts_is_outvoted(size):
-    # Made-up votes: the first rule alone objects to a third of the texts, the others agree on a few bad ones.
-    votes = np.array([[1] * 6, [-1] + [1] * 5, [1, -1, -1, -1, -1, 1], [-1, -1, -1, -1, -1, 1]])
-    good = quality_rules.weigh(votes, np.array([60.0, 33, 5, 2]) * size)
-    assert (good > 0.5).tolist() == [True, True, False, False]
+@pytest.mark.parametrize("rule", quality_rules.RULES)
+def test_a_rule_that_objects_alone_is_outvoted_whatever_its_share(rule, size):
+    # Made-up votes: one rule alone objects to a growing share of the texts, two others agree on a few bad ones.
+    votes = np.array([cast_votes(), cast_votes(rule), cast_votes("symbols", "word_ends"), cast_votes("capitals", "marks")])
+    good = np.array([quality_rules.weigh(votes, np.array([95.0 - share, share, 3, 2]) * size)
+                     for share in (1, 2, 5, 10, 19, 20, 21, 35, 50)])
+    assert (good[:, :2] > 0.5).all() and (good[:, 2:] < 0.5).all()
+    assert np.abs(np.diff(good, axis=0)).max() < 0.1
+
+
+def test_a_common_defect_counts_when_its_rules_agree():
+    votes = np.array([cast_votes(), cast_votes("repetition", "stutters")])
+    for share in (1, 20, 60):
+        assert (quality_rules.weigh(votes, np.array([100.0 - share, share])) > 0.5).tolist() == [True, False]
+
+
+def test_rule_counts_equal_plain_ones(spark, docs, texts):
+    rows = [*texts, (900, "a b c a b c x\n\na b c a b c x\n ##$ |\n"), (901, "é" * 3 + " é #é"), (902, "no\x1cblank \x85 here")]  # made up
+    for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        words = [words_of(t or "") for i, t in rows if i == r.doc_id]
+        texts_of = [t or "" for i, t in rows if i == r.doc_id]
+        expected = []
+        for w, t in zip(words, texts_of, strict=True):
+            windows = Counter(tuple(w[i:i + 3]) for i in range(len(w) - 2))
+            again = {i + j for i in range(len(w) - 2) if windows[tuple(w[i:i + 3])] > 1 for j in range(3)}
+            lines = [line for line in t.split("\n") if words_of(line)]
+            expected.append((len(w), sum(map(len, w)), len(re.findall("[#*$%&|<>]", t)), len(lines) - len(set(lines)), len(again),
+                             len(w) < 50 or 100 * len(again) > 50 * len(w)))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed) in expected
+        assert not (r.base_failed and r.kept)
 
 
 def test_contexts_of_known_phone_numbers_reveal_others(spark, nothing):
