@@ -137,8 +137,8 @@ def _fold_batches(batches, judge: _Judge, out_cols: list[str]):
         yield out
 
 
-def fold(rows: DataFrame, limit: int, use_dup: bool, use_quota: bool, use_overlap: bool
-         ) -> DataFrame:
+def fold(rows: DataFrame, limit: int, use_dup: bool, use_quota: bool, use_overlap: bool,
+         tie_break: list[str] | None = None) -> DataFrame:
     """Judge rows in order within each (collaborator, island); adds ``reason``.
 
     ``rows`` needs task_id, collaborator_id, entered_at, start_date,
@@ -168,7 +168,7 @@ def fold(rows: DataFrame, limit: int, use_dup: bool, use_quota: bool, use_overla
     out_cols = [f.name for f in schema.fields]
     # Rows equal in judging order are taken with NULLs first on the remaining
     # columns, so the verdicts do not depend on file or partition order.
-    ties = [c for c in TIE_BREAK if c in grouped.columns]
+    ties = [c for c in tie_break or TIE_BREAK if c in grouped.columns]
     ordered = (grouped.repartition(KEY, "island")
                .sortWithinPartitions(KEY, "island", "__t", "task_id", *ties))
 

@@ -179,7 +179,8 @@ def reject_overlaps(t: Tables, existing: DataFrame, new: DataFrame) -> DataFrame
 
 def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
                           limit: int = MONTHLY_LIMIT, markup: Decimal = MARKUP,
-                          on_error: str = "quarantine") -> Change:
+                          on_error: str = "quarantine",
+                          tie_break: list[str] | None = None) -> Change:
     """Full effect of inserting new collaborations.
 
     Tests, first failing one wins: 'missing task', 'missing collaborator',
@@ -187,8 +188,10 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
     'overlap'. Only accepted new rows count toward later tests. Accepted
     rows take the priced rate and default ``active`` to true; rejected
     rows keep what they came with. ``on_error="raise"`` fails the whole
-    batch when any row is rejected instead of setting it aside.
+    batch when any row is rejected instead of setting it aside. Columns in
+    ``tie_break`` order rows that were entered at once; the result keeps them.
     """
+    ties = tie_break or admission.TIE_BREAK
     existing_keys = (existing.select("task_id", "collaborator_id").distinct()
                      .withColumn("__dup_existing", F.lit(True)))
     j = with_task_facts(t, new, markup).join(existing_keys, ["task_id", "collaborator_id"], "left")
@@ -208,8 +211,7 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
     # duplicate-key test can still fail, and the first such row of a key wins.
     undated = ordered_index(candidates.where(F.col("start_date").isNull()),
                             ["task_id", "collaborator_id"],
-                            admission.ORDER + admission.TIE_BREAK,
-                            F.to_date("entered_at"), "__k")
+                            admission.ORDER + ties, F.to_date("entered_at"), "__k")
     ranked_undated = undated.withColumn(
         "reason", F.when(F.col("__k") > 0, F.lit("duplicate key"))).drop("__k")
 
@@ -219,10 +221,12 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
     dated = (dated.withColumn("__month", admission.month_number("start_date"))
              .join(counts, ["collaborator_id", "__month"], "left").drop("__month")
              .withColumn("existing_count", F.coalesce(F.col("existing_count"), F.lit(0)).cast("bigint")))
-    judged = admit_in_order(dated, limit)
+    judged = admit_in_order(dated, limit, ties)
 
     cols = ["task_id", "collaborator_id", "entered_at", "hours", "hourly_rate", "priced_rate",
             "active", "reason"]
+    kept = [c for c in ties if c not in cols]
+    cols += kept
     verdicts = (rejected_static.select(*cols).unionByName(ranked_undated.select(*cols))
                 .unionByName(judged.select(*cols)))
     ok = F.col("reason").isNull()
@@ -230,7 +234,7 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
         "task_id", "collaborator_id", "entered_at", "hours",
         F.when(ok, F.col("priced_rate")).otherwise(F.col("hourly_rate")).cast(MONEY).alias("hourly_rate"),
         F.when(ok, F.coalesce(F.col("active"), F.lit(True))).otherwise(F.col("active")).alias("active"),
-        ok.alias("accepted"), "reason")
+        ok.alias("accepted"), "reason", *kept)
     result = materialize(result)
     split_rejects(result, "reason", on_error)
     accepted = result.where(F.col("accepted")).select(*existing.columns)
@@ -239,7 +243,7 @@ def ingest_collaborations(t: Tables, existing: DataFrame, new: DataFrame,
                   {"collaborations": rejected}, result)
 
 
-def admit_in_order(dated: DataFrame, limit: int) -> DataFrame:
+def admit_in_order(dated: DataFrame, limit: int, ties: list[str] = admission.TIE_BREAK) -> DataFrame:
     """Duplicate-key, quota and overlap verdicts for dated candidates, in judging order.
 
     Only rows that could be accepted go through the sequential fold: the first
@@ -249,11 +253,12 @@ def admit_in_order(dated: DataFrame, limit: int) -> DataFrame:
     accepted, 'monthly quota' when their month was full by then, else
     'overlap'.
     """
-    key, order = "collaborator_id", admission.ORDER + admission.TIE_BREAK
+    key, order = "collaborator_id", admission.ORDER + ties
     free = materialize(ordered_index(dated.where(~F.col("over_existing")), ["task_id", key], order,
                                      F.to_date("entered_at"), "__copy"))
     able, unable = split_by_span(free.where(F.col("__copy") == 0).drop("__copy"), order, limit)
-    judged = materialize(admission.fold(able, limit, use_dup=True, use_quota=True, use_overlap=True))
+    judged = materialize(admission.fold(able, limit, use_dup=True, use_quota=True, use_overlap=True,
+                                      tie_break=ties))
     rest = (unable.unionByName(free.where(F.col("__copy") > 0).drop("__copy"))
             .unionByName(dated.where(F.col("over_existing")))
             .withColumn("__month", admission.month_number("start_date")))

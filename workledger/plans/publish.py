@@ -6,6 +6,8 @@ a ``_published`` marker written last that lists the path of every table
 of that version, changed or not. Readers only follow markers, so a job
 that stops before writing its marker leaves the previous version as the
 readable one, and a table path is never overwritten while a plan reads it.
+A version can also add rows to a table: they go to a folder of their own,
+partitioned by version, and readers of a version take the rows added up to it.
 Everything goes through Spark's own readers and writers, so the store
 works on any file system Spark can write to. Single writer per store.
 """
@@ -20,6 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workledger.schema import SPECS
 from workledger.session import shared_root
@@ -33,6 +36,7 @@ class Version:
     number: int
     tables: dict[str, str]
     meta: dict = field(default_factory=dict)
+    added: dict[str, int] = field(default_factory=dict)  # table: first version that added rows to it
 
 
 class Store:
@@ -42,21 +46,31 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.seen: Version | None = None
 
-    def versions(self) -> list[Version]:
+    def version(self, number: int) -> Version | None:
+        """A complete version, or None where there is none."""
         try:
-            lines = self.spark.read.text(f"{self.root}/v*/{MARKER}").collect()
+            lines = self.spark.read.text(f"{self.root}/v{number:06d}/{MARKER}").collect()
         except AnalysisException:
-            return []
-        out = []
-        for row in lines:
-            doc = json.loads(row.value)
-            out.append(Version(doc["version"], doc["tables"], doc.get("meta", {})))
-        return sorted(out, key=lambda v: v.number)
+            return None
+        doc = json.loads(lines[0].value)
+        return Version(doc["version"], doc["tables"], doc.get("meta", {}), doc.get("added", {}))
 
     def latest(self) -> Version | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        """The newest complete version.
+
+        Versions are numbered without gaps, so a search from the last one seen
+        reads few markers.
+        """
+        found, step = self.seen, 1
+        while (later := self.version((found.number if found else 0) + step)) is not None:
+            found, step = later, 2 * step
+        while step > 1:
+            step //= 2
+            found = self.version((found.number if found else 0) + step) or found
+        self.seen = found
+        return found
 
     def path(self, name: str, version: Version | None = None) -> str:
         version = version or self.latest()
@@ -68,6 +82,19 @@ class Store:
 
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         """A table of the newest complete version (or of ``version``)."""
+        version = version or self.latest()
+        if version is not None and name in version.added:
+            since = version.added[name]
+            added = self.spark.read.parquet(self._added(name)).where(F.col("version").between(since, version.number)).drop("version")
+            if name not in version.tables and name not in SPECS:
+                return added
+            return self._whole(name, version).unionByName(added)
+        return self._whole(name, version)
+
+    def _added(self, name: str) -> str:
+        return f"{self.root}/added/{name}.parquet"
+
+    def _whole(self, name: str, version: Version | None) -> DataFrame:
         path = self.path(name, version)
         if name in SPECS:
             return typed_scan(self.spark, path, SPECS[name])
@@ -77,27 +104,33 @@ class Store:
         version = version or self.latest()
         return {n: self.read(n, version) for n in names}
 
-    def publish(self, tables: dict[str, DataFrame], meta: dict | None = None) -> Version:
-        """Write ``tables`` as the next version; the marker goes last."""
+    def publish(self, tables: dict[str, DataFrame], meta: dict | None = None,
+                added: dict[str, DataFrame] | None = None) -> Version:
+        """Write ``tables`` as the next version, and only the rows of ``added`` to others; the marker goes last."""
         previous = self.latest()
         number = (previous.number if previous else 0) + 1
         folder = f"{self.root}/v{number:06d}"
         paths = dict(previous.tables) if previous else {}
         targets = {name: table_path(folder, name) for name in tables}
+        extra = {name: f"{self._added(name)}/version={number}" for name in added or {}}
+        since = {name: n for name, n in (previous.added if previous else {}).items() if name not in tables}
+        since = {name: number for name in extra} | since
 
         def write(name: str) -> None:
-            tables[name].write.mode("overwrite").parquet(targets[name])
+            rows, target = (tables[name], targets[name]) if name in tables else (added[name], extra[name])
+            rows.write.mode("overwrite").parquet(target)
 
         # Independent tables are written as concurrent Spark jobs; the
         # marker is written only after every one of them succeeded.
-        with ThreadPoolExecutor(max_workers=min(4, max(1, len(tables)))) as pool:
-            for future in [pool.submit(write, name) for name in tables]:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for future in [pool.submit(write, name) for name in [*targets, *extra]]:
                 future.result()
         paths.update(targets)
-        doc = {"version": number, "tables": paths, "meta": meta or {}}
+        doc = {"version": number, "tables": paths, "meta": meta or {}, "added": since}
         marker = self.spark.createDataFrame([(json.dumps(doc),)], "value string")
         marker.coalesce(1).write.mode("overwrite").text(f"{folder}/{MARKER}")
-        return Version(number, paths, meta or {})
+        self.seen = Version(number, paths, meta or {}, since)
+        return self.seen
 
 
 def _code_version() -> str:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workledger.operators import availability, billing, overlaps, reports
+from workledger.operators import availability, billing, overlaps, reports, staffing
 from workledger.plans.common import load
 from workledger.sources import loans
 
@@ -83,3 +83,7 @@ def free_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
     return loans.borrower_exposure(load(spark, root, "loans", "persons", "banks"))
+
+
+def peak_staffing(spark: SparkSession, root: str) -> DataFrame:
+    return staffing.peak_staffing(load(spark, root, "projects", "modules", "tasks", "collaborations"))

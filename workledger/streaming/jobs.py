@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workledger.operators import late
 from workledger.operators import operations as ops
 from workledger.operators import rules
 from workledger.plans.common import load
-from workledger.plans.publish import Store, job_store
+from workledger.plans.publish import Store, Version, job_store
 from workledger.schema import TASKS
 from workledger.session import materialize
 from workledger.sources import typed_scan
-from workledger.streaming.runner import run_stream
+from workledger.streaming.runner import run_stream, stream_to
 
 
 def _stream_store(spark: SparkSession, root: str, job: str) -> Store:
@@ -58,6 +59,42 @@ def stream_collaborations(spark: SparkSession, root: str, files_per_batch: int |
     return _result(store, "verdicts")
 
 
+def stream_collaborations_late(spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Collaboration insert rules over bookings whose files arrive out of entry order.
+
+    After each file the accepted bookings are published, and a late booking
+    withdraws those that it turns into rejects (``current_bookings``). A file
+    adds only verdicts that are new or changed, so earlier ones aren't written
+    again. Returns each booking with the verdict after its own file and the
+    last one.
+    """
+    static = load(spark, root, "tasks", "task_types", "collaborators")
+    store = _stream_store(spark, root, "stream_collaborations_late")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch.where("action = 'book'"))
+        for (number,) in sorted(rows.select("file_number").distinct().collect()):
+            latest = store.latest()
+            done = latest.meta["progress"] if latest is not None else [-1, 0]
+            if done >= [batch_id, number]:
+                continue  # published before the stream stopped
+            held = None if latest is None else late.last_verdicts(store.read("verdicts", latest))
+            changed = late.judge_arrivals(static, held, rows.where(F.col("file_number") == number))
+            step = F.lit(latest.number + 1 if latest is not None else 1)
+            store.publish({}, {"progress": [batch_id, number]}, {"verdicts": changed.withColumn("step", step)})
+
+    stream_to(spark, root, "booking_log", store, handle, files_per_batch)
+    return late.rated(late.last_verdicts(store.read("verdicts"))).select(
+        *late.BOOKING, "first_accepted", "first_reason", "accepted", "reason")
+
+
+def current_bookings(store: Store, version: Version | None = None) -> tuple[DataFrame, DataFrame]:
+    """The accepted bookings and the rejected ones, as the newest version (or ``version``) has them."""
+    found = late.rated(late.last_verdicts(store.read("verdicts", version))).drop("first_accepted", "first_reason")
+    return found.where("accepted").drop("accepted", "reason"), found.where("not accepted").drop("accepted")
+
+
 def stream_tasks(spark: SparkSession, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Task insert rules over the tasks table read as a stream.

@@ -56,6 +56,13 @@ def run_stream(spark: SparkSession, source_dir: str, table: str, store: Store, c
     a folder of part files. ``files_per_batch`` limits a micro-batch; by
     default one takes all files that are there.
     """
+    stream_to(spark, source_dir, table, store, make_handler(store, table, compute, keep), files_per_batch)
+    return store
+
+
+def stream_to(spark: SparkSession, source_dir: str, table: str, store: Store,
+              handle: Callable[[DataFrame, int], None], files_per_batch: int | None = None) -> None:
+    """Read ``table`` as a stream and hand each micro-batch to ``handle`` until caught up."""
     spec = SPECS[table]
     stream = (spark.readStream.schema(spec.schema)
               .option("recursiveFileLookup", "true"))
@@ -64,11 +71,10 @@ def run_stream(spark: SparkSession, source_dir: str, table: str, store: Store, c
     stream = stream.parquet(f"{source_dir}/{table}*.parquet")
     stream = stream.select([F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
     query = (stream.writeStream
-             .foreachBatch(make_handler(store, table, compute, keep))
+             .foreachBatch(handle)
              .option("checkpointLocation", f"{store.root}/_stream_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return store
