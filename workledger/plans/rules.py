@@ -7,8 +7,9 @@ existing state; the rest are the batch being inserted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from workledger.operators import rules
+from workledger.operators import reassign, rules
 from workledger.plans.changes import publish_change
 from workledger.plans.common import load
 from workledger.schema import NEW_ROWS_FROM
@@ -47,6 +48,15 @@ def ingest_collaborations(spark: SparkSession, root: str, on_error: str = "quara
     return publish_change(spark, root, "ingest_collaborations", change)
 
 
+def reassign_rejected(spark: SparkSession, root: str, limit: int = rules.MONTHLY_LIMIT) -> DataFrame:
+    """Offer the new bookings that quota or overlap rule out to other collaborators."""
+    t = load(spark, root, *COLLAB_TABLES)
+    existing, new = _split(t["collaborations"])
+    verdicts = rules.ingest_collaborations(t, existing, new, limit).result
+    held = existing.select(*reassign.OFFER).unionByName(verdicts.where("accepted").select(*reassign.OFFER))
+    return reassign.reassign(t, held, verdicts.where(F.col("reason").isin("monthly quota", "overlap")), limit)
+
+
 def spawn_testing_tasks(spark: SparkSession, root: str) -> DataFrame:
     t = load(spark, root, "tasks", "task_types")
     existing, new = _split(t["tasks"])
