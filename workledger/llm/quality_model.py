@@ -159,3 +159,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     at = docs.columns.index("text")
     return docs.mapInArrow(rate, type(docs.schema)(schema).add("quality_score", "double"))
+
+
+def keep_good(docs: DataFrame, model: Model, least: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, whatever their other columns are called."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = [t or b"" for t in b.column(at).cast(pa.binary()).to_pylist()]
+            yield b.filter(pa.array(model.score(measured(texts)) >= least))
+
+    at = docs.columns.index("text")
+    return docs.mapInArrow(keep, docs.schema)
