@@ -19,14 +19,14 @@ from workledger.plans.publish import job_store
 from workledger.streaming import jobs as streams
 
 
-def split_copy(source: str, table: str, parts: int, reverse: bool = True) -> str:
+def split_copy(source: str, table: str, parts: int, reverse: bool = True, order: str | None = None) -> str:
     """A folder with ``table`` split into files (later entries first) and the rest linked."""
     folder = tempfile.mkdtemp(prefix="stream-split-")
     for name in TABLES:
         if name != table:
             os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     data = pq.read_table(os.path.join(source, f"{table}.parquet"))
-    order = "entered_at" if "entered_at" in data.column_names else "requested_at"
+    order = order or ("entered_at" if "entered_at" in data.column_names else "requested_at")
     data = data.sort_by([(order, "descending" if reverse else "ascending")])
     step = -(-data.num_rows // parts)
     for i in range(parts):

@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from workledger.operators import availability, billing, overlaps, reports, staffing
+from workledger.operators import availability, billing, overlaps, reports, staffing, typical
 from workledger.plans.common import load
+from workledger.plans.publish import job_store
 from workledger.sources import loans
 
 # Collaborator listed by the standard collaborations_of run.
@@ -87,3 +88,10 @@ def borrower_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def peak_staffing(spark: SparkSession, root: str) -> DataFrame:
     return staffing.peak_staffing(load(spark, root, "projects", "modules", "tasks", "collaborations"))
+
+
+def typical_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Store the monthly summaries of paid rates and report on them by month, year and as a whole."""
+    store = job_store(spark, root, "typical_rates")
+    store.publish({"monthly_rates": typical.monthly_sketches(load(spark, root, *RATE_TABLES))})
+    return typical.typical_rates(store.read("monthly_rates"))

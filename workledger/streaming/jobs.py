@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workledger.operators import late
+from workledger.operators import alerts, late
 from workledger.operators import operations as ops
 from workledger.operators import rules
 from workledger.plans.common import load
@@ -95,6 +95,28 @@ def current_bookings(store: Store, version: Version | None = None) -> tuple[Data
     return found.where("accepted").drop("accepted", "reason"), found.where("not accepted").drop("accepted")
 
 
+def quota_alerts(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Report the booking that brings a collaborator to the monthly limit, with the micro-batch that causes it.
+
+    Each micro-batch adds the tasks it brings and its alerts to the store, in
+    one version, so a restart neither loses nor repeats an alert.
+    """
+    static = load(spark, root, "collaborations", "tasks")
+    stored = alerts.with_month(static["collaborations"].select("collaborator_id", "task_id"), static["tasks"]).select(*alerts.MONTH, "task_id")
+    store = _stream_store(spark, root, "quota_alerts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = store.latest()
+        if latest is not None and latest.meta["batch_id"] >= batch_id:
+            return
+        known = stored if latest is None else stored.unionByName(store.read("loads", latest))
+        new = materialize(alerts.new_loads(known, alerts.with_month(batch.where("action = 'book'"), static["tasks"])))
+        store.publish({}, {"batch_id": batch_id}, {"loads": new.select(*alerts.MONTH, "task_id"), "alerts": alerts.filled_months(known, new)})
+
+    stream_to(spark, root, "booking_log", store, handle, files_per_batch)
+    return store.read("alerts")
+
+
 def stream_tasks(spark: SparkSession, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Task insert rules over the tasks table read as a stream.
