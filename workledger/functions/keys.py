@@ -22,11 +22,6 @@ def fold_key(c: str | Column) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
-def contains_folded(c: str | Column, needle: str) -> Column:
-    """Case-insensitive, accent-sensitive substring test."""
-    return F.lower(_col(c)).contains(needle.lower())
-
-
 def row_key(columns: tuple[str, ...] | list[str]) -> Column:
     """A row's key as text: parts joined by '|', NULL when any part is NULL."""
     parts = [_col(c).cast("string") for c in columns]

@@ -6,8 +6,6 @@ at four decimals; a product with a rate factor rounds half up.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,9 +38,3 @@ def truncated_ratio(total: Column, n: Column) -> Column:
 def round_money(c: Column) -> Column:
     """Round half up to 4 places and type as money."""
     return F.round(c, 4).cast(MONEY)
-
-
-def times_money(c: str | Column, factor: Decimal) -> Column:
-    """Exact product of a money column and a decimal factor, rounded half up."""
-    col = F.col(c) if isinstance(c, str) else c
-    return round_money(col * F.lit(factor))

@@ -44,16 +44,6 @@ def update_by_key(df: DataFrame, changes: DataFrame, keys: list[str], columns: l
     return out.select(*df.columns)
 
 
-def deactivate(df: DataFrame, ids: DataFrame, key: str = "id", id_col: str = "id",
-               flag: str = "active") -> DataFrame:
-    """Set ``flag`` false on rows whose ``key`` is in ``ids`` (repeats count once)."""
-    hits = ids.select(F.col(id_col).alias(key)).where(F.col(key).isNotNull()).distinct()
-    hits = hits.withColumn("__hit", F.lit(True))
-    joined = df.join(hits, key, "left")
-    return joined.withColumn(flag, F.when(F.col("__hit"), F.lit(False)).otherwise(F.col(flag))) \
-        .select(*df.columns)
-
-
 def delete_restrict(df: DataFrame, ids: DataFrame, key: str, children: list[tuple[DataFrame, str]]
                     ) -> tuple[DataFrame, DataFrame]:
     """Remove rows whose key is in ``ids`` unless a child row refers to them.

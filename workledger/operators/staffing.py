@@ -1,7 +1,9 @@
-"""How many people work on each project at once."""
+"""How many people work on each project at once, and how modules keep to their estimates."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,3 +42,18 @@ def peak_staffing(t: Tables) -> DataFrame:
     return t["projects"].select(F.col("id").alias("project_id")).join(peaks, "project_id", "left").select(
         "project_id", F.coalesce("peak.people", F.lit(0)).cast("long").alias("peak_people"), "peak.peak_from",
         F.coalesce("peak.peak_days", F.lit(0)).cast("long").alias("peak_days"))
+
+
+def module_delivery(t: Tables, as_of: dt.date) -> DataFrame:
+    """Booked hours of each module, how far they exceed the estimate, and how many days late it ended.
+
+    A module without an end counts as ending on ``as_of``. Hours are added up for
+    each task before they meet the modules. Stored values are used as they are.
+    """
+    hours = t["collaborations"].groupBy("task_id").agg(F.sum("hours").alias("hours"))
+    tasks = t["tasks"].select(F.col("id").alias("task_id"), "module_id")
+    booked = hours.join(tasks, "task_id").groupBy("module_id").agg(F.sum("hours").alias("hours"))
+    found = t["modules"].withColumnRenamed("id", "module_id").join(booked, "module_id", "left")
+    total = F.coalesce("hours", F.lit(0)).cast("long")
+    return found.select("module_id", total.alias("booked_hours"), (total - F.col("estimated_hours")).alias("hours_over"),
+                        F.datediff(F.coalesce("end_date", F.lit(as_of)), "estimated_end_date").alias("days_late"))

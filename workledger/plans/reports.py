@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workledger.operators import availability, billing, overlaps, reports, staffing, typical
 from workledger.plans.common import load
 from workledger.plans.publish import job_store
+from workledger.schema import AS_OF
 from workledger.sources import loans
 
 # Collaborator listed by the standard collaborations_of run.
@@ -95,3 +96,7 @@ def typical_rates(spark: SparkSession, root: str) -> DataFrame:
     store = job_store(spark, root, "typical_rates")
     store.publish({"monthly_rates": typical.monthly_sketches(load(spark, root, *RATE_TABLES))})
     return typical.typical_rates(store.read("monthly_rates"))
+
+
+def module_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return staffing.module_delivery(load(spark, root, "modules", "tasks", "collaborations"), AS_OF)
