@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.tables import make, tables, ts
 from workledger.operators import operations as ops
 from workledger.operators import reports, rules
+from workledger.operators.overlaps import overlap_counts
 from workledger.sources import apply_defaults
 from workledger.schema import TASKS
 
@@ -261,3 +262,13 @@ def test_keyed_updates_and_restricted_delete(spark):
     kept, blocked = delete_restrict(tasks, ids, "id", [(collabs, "task_id")])
     assert sorted(r.id for r in kept.collect()) == [1, 3]
     assert [r.id for r in blocked.collect()] == [3]
+
+
+def test_inverted_intervals_are_counted_in_any_month(spark):
+    """Made-up intervals, some reversed and one over centuries, against a plain count of all pairs."""
+    days = [d(1000, 1, 1), d(2024, 1, 31), d(2024, 2, 1), d(2024, 2, 29), d(2024, 4, 15), d(2025, 1, 1), d(9000, 1, 1)]
+    spans = [(key, s, e) for key in (1, 2) for s in days for e in days if key == 1 or s <= e]
+    rows = [(key, i, s, e) for i, (key, s, e) in enumerate(spans)]
+    found = overlap_counts(spark.createDataFrame(rows, "collaborator_id long, task_id long, s date, e date")).collect()
+    expected = {i: sum(k == key and j != i and s2 <= e and s <= e2 for k, j, s2, e2 in rows) for key, i, s, e in rows}
+    assert {i: n for i, n in expected.items() if n} == {r.task_id: r.overlap_count for r in found if r.overlap_count}

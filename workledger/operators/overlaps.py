@@ -36,7 +36,7 @@ def overlap_counts(intervals: DataFrame) -> DataFrame:
     intervals (s <= e) among themselves: count = #{b.s <= a.e} -
     #{b.e < a.s} - 1, from two prefix counts. Pairs that involve an
     inverted interval are counted by joining inverted (s, e) classes with
-    proper (s, e) classes of the same key.
+    proper (s, e) classes of the same key and month.
     """
     proper = intervals.where(F.col("s") <= F.col("e"))
     inverted = intervals.where(F.col("s") > F.col("e"))
@@ -52,7 +52,14 @@ def overlap_counts(intervals: DataFrame) -> DataFrame:
     inv_cls = inverted.groupBy(KEY, "s", "e").agg(F.count(F.lit(1)).alias("n_inv"))
     pro_cls = proper.groupBy(KEY, F.col("s").alias("ps"), F.col("e").alias("pe")).agg(
         F.count(F.lit(1)).alias("n_pro"))
-    pairs = inv_cls.join(pro_cls, KEY).where((F.col("ps") <= F.col("e")) & (F.col("pe") >= F.col("s")))
+    # A proper interval overlaps an inverted one when it holds both of its days. So they meet once, in the month of the
+    # inverted one's end; months are listed only as far as the key has such ends.
+    span = inverted.groupBy(KEY).agg(F.min("e").alias("lo"), F.max("e").alias("hi"))
+    first, last = F.greatest("ps", "lo"), F.least("pe", "hi")
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    pro_cls = pro_cls.join(span, KEY).where(first <= last).select(KEY, "ps", "pe", "n_pro", F.explode(months).alias("month"))
+    pairs = inv_cls.withColumn("month", F.trunc("e", "month")).join(pro_cls, [KEY, "month"]).where(
+        (F.col("ps") <= F.col("e")) & (F.col("pe") >= F.col("s")))
     for_inverted = pairs.groupBy(KEY, "s", "e").agg(F.sum("n_pro").alias("n"))
     for_proper = pairs.groupBy(KEY, F.col("ps").alias("s"), F.col("pe").alias("e")).agg(
         F.sum("n_inv").alias("n"))
