@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from workledger.llm.texts import block_count, blocked, stored
 
 ORDER = 5  # at most 7, as a context and its next byte travel as one 64-bit number
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 48 << 20  # larger blocks share more words and contexts, so fewer figures travel
 SLICE_BYTES = 1 << 20
 BLANK, STOP = b" ", b"\n"
 # Byte values a lower-cased word can hold, and the one mark that may follow it or stand in its place.
