@@ -134,15 +134,18 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, block_bytes: in
     sent = words.join(totals, "word").select("block", "word", F.lit(None).cast("long").alias("context"), F.col("total").cast("double").alias("value"))
     sent = sent.unionByName(learned.select("block", F.lit(None).cast("binary").alias("word"), "context", "value"))
 
-    def rate(table: pa.Table, figures: pa.Table) -> pa.Table:
-        is_context = figures.column("context").is_valid()
-        learned, totals = figures.filter(is_context), figures.filter(pc.invert(is_context))
-        totals = dict(zip(totals.column("word").to_pylist(), totals.column("value").to_pylist(), strict=True))
-        contexts = learned.column("context").to_numpy()
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, contexts, values, totals = [], [], [], {}
+        for b in batches:  # figures are put away as plain numbers at once, so that a block needs little memory
+            held.append(b.filter(b.column("text").is_valid()).select(["doc_id", "text", "held_out"]))
+            words, learned = b.filter(b.column("word").is_valid()), b.filter(b.column("context").is_valid())
+            totals.update(zip(words.column("word").to_pylist(), words.column("value").to_pylist(), strict=True))
+            contexts.append(learned.column("context").to_numpy())
+            values.append(learned.column("value").to_numpy())
+        contexts, values = np.concatenate(contexts), np.concatenate(values)
         by_context = np.argsort(contexts)
-        contexts, values = contexts[by_context], learned.column("value").to_numpy()[by_context]
-        rows = []
-        for some in slices(table):
+        contexts, values = contexts[by_context], values[by_context]
+        for some in slices(pa.Table.from_batches(held)):
             texts = split(some)
             found, sizes = events(texts, order)
             model = np.add.reduceat(values[np.searchsorted(contexts, found)], np.cumsum(sizes) - sizes)
@@ -150,13 +153,13 @@ def score(docs: DataFrame, held_out: Column, order: int = ORDER, block_bytes: in
             total = np.fromiter((totals[w] for words in texts for w in chain(words, (b"",))), np.float64, sum(n))
             starts = np.cumsum(n) - n
             base = np.add.reduceat(np.log10((total + 0.5) / (tokens + 0.5 * (different + 1))), starts)
-            rows.append(pa.table({
+            yield from pa.table({
                 "doc_id": some.column("doc_id"), "held_out": some.column("held_out"), "n_tokens": pa.array(n, pa.int64()),
                 "n_known": pa.array(np.add.reduceat((total > 0).astype(np.int64), starts)),
-                "train_tokens": pa.array([tokens] * len(n), pa.int64()), "base_score": pa.array(base), "score": pa.array(model)}))
-        return pa.concat_tables(rows)
+                "train_tokens": pa.array([tokens] * len(n), pa.int64()), "base_score": pa.array(base),
+                "score": pa.array(model)}).combine_chunks().to_batches()
 
-    return texts.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(
+    return texts.unionByName(sent, allowMissingColumns=True).groupBy("block").applyInArrow(
         rate, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
