@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from workledger.operators import quality
+from workledger.operators import find_keys as key_search
 from workledger.plans.common import load
-from workledger.schema import CHECKED_TABLES, LOAN_TABLES, PROJECT_TABLES
+from workledger.schema import ALL_TABLES, CHECKED_TABLES, LOAN_TABLES, PROJECT_TABLES
 
 
 def _all(spark, root):
@@ -43,3 +44,8 @@ def validate_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_loans(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate(load(spark, root, *LOAN_TABLES), LOAN_TABLES, date_format=True)
+
+
+def find_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and references that the data of all tables suggest, for tables that come without constraints."""
+    return key_search.find_keys(spark, load(spark, root, *ALL_TABLES))

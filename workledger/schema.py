@@ -289,3 +289,5 @@ PROJECT_TABLES = ("cities", "client_accounts", "projects", "modules", "task_type
                   "tasks", "collaborators", "collaborations")
 LOAN_TABLES = ("persons", "banks", "loans")
 CHECKED_TABLES = PROJECT_TABLES + LOAN_TABLES
+# Every table that a folder of tables holds; rate_history is only ever written.
+ALL_TABLES = tuple(t for t in SPECS if t != "rate_history")
