@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,25 +35,33 @@ def comparable(df: DataFrame) -> DataFrame:
         (fold_key(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name) for f in df.schema.fields])
 
 
-def combination(columns: Columns) -> Column:
-    """The values of a set of columns as one value that is never NULL."""
-    return F.struct(*[F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(f"c{i}") for i, c in enumerate(columns)])
+def combinations_in(tables: dict[str, DataFrame], sets: list[tuple[str, Columns]]) -> DataFrame:
+    """The values of each set of columns in each row, with the set's place in ``sets``; reads every table once."""
+    parts = []
+    for t, df in tables.items():
+        held = [F.struct(F.lit(i).alias("place"), F.array(*[F.col(c).cast("string") for c in columns]).alias("value"))
+                for i, (table, columns) in enumerate(sets) if table == t]
+        if held:
+            parts.append(df.select(F.inline(F.array(*held))))
+    return union(parts)
 
 
-def estimates(tables: dict[str, DataFrame], sets: dict[str, list[Columns]]) -> dict[tuple[str, Columns], float]:
-    """Most distinct values that each set of columns can be expected to have, from one pass over each table."""
-    parts = [tables[t].agg(F.array(*[
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(combination(c)), SKETCH_BITS)) for c in some]).alias("counts"))
-        .select(F.lit(t).alias("table_name"), "counts") for t, some in sets.items() if some]
-    found = union(parts).collect() if parts else []
-    return {(r.table_name, c): n * SKETCH_MARGIN for r in found for c, n in zip(sets[r.table_name], r.counts, strict=True)}
+def estimates(tables: dict[str, DataFrame], sets: list[tuple[str, Columns]]) -> dict[tuple[str, Columns], float]:
+    """Most distinct values that each set of columns can be expected to have."""
+    if not sets:
+        return {}
+    one_text = F.array_join("value", "\x1f", "\0")
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(one_text, SKETCH_BITS)).alias("n")
+    found = {r.place: r.n for r in combinations_in(tables, sets).groupBy("place").agg(sketch).collect()}
+    return {some: found.get(i, 0) * SKETCH_MARGIN for i, some in enumerate(sets)}
 
 
 def distinct_counts(tables: dict[str, DataFrame], sets: list[tuple[str, Columns]]) -> dict[tuple[str, Columns], int]:
     """Exact number of distinct values of each set of columns."""
-    parts = [tables[t].select(combination(c).alias("value")).distinct().agg(F.count("*").alias("n")).select(F.lit(i).alias("i"), "n")
-             for i, (t, c) in enumerate(sets)]
-    return {sets[r.i]: r.n for r in union(parts).collect()} if parts else {}
+    if not sets:
+        return {}
+    found = {r.place: r.n for r in combinations_in(tables, sets).distinct().groupBy("place").agg(F.count("*").alias("n")).collect()}
+    return {some: found.get(i, 0) for i, some in enumerate(sets)}
 
 
 def union(parts: list[DataFrame]) -> DataFrame:
@@ -76,14 +84,14 @@ def keys_of(tables: dict[str, DataFrame]) -> dict[tuple[str, Columns], int]:
     def possible(table: str, columns: Columns) -> bool:
         if any(t == table and set(k) <= set(columns) for t, k in keys):
             return False
-        most[table, columns] = min((most[table, (c,)] * most[table, tuple(x for x in columns if x != c)] for c in columns),
-                                   default=0) if len(columns) > 1 else rows[table]
+        parts = [most[table, (c,)] * most[table, tuple(x for x in columns if x != c)] for c in columns if len(columns) > 1]
+        most[table, columns] = min(parts, default=rows[table])
         return enough(table, most[table, columns])
 
     for size in range(1, MOST_COLUMNS + 1):
-        sets = {t: [c for c in combinations(sorted(df.columns), size) if possible(t, c)] for t, df in tables.items()}
+        sets = [(t, c) for t, df in tables.items() for c in combinations(sorted(df.columns), size) if possible(t, c)]
         most.update(estimates(tables, sets))
-        likely = [(t, c) for t, some in sets.items() for c in some if enough(t, most[t, c])]
+        likely = [(t, c) for t, c in sets if enough(t, most[t, c])]
         keys.update({(t, c): rows[t] - n for (t, c), n in distinct_counts(tables, likely).items() if enough(t, n)})
     return keys
 
