@@ -29,6 +29,7 @@ def similar_names(accounts: DataFrame, column: str = "legal_name") -> DataFrame:
     forms = F.array_distinct(F.concat(F.array(name), F.transform(one, lambda o: o["text"]), F.transform(two, lambda o: o["text"])))
     listed = names.select("name").distinct().select("name", F.explode(forms).alias("form")).select("name", F.xxhash64("form").alias("form"))
     a, b = listed.select(F.col("name").alias("a"), "form"), listed.select(F.col("name").alias("b"), "form")
-    pairs = a.join(b, "form").where("a < b").select("a", "b").distinct().withColumn("distance", F.levenshtein("a", "b", 2)).where("distance > 0")
+    # A name has hundreds of forms, which Spark's size estimate leaves out: without the hint it would broadcast them all.
+    pairs = a.join(b.hint("merge"), "form").where("a < b").select("a", "b").distinct().withColumn("distance", F.levenshtein("a", "b", 2)).where("distance > 0")
     found = pairs.join(names.select(F.col("id").alias("i"), F.col("name").alias("a")), "a").join(names.select(F.col("id").alias("j"), F.col("name").alias("b")), "b")
     return found.select(F.least("i", "j").alias("id_a"), F.greatest("i", "j").alias("id_b"), "distance")
