@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+
 from tests.test_plans import plan
+from workledger.operators.prefix import prefix_lookup
 from workledger.operators.similar import similar_names
 
 
@@ -11,3 +16,14 @@ def test_forms_of_names_are_never_broadcast(spark):
     found = similar_names(accounts)
     assert "SortMergeJoin" in plan(found)
     assert [tuple(r) for r in found.collect()] == [(1, 2, 2)]
+
+
+@pytest.mark.parametrize("op, fold", [("sum", sum), ("max", lambda v: max(v, default=None))])
+def test_prefix_lookup_sends_no_lists_with_the_queries(spark, op, fold):
+    days = [None, *(dt.date(2024, 1, 30) + dt.timedelta(n) for n in range(0, 60, 7))]
+    points = [(key, day, 3 * i + key) for key in (1, 2) for i, day in enumerate(days) if i % 3 != key]
+    queries = [(key, day) for key in (1, 2, 3, None) for day in days] * 2
+    found = prefix_lookup(spark.createDataFrame(points, "k long, day date, v int"), spark.createDataFrame(queries, "k long, d date"), "k", "d", op, "out")
+    assert "collect_list" not in plan(found)
+    expected = [(k, d, fold([v for key, day, v in points if key == k and day and day <= d]) if d else None) for k, d in queries]
+    assert sorted(map(str, (tuple(r) for r in found.collect()))) == sorted(map(str, (tuple(r) for r in map(tuple, expected))))

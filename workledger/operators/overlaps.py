@@ -5,7 +5,7 @@ task; a missing task or a NULL date gives no interval. Rows a and b
 overlap when a.start <= b.end and b.start <= a.end.
 
 Nothing here joins a collaborator's rows with each other: counts and
-existence tests are prefix lookups on the calendar (see
+existence tests are running figures for each of a collaborator's days (see
 ``workledger.operators.prefix``). Only intervals whose end precedes their
 start (dirty rows, rare) are paired, and only as pre-aggregated
 (start, end) classes.
@@ -13,10 +13,11 @@ start (dirty rows, rare) are paired, and only as pre-aggregated
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workledger.operators.prefix import prefix_lookup
+from workledger.session import materialize
 
 Tables = dict[str, DataFrame]
 KEY = "collaborator_id"
@@ -34,18 +35,22 @@ def overlap_counts(intervals: DataFrame) -> DataFrame:
 
     ``intervals`` holds distinct (collaborator_id, task_id, s, e). Proper
     intervals (s <= e) among themselves: count = #{b.s <= a.e} -
-    #{b.e < a.s} - 1, from two prefix counts. Pairs that involve an
+    #{b.e < a.s} - 1, from running counts over the key's days. Pairs that involve an
     inverted interval are counted by joining inverted (s, e) classes with
     proper (s, e) classes of the same key and month.
     """
     proper = intervals.where(F.col("s") <= F.col("e"))
     inverted = intervals.where(F.col("s") > F.col("e"))
 
-    starts = proper.select(KEY, F.col("s").alias("day"), F.lit(1).alias("v"))
-    ends = proper.select(KEY, F.col("e").alias("day"), F.lit(1).alias("v"))
-    q = proper.withColumn("before_start", F.date_sub("s", 1))
-    q = prefix_lookup(starts, q, KEY, "e", "sum", "n_started")
-    q = prefix_lookup(ends, q, KEY, "before_start", "sum", "n_ended")
+    # One row per key and day, however many intervals start or end on it.
+    bounds = F.array(F.struct(F.col("s").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+                     F.struct(F.col("e").alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))
+    days = proper.select(KEY, F.inline(bounds)).groupBy(KEY, "day").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    by_day = Window.partitionBy(KEY).orderBy("day")
+    days = days.select(KEY, "day", F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("n_started"),
+                       F.coalesce(F.sum("ends").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("n_ended"))
+    q = proper.join(days.select(KEY, F.col("day").alias("e"), "n_started"), [KEY, "e"])
+    q = q.join(days.select(KEY, F.col("day").alias("s"), "n_ended"), [KEY, "s"])
     pp = q.select(KEY, "task_id", "s", "e",
                   (F.col("n_started") - F.col("n_ended") - 1).alias("n"))
 
@@ -77,7 +82,7 @@ def overlap_audit(t: Tables) -> DataFrame:
     distinct other tasks it overlaps; inactive rows count.
     """
     pairs = t["collaborations"].select("task_id", KEY).distinct()
-    intervals = pairs.join(task_intervals(t), "task_id")
+    intervals = materialize(pairs.join(task_intervals(t), "task_id"))
     counts = overlap_counts(intervals)
     return counts.where(F.col("overlap_count") > 0).select(
         "task_id", KEY, F.col("overlap_count").cast("bigint").alias("overlap_count"))

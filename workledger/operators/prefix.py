@@ -2,62 +2,35 @@
 
 ``prefix_lookup`` answers, for each query (key, day), the sum or maximum of
 the values of all points (key, day') with day' <= day. Spark has no as-of
-join, and a window over each key would put a hot key's rows into one task.
-Instead the points are grouped per (key, month) into that month's points,
-and the month totals per key into one list with an entry per calendar
-month. A query is then two equi-joins plus a fold over at most 31 day
-points and one entry per earlier month; the aggregations combine partial
-results map-side, and a hot key's queries are split across tasks by
-adaptive skew handling since the other side holds one row per key-month.
+join, and a window over each key's rows would put a hot key into one task.
+So points and queries are first reduced to one row per key and day. The
+window then runs over these days only, whose number the calendar bounds, and
+each query takes its day's value in one equi-join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _combine(op: str, a: Column, b: Column) -> Column:
-    return a + b if op == "sum" else F.greatest(a, b)
-
-
 def prefix_lookup(points: DataFrame, queries: DataFrame, key: str, day_col: str, op: str,
                   out: str) -> DataFrame:
     """Add ``out`` to ``queries``: op over points of the same key on or before ``day_col``.
 
     ``points`` has columns key, day, v. For op "sum" the empty prefix is 0;
     for "max" it is NULL. Queries whose day is NULL get NULL.
-
-    Points are reduced to one per (key, day), then grouped per
-    (key, month) into that month's list of (day of month, value) and its
-    total; the totals are grouped once more
-    per key into a list with one entry per calendar month. A query joins
-    its own key-month and its key, then folds at most 31 day points and one
-    entry per earlier month, so no step holds more than a key's months.
     """
     if op not in ("sum", "max"):
         raise ValueError(op)
     agg = F.sum if op == "sum" else F.max
-    # One row per (key, day) first, so a month never lists more than 31 points.
-    per_day = points.groupBy(key, "day").agg(agg("v").alias("v"))
-    month = F.trunc(F.col("day"), "month")
-    per_month = per_day.groupBy(key, month.alias("__month")).agg(
-        F.collect_list(F.struct(F.dayofmonth("day").alias("d"), F.col("v").alias("v"))).alias("__pts"),
-        agg("v").alias("__total"),
-    )
-    per_key = per_month.groupBy(key).agg(
-        F.collect_list(F.struct(F.col("__month").alias("m"), F.col("__total").alias("t")))
-        .alias("__months"))
-    q = queries.withColumn("__month", F.trunc(F.col(day_col), "month"))
-    joined = (q.join(per_month.select(key, "__month", "__pts"), [key, "__month"], "left")
-              .join(per_key, key, "left"))
-    qd = F.dayofmonth(F.col(day_col))
-    zero = F.lit(0).cast("bigint") if op == "sum" else F.lit(None).cast(
-        points.schema["v"].dataType)
-    earlier = F.aggregate(
-        F.filter(F.coalesce(F.col("__months"), F.array()), lambda x: x["m"] < F.col("__month")),
-        zero, lambda acc, x: _combine(op, acc, x["t"]))
-    value = F.aggregate(F.filter(F.coalesce(F.col("__pts"), F.array()), lambda p: p["d"] <= qd),
-                        earlier, lambda acc, p: _combine(op, acc, p["v"]))
-    value = F.when(F.col(day_col).isNotNull(), value)
-    return joined.withColumn(out, value).drop("__month", "__pts", "__months")
+    no_value = F.lit(None).cast(points.schema["v"].dataType)
+    known = points.select(F.col(key).alias("__key"), F.col("day").alias("__day"), "v")
+    asked = queries.select(F.col(key).alias("__key"), F.col(day_col).alias("__day"), no_value.alias("v"))
+    days = known.unionByName(asked).where("__key IS NOT NULL AND __day IS NOT NULL").groupBy("__key", "__day").agg(agg("v").alias("v"))
+    so_far = Window.partitionBy("__key").orderBy("__day").rowsBetween(Window.unboundedPreceding, 0)
+    days = days.select("__key", "__day", agg("v").over(so_far).alias(out))
+    found = queries.join(days, (F.col(key) == F.col("__key")) & (F.col(day_col) == F.col("__day")), "left").drop("__key", "__day")
+    if op == "sum":
+        found = found.withColumn(out, F.when(F.col(day_col).isNotNull(), F.coalesce(out, F.lit(0))))
+    return found
