@@ -254,13 +254,14 @@ def admit_in_order(dated: DataFrame, limit: int, ties: list[str] = admission.TIE
     'overlap'.
     """
     key, order = "collaborator_id", admission.ORDER + ties
-    free = materialize(ordered_index(dated.where(~F.col("over_existing")), ["task_id", key], order,
-                                     F.to_date("entered_at"), "__copy"))
+    # All rows are kept, also those that overlap an existing one, so that the lookups behind them run once.
+    dated = materialize(ordered_index(dated, ["over_existing", "task_id", key], order, F.to_date("entered_at"), "__copy"))
+    free = dated.where(~F.col("over_existing"))
     able, unable = split_by_span(free.where(F.col("__copy") == 0).drop("__copy"), order, limit)
     judged = materialize(admission.fold(able, limit, use_dup=True, use_quota=True, use_overlap=True,
                                       tie_break=ties))
     rest = (unable.unionByName(free.where(F.col("__copy") > 0).drop("__copy"))
-            .unionByName(dated.where(F.col("over_existing")))
+            .unionByName(dated.where(F.col("over_existing")).drop("__copy"))
             .withColumn("__month", admission.month_number("start_date")))
 
     accepted = judged.where(F.col("reason").isNull())
