@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.test_plans import plan
+from workledger.operators import find_keys
 from workledger.operators.prefix import prefix_lookup
 from workledger.operators.similar import similar_names
 
@@ -27,3 +28,11 @@ def test_prefix_lookup_sends_no_lists_with_the_queries(spark, op, fold):
     assert "collect_list" not in plan(found)
     expected = [(k, d, fold([v for key, day, v in points if key == k and day and day <= d]) if d else None) for k, d in queries]
     assert sorted(map(str, (tuple(r) for r in found.collect()))) == sorted(map(str, (tuple(r) for r in map(tuple, expected))))
+
+
+def test_sets_of_columns_are_counted_without_a_row_for_each(spark):
+    rows = spark.createDataFrame([("x", None), (None, "x"), ("x", "x"), (None, None), ("x", None)], "a string, b string")
+    sets = [("t", ("a",)), ("t", ("a", "b"))]
+    assert "Generate" not in plan(find_keys.counts({"t": rows}, sets, find_keys.sketched))
+    assert {s: round(n / find_keys.SKETCH_MARGIN) for s, n in find_keys.estimates({"t": rows}, sets).items()} == {sets[0]: 2, sets[1]: 4}
+    assert find_keys.distinct_counts({"t": rows}, sets) == {sets[0]: 2, sets[1]: 4}

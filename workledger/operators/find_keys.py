@@ -12,9 +12,10 @@ to nothing. In a table without rows every column is a key without exceptions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,33 +36,34 @@ def comparable(df: DataFrame) -> DataFrame:
         (fold_key(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name) for f in df.schema.fields])
 
 
-def combinations_in(tables: dict[str, DataFrame], sets: list[tuple[str, Columns]]) -> DataFrame:
-    """The values of each set of columns in each row, with the set's place in ``sets``; reads every table once."""
+def sketched(columns: Columns) -> Column:
+    """Estimated number of distinct values of a set of columns."""
+    values = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]  # a hash passes over NULLs
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*values), SKETCH_BITS))
+
+
+def counts(tables: dict[str, DataFrame], sets: list[tuple[str, Columns]], count: Callable[[Columns], Column]) -> DataFrame:
+    """``count`` of each set of columns in the order of ``sets``, as one row and one aggregation for each table."""
     parts = []
-    for t, df in tables.items():
-        held = [F.struct(F.lit(i).alias("place"), F.array(*[F.col(c).cast("string") for c in columns]).alias("value"))
-                for i, (table, columns) in enumerate(sets) if table == t]
-        if held:
-            parts.append(df.select(F.inline(F.array(*held))))
+    for name, df in tables.items():
+        if mine := [count(columns) for table, columns in sets if table == name]:
+            parts.append(df.agg(F.array(*mine).alias("counts")).select(F.lit(name).alias("table_name"), "counts"))
     return union(parts)
 
 
+def collected(tables: dict[str, DataFrame], sets: list[tuple[str, Columns]], count: Callable[[Columns], Column]) -> dict[tuple[str, Columns], int]:
+    found = {r.table_name: iter(r.counts) for r in counts(tables, sets, count).collect()} if sets else {}
+    return {(table, columns): next(found[table]) for table, columns in sets}
+
+
 def estimates(tables: dict[str, DataFrame], sets: list[tuple[str, Columns]]) -> dict[tuple[str, Columns], float]:
     """Most distinct values that each set of columns can be expected to have."""
-    if not sets:
-        return {}
-    one_text = F.array_join("value", "\x1f", "\0")
-    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(one_text, SKETCH_BITS)).alias("n")
-    found = {r.place: r.n for r in combinations_in(tables, sets).groupBy("place").agg(sketch).collect()}
-    return {some: found.get(i, 0) * SKETCH_MARGIN for i, some in enumerate(sets)}
+    return {some: n * SKETCH_MARGIN for some, n in collected(tables, sets, sketched).items()}
 
 
 def distinct_counts(tables: dict[str, DataFrame], sets: list[tuple[str, Columns]]) -> dict[tuple[str, Columns], int]:
     """Exact number of distinct values of each set of columns."""
-    if not sets:
-        return {}
-    found = {r.place: r.n for r in combinations_in(tables, sets).distinct().groupBy("place").agg(F.count("*").alias("n")).collect()}
-    return {some: found.get(i, 0) for i, some in enumerate(sets)}
+    return collected(tables, sets, lambda columns: F.count_distinct(F.struct(*columns)))
 
 
 def union(parts: list[DataFrame]) -> DataFrame:
