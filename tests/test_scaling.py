@@ -10,6 +10,7 @@ from tests.test_plans import plan
 from workledger.operators import find_keys
 from workledger.operators.prefix import prefix_lookup
 from workledger.operators.similar import similar_names
+from workledger.plans import reports
 
 
 def test_forms_of_names_are_never_broadcast(spark):
@@ -36,3 +37,12 @@ def test_sets_of_columns_are_counted_without_a_row_for_each(spark):
     assert "Generate" not in plan(find_keys.counts({"t": rows}, sets, find_keys.sketched))
     assert {s: round(n / find_keys.SKETCH_MARGIN) for s, n in find_keys.estimates({"t": rows}, sets).items()} == {sets[0]: 2, sets[1]: 4}
     assert find_keys.distinct_counts({"t": rows}, sets) == {sets[0]: 2, sets[1]: 4}
+
+
+def test_back_pay_sums_rows_before_they_meet_collaborators(spark, sf001):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(name, "-1")
+    try:
+        assert plan(reports.back_pay(spark, sf001)).count("hashpartitioning(collaborator_id") == 2
+    finally:
+        spark.conf.unset(name)

@@ -69,27 +69,33 @@ def back_pay(t: Tables, markup: Decimal = Decimal("1.2")) -> DataFrame:
     """What each collaborator was paid against what the rates in force at entry make due.
 
     External collaborators are due ``markup`` times the base rate. A row without
-    hours, rate, task, type or base rate is unpriced and in neither sum.
+    hours, rate, task, type or base rate is unpriced and in neither sum. Both dues
+    are summed, with and without surcharge, and each collaborator then takes one,
+    so that single rows don't travel once more to meet their collaborator.
     """
     known, stretches = rates_in_force(t["task_types"], t["change_requests"])
     tasks = t["tasks"].select(F.col("id").alias("task_id"), "type_id")
     people = t["collaborators"].select(F.col("id").alias("collaborator_id"), F.upper("kind").contains("E").alias("external"))
     rows = (t["collaborations"].join(tasks, "task_id", "left").join(known, "type_id", "left")
-            .join(people, "collaborator_id", "left").withColumn("day", F.to_date("entered_at")))
+            .withColumn("day", F.to_date("entered_at")))
     r, s = rows.alias("r"), stretches.alias("s")
     in_force = ((F.col("r.type_id") == F.col("s.type_id")) & (F.col("r.day") == F.col("s.day"))
                 & (F.col("s.since").isNull() | (F.col("r.entered_at") >= F.col("s.since")))
                 & (F.col("s.until").isNull() | (F.col("r.entered_at") < F.col("s.until"))))
     base = (F.when(F.col("first_day").isNull() | (F.col("r.day") < F.col("first_day")), F.col("first_rate"))
             .when(F.col("r.day") > F.col("last_day"), F.col("last_rate")).otherwise(F.col("s.rate")))
-    due_rate = F.when(F.col("external"), round_money(base * F.lit(markup))).otherwise(base).cast(MONEY)
-    priced = r.join(s, in_force, "left").select("r.collaborator_id", "r.hours", "r.hourly_rate", due_rate.alias("due_rate"))
-    whole = F.col("hours").isNotNull() & F.col("hourly_rate").isNotNull() & F.col("due_rate").isNotNull()
+    priced = r.join(s, in_force, "left").select("r.collaborator_id", "r.hours", "r.hourly_rate", base.alias("base"))
+    priced = priced.withColumn("surcharged", F.round(F.col("base") * F.lit(markup), 4))
+    whole = F.col("hours").isNotNull() & F.col("hourly_rate").isNotNull() & F.col("base").isNotNull()
 
     def total(rate: str) -> F.Column:
-        return F.coalesce(F.sum(F.when(whole, F.col("hours") * F.col(rate))), F.lit(0)).cast(TOTAL)
+        return F.sum(F.when(whole, F.col("hours") * F.col(rate))).alias(rate)
 
-    return priced.groupBy("collaborator_id").agg(
+    sums = priced.groupBy("collaborator_id").agg(
         F.count_if(whole).alias("priced_rows"), F.count_if(~whole).alias("unpriced_rows"),
-        total("hourly_rate").alias("paid"), total("due_rate").alias("due"),
+        total("hourly_rate"), total("base"), total("surcharged"))
+    due = F.when(F.col("external"), F.col("surcharged")).otherwise(F.col("base"))
+    return sums.join(people, "collaborator_id", "left").groupBy("collaborator_id").agg(
+        F.sum("priced_rows").alias("priced_rows"), F.sum("unpriced_rows").alias("unpriced_rows"),
+        F.coalesce(F.sum("hourly_rate"), F.lit(0)).cast(TOTAL).alias("paid"), F.coalesce(F.sum(due), F.lit(0)).cast(TOTAL).alias("due"),
     ).withColumn("balance", (F.col("due") - F.col("paid")).cast(TOTAL))
