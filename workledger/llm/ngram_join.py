@@ -97,8 +97,9 @@ def part_hashes(grams: np.ndarray, classes: SizeClasses, frequent: np.ndarray) -
         for level, some in enumerate((rare, grams)):
             part = (some >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             at = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))[:len(part)])
-            if len(at):
-                out.append(mix((np.add.reduceat(mix(some), at) + part[at]) * np.uint64(4 * k + 2 * level + 1)))
+            if len(at):  # of the first differ + 1 parts that aren't empty, one agrees
+                sums = (np.add.reduceat(mix(some), at) + part[at])[:differ + 1]
+                out.append(mix(sums * np.uint64(4 * k + 2 * level + 1)))
             if parts - len(at) <= spare:
                 break
         else:
