@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests import brute
 from tests.conftest import data_dir
+from tests.tables import tables, ts
+from workledger.operators import reassign
 from workledger.plans import rules
 
 
@@ -62,3 +65,15 @@ def test_takeovers_do_not_depend_on_partitions(spark):
         assert sorted(rules.reassign_rejected(spark, small).collect(), key=str) == sorted(first, key=str)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_steps_do_not_grow_with_the_bookings_of_a_month(spark, monkeypatch):
+    days = [dt.date(2026, 3, d) for d in range(1, 29)]
+    t = tables(spark, tasks=[{"id": i, "module_id": 1, "type_id": 1, "start_date": d, "end_date": d, "entered_at": ts(2026, 1, 1)} for i, d in enumerate(days)],
+               collaborators=[{"id": 1, "first_name": "A", "last_name": "B"}])
+    offers = t["tasks"].selectExpr("id AS task_id", "2L AS collaborator_id")
+    steps, materialize = [], reassign.materialize
+    monkeypatch.setattr(reassign, "materialize", lambda df: steps.append(df) or materialize(df))
+    found = reassign.reassign(t, offers.limit(0), offers, limit=20).collect()
+    assert sum(r.new_collaborator_id == 1 for r in found) == 20 and len(found) == 28
+    assert len(steps) < 20
