@@ -77,3 +77,10 @@ def test_steps_do_not_grow_with_the_bookings_of_a_month(spark, monkeypatch):
     found = reassign.reassign(t, offers.limit(0), offers, limit=20).collect()
     assert sum(r.new_collaborator_id == 1 for r in found) == 20 and len(found) == 28
     assert len(steps) < 20
+
+
+def test_nothing_on_offer(spark):
+    t = tables(spark, tasks=[{"id": 1, "module_id": 1, "type_id": 1, "start_date": dt.date(2026, 3, 1), "end_date": dt.date(2026, 3, 2), "entered_at": ts(2026, 1, 1)}],
+               collaborators=[{"id": 1, "first_name": "A", "last_name": "B"}])
+    held = t["tasks"].selectExpr("id AS task_id", "1L AS collaborator_id")
+    assert reassign.reassign(t, held, held.limit(0)).collect() == []
