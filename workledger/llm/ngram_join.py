@@ -10,11 +10,10 @@ a Jaccard similarity of ``percent`` or more. The join finds all such links:
    agree in whole parts. Hashes of the parts group the nodes into clusters.
    N-grams of common passages are counted first and left out of the parts
    where that is safe, so that a passage doesn't tie its documents together.
-3. The texts of a cluster meet in one task, which orders their n-grams by
-   frequency and stores the sets in a prefix tree. Each set walks the tree
-   once: sets with a common beginning share its overlap, and a subtree is left
-   when its remaining n-grams can't reach the similarity or when it belongs to
-   the set's component already.
+3. The texts of a cluster meet in one task, which stores how each set differs
+   from the usual n-grams in a prefix tree, frequent differences first. Each
+   set is held against the tree once: sets with a common beginning share its
+   overlap.
 
 A cluster of more than ``cell`` sets is split into cells, each with the
 cluster's first set, which joins most near copies. Sets that stay outside its
@@ -137,25 +136,26 @@ def frequent_slots(docs: DataFrame, shingle: int) -> np.ndarray:
     return seen > 2 * seen.mean() + 20
 
 
-def prefix_tree(sets: list[np.ndarray]) -> tuple:
+def prefix_tree(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sets in lexicographic order as a tree of their common beginnings.
 
-    A node is (first set, last set + 1, depth above it, its own depth, smallest
-    and largest set below it, children); a leaf is one set.
+    A node holds the elements that its sets have in common below the node above
+    it. Returns the elements of all nodes, and for each one the first set and
+    the last set + 1 of its node.
     """
     sizes = np.array([len(s) for s in sets])
     shared = np.array([0] + [common(a, b) for a, b in zip(sets, sets[1:], strict=False)])
-    root: list[tuple] = []
-    todo = [(0, len(sets), 0, root)]
+    firsts, ends, elements, todo = [], [], [np.empty(0, np.int64)], [(0, len(sets), 0)]
     while todo:
-        first, end, above, siblings = todo.pop()
+        first, end, above = todo.pop()
         depth = int(sizes[first] if end == first + 1 else shared[first + 1:end].min())
-        children: list[tuple] = []
-        siblings.append((first, end, above, depth, int(sizes[first:end].min()), int(sizes[first:end].max()), children))
+        firsts += [first] * (depth - above)
+        ends += [end] * (depth - above)
+        elements.append(sets[first][above:depth])
         if end > first + 1:
             cuts = [first, *(first + 1 + np.flatnonzero(shared[first + 1:end] == depth)).tolist(), end]
-            todo += [(lo, hi, depth, children) for lo, hi in zip(cuts, cuts[1:], strict=False)]
-    return root[0]
+            todo += [(lo, hi, depth) for lo, hi in zip(cuts, cuts[1:], strict=False)]
+    return np.concatenate(elements), np.array(firsts, np.int64), np.array(ends, np.int64)
 
 
 def common(a: np.ndarray, b: np.ndarray) -> int:
@@ -199,32 +199,35 @@ def families(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
 
 
 def join_family(sets: list[np.ndarray], before: np.ndarray, percent: int) -> np.ndarray:
-    """``join_sets`` through one prefix tree."""
+    """``join_sets`` through one prefix tree.
+
+    The tree holds how each set differs from the n-grams that most of the
+    family have, without what is peculiar to one set. Near copies differ in
+    little, so the tree is small, and one pass over it gives a set's overlap
+    with all others.
+    """
     grams, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    usual = np.flatnonzero(2 * counts > len(sets))
+    counts[usual] = len(sets) - counts[usual]  # sets that differ in an n-gram
     order = np.empty(len(grams), np.int64)
     order[np.lexsort((grams, -counts))] = np.arange(len(grams))  # frequent first, so that many sets begin alike
-    ranks = order[ranks]
-    ranked = [np.sort(r) for r in np.split(ranks, np.cumsum([len(s) for s in sets])[:-1])]
-    places = sorted(range(len(sets)), key=lambda i: ranked[i].astype(">u4").tobytes())
-    ranked, label = [ranked[i] for i in places], before[places]
-    root, member = prefix_tree(ranked), np.zeros(len(grams), bool)
-    for i, own in enumerate(ranked):
-        size, todo = len(own), [(root, 0)]
+    sizes = np.array([len(s) for s in sets])
+    other = [np.sort(order[np.setxor1d(r, usual, assume_unique=True)]) for r in np.split(ranks, np.cumsum(sizes)[:-1])]
+    places = np.array(sorted(range(len(sets)), key=lambda i: other[i].astype(">u4").tobytes()))
+    other, sizes, label = [other[i] for i in places], sizes[places], before[places]
+    differ = np.array([len(o) for o in other])
+    elements, firsts, ends = prefix_tree([o[:np.searchsorted(o, (counts > 1).sum())] for o in other])
+    member = np.zeros(len(grams), bool)
+    for i, own in enumerate(other):
+        if (label[i:] == label[i]).all():
+            continue
         member[own] = True
-        while todo:
-            (first, end, above, depth, least, most, children), overlap = todo.pop()
-            if end <= i + 1 or (label[max(first, i):end] == label[i]).all():
-                continue
-            path = ranked[first][above:depth]
-            overlap += int(member[path].sum())
-            left = size - int(np.searchsorted(own, ranked[first][depth - 1], "right")) if depth else size
-            best = max(least, min(most, depth + left))
-            if overlap + min(left, best - depth) < needed(size, best, percent):
-                continue
-            if not children:
-                label[label == label[first]] = label[i]
-            todo += [(child, overlap) for child in children]
+        hit = np.flatnonzero(member[elements])
         member[own] = False
+        alike = np.cumsum(np.bincount(firsts[hit], minlength=len(sets) + 1) - np.bincount(ends[hit], minlength=len(sets) + 1))[:-1]
+        overlap = (sizes[i] + sizes - differ[i] - differ) // 2 + alike
+        linked = label[overlap >= needed(sizes[i], sizes, percent)]
+        label[np.isin(label, linked)] = label[i]
     out = np.empty_like(label)
     out[places] = label
     return out
