@@ -39,7 +39,7 @@ from workledger.llm.texts import (
     DEALT, DEALT_SQL, as_table, block_count, deal, documents, gather, mix, stored, window_hashes, word_hashes)
 
 CELL = 4096
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20  # of text; sorting its part hashes takes up to 15 times as much memory
 SLOTS = 1 << 20
 SLOT_PARTS = 64  # pieces in which their counts are added up
 CHUNK = 2000  # documents whose equal parts are merged before the shuffle
@@ -238,10 +238,13 @@ def profiles(docs: DataFrame, shingle: int) -> DataFrame:
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            grams = [shingles(t, shingle) for t in b.column("text").to_pylist()]
+            sizes, nodes = [], []
+            for text in b.column("text"):  # one at a time, as n-grams take more room than their text
+                grams = shingles(text.as_py(), shingle)
+                sizes.append(len(grams))
+                nodes.append(name_of(grams) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), b.column("text_hash"), pa.array([len(g) for g in grams], pa.int64()),
-                 pa.array([name_of(g) if len(g) else None for g in grams], pa.int64())],
+                [b.column("doc_id"), b.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
                 ["doc_id", "text_hash", "n_shingles", "node"])
 
     docs = documents(docs).withColumn("text_hash", F.xxhash64("text"))
@@ -261,14 +264,16 @@ def candidates(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 for text in b.column("text").slice(lo, CHUNK).to_pylist():
                     if len(grams := shingles(text, shingle)) and (node := name_of(grams)) not in sets:
                         sets[node] = part_hashes(grams, classes, frequent.value)
-                if not sets:
+                if not any(map(len, sets.values())):
                     continue
                 hashes = np.concatenate(list(sets.values()))
                 nodes = np.repeat(np.array(list(sets), np.int64), [len(h) for h in sets.values()])
                 hashes, nodes, a, b_ = stars(hashes, nodes)
                 order = np.argsort(nodes, kind="stable")
                 rows = deal(hashes[order], nodes[order], buckets)
-                yield as_table([(*r, None, None) for r in rows[1:]] + [(*r, a.tobytes(), b_.tobytes()) for r in rows[:1]], dealt).to_batches()[0]
+                with_edges = int(hashes[0]) % len(rows)  # any bucket can take the chunk's own edges
+                yield as_table([(*r, a.tobytes(), b_.tobytes()) if i == with_edges else (*r, None, None)
+                                for i, r in enumerate(rows)], dealt).to_batches()[0]
 
     def meet(table: pa.Table) -> pa.Table:
         hashes, nodes, _ = gather(table)
